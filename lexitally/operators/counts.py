@@ -95,13 +95,19 @@ def tally_lines(
     text_col: Column | str,
     keys: Cols,
     letters: str = DEFAULT_LETTERS,
+    keys_unique: bool = False,
 ) -> DataFrame:
     """Term frequencies of kept words per line: ``(keys..., line_no, word, cnt)``.
 
-    ``keys`` identify a record; rows that repeat a record add up.
+    ``keys`` identify a record; rows that repeat a record add up, which takes
+    one aggregation keyed by record, line and word. When the caller knows
+    that ``keys`` are unique in ``df`` (``keys_unique``), every line is
+    tallied inside its own row instead, and the result needs no shuffle.
     """
     lines = split_lines(df, text_col, keys)
     names = lines.columns[:-1]
+    if keys_unique:
+        return tally_within_rows(lines, "line", names, letters)
     return tally_by(lines, "line", names, letters)
 
 

@@ -42,14 +42,16 @@ def counts_by_letter_set(
 
     A token is kept for a set when the one-to-one lower case of its first
     character is one of the set's letters; ``bucket`` is that letter's
-    position in the set. Words are counted once, over all tokens whose
-    initial lowers to a to z, and only the counted vocabulary is joined to the
-    small table of set letters.
+    position in the set. Words are counted once, over the tokens whose
+    initial lowers to a letter some valid set uses (at most the 26 letters a
+    to z), and only the counted vocabulary is joined to the small table of
+    set letters.
     """
     pairs = set_letters(sets, letters_col)
+    used = [r.letter for r in pairs.select("letter").distinct().collect()]
     n_pairs = pairs.count()
     tokens = tokenize(df, text_col).withColumn("letter", simple_lower_initial("word"))
-    candidates = tokens.where(F.col("letter").between("a", "z"))
+    candidates = tokens.where(F.col("letter").isin(used))
     counts = count_words(candidates).withColumn("letter", simple_lower_initial("word"))
     right = F.broadcast(pairs) if n_pairs <= BROADCAST_PAIRS_LIMIT else pairs
     joined = counts.join(right, "letter")

@@ -35,7 +35,7 @@ STORED_PLUS_FRESH_TOTALS_SQL = (
 
 
 def _batches(spark: SparkSession, root: str) -> DataFrame:
-    return load_table(spark, root, "count_batches")
+    return load_table(spark, root, "count_batches", spread=False)
 
 
 def batch_buckets(spark: SparkSession, root: str) -> DataFrame:

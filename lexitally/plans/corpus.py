@@ -34,9 +34,13 @@ def document_source_tally(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_line_tally(spark: SparkSession, root: str) -> DataFrame:
-    """Kept-word counts per document line: ``(doc_id, line_no, word, cnt)``."""
+    """Kept-word counts per document line: ``(doc_id, line_no, word, cnt)``.
+
+    ``doc_id`` is unique in ``documents``, so each line is tallied inside its
+    own row and the query runs without a shuffle.
+    """
     docs = load_table(spark, root, "documents", ["doc_id", "text"])
-    return tally_lines(docs, "text", ["doc_id"])
+    return tally_lines(docs, "text", ["doc_id"], keys_unique=True)
 
 
 def page_initial_counts(spark: SparkSession, root: str) -> DataFrame:

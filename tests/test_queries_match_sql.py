@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import columns_of_sql, duck, rows_of, rows_of_sql
+from helpers import columns_of_sql, duck, rows_of, rows_of_sql
 from lexitally.plans import batches, corpus, lines, records, streams
 
 CASES = [

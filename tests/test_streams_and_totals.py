@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from helpers import rows_of
 from lexitally.plans.streams import inbox_totals
 from lexitally.sources.totals import merged_batches, read_totals, upsert_totals
 from lexitally.streaming.totals import (
