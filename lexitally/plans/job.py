@@ -71,3 +71,26 @@ def count_job(
     counts = job_counts(lines, letters, presum)
     write_counts(counts, output_folder, range_partitions=range_partitions)
     return read_written_counts(spark, output_folder)
+
+
+def merge_outputs(
+    spark: SparkSession,
+    folders: list[str],
+    output_folder: str | None = None,
+    letters: str = DEFAULT_LETTERS,
+    range_partitions: int | None = None,
+) -> DataFrame:
+    """Fold several job outputs into one set of totals: ``(bucket, word, cnt)``.
+
+    Each folder is a ``write_counts`` output (for example one run per day).
+    With ``output_folder`` the totals are written as a new output in the same
+    layout, byte-equal to one run over all the inputs of the folded runs.
+    """
+    if not folders:
+        raise ValueError("merge_outputs needs at least one folder")
+    parts = [read_written_counts(spark, f).select("word", "cnt") for f in folders]
+    totals = assign_bucket(merge_counts(*parts), letters).select("bucket", "word", "cnt")
+    if output_folder is None:
+        return totals
+    write_counts(totals, output_folder, range_partitions=range_partitions)
+    return read_written_counts(spark, output_folder)

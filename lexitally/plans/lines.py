@@ -14,7 +14,7 @@ from lexitally.operators.counts import count_words, initial_counts, tally_by
 from lexitally.operators.order import rank_in_bucket
 from lexitally.operators.summary import approx_distinct_words, bucket_summary
 from lexitally.operators.tokens import tokenize
-from lexitally.sources.files import read_written_lines, write_counts
+from lexitally.sources.files import read_bucket_lines, read_written_lines, write_counts
 from lexitally.sources.tables import fresh_folder, load_table
 from lexitally.plans import duckdb_sql as q
 
@@ -117,7 +117,7 @@ def written_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     out = fresh_folder(spark, "counts")
     write_counts(line_initial_counts(spark, root), out)
-    return read_written_lines(spark, out).select("bucket", "line")
+    return read_bucket_lines(spark, out)
 
 
 def ranged_line_counts(spark: SparkSession, root: str, range_partitions: int | None = None) -> DataFrame:

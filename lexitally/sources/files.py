@@ -97,6 +97,12 @@ def write_counts(
     count_lines(ordered).write.mode(mode).partitionBy("bucket").text(path)
 
 
+def read_bucket_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a ``write_counts`` output with their bucket: ``(bucket, line)``."""
+    raw = spark.read.text(path)
+    return raw.select(F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("line"))
+
+
 def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a ``write_counts`` output: ``(bucket, part, line)``.
 

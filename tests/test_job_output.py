@@ -8,7 +8,7 @@ import os
 import pytest
 
 from lexitally import count_job
-from lexitally.plans.job import PRESUM_ROUTES
+from lexitally.plans.job import PRESUM_ROUTES, merge_outputs
 
 # The sample input of the original word-count programs: one line, no final
 # line end.
@@ -74,3 +74,18 @@ def test_ranged_files_concatenate_to_single_file_bytes(spark, scratch):
     count_job(spark, f"{scratch}/in", f"{scratch}/ranged", range_partitions=23).collect()
     assert max(_file_counts(f"{scratch}/ranged").values()) > 1
     assert _bucket_bytes(f"{scratch}/ranged") == _bucket_bytes(f"{scratch}/single")
+
+
+def test_merged_outputs_equal_one_run(spark, scratch):
+    for name in ("a", "b", "all"):
+        os.makedirs(f"{scratch}/{name}")
+    texts = {"a": "me Me no\nqq me", "b": "no no Peter\r\npeter oo"}
+    for name, text in texts.items():
+        for folder in (name, "all"):
+            with open(f"{scratch}/{folder}/{name}.txt", "w") as f:
+                f.write(text)
+    count_job(spark, f"{scratch}/a", f"{scratch}/out-a").collect()
+    count_job(spark, f"{scratch}/b", f"{scratch}/out-b").collect()
+    count_job(spark, f"{scratch}/all", f"{scratch}/out-all").collect()
+    merge_outputs(spark, [f"{scratch}/out-a", f"{scratch}/out-b"], f"{scratch}/out-merged").collect()
+    assert _bucket_bytes(f"{scratch}/out-merged") == _bucket_bytes(f"{scratch}/out-all")
