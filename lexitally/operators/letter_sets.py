@@ -48,8 +48,8 @@ def counts_by_letter_set(
     set letters.
     """
     pairs = set_letters(sets, letters_col)
-    used = [r.letter for r in pairs.select("letter").distinct().collect()]
-    n_pairs = pairs.count()
+    shape = pairs.agg(F.collect_set("letter").alias("used"), F.count(F.lit(1)).alias("n")).first()
+    used, n_pairs = list(shape["used"]), shape["n"]
     tokens = tokenize(df, text_col).withColumn("letter", simple_lower_initial("word"))
     candidates = tokens.where(F.col("letter").isin(used))
     counts = count_words(candidates).withColumn("letter", simple_lower_initial("word"))

@@ -11,7 +11,7 @@ from lexitally.sources.tables import fresh_folder, load_table
 from lexitally.sources.totals import upsert_totals
 from lexitally.plans import duckdb_sql as q
 
-# Reference SQL for DuckDB, over the tables registered as views by name.
+# The same results stated in DuckDB SQL, over the tables registered as views by name.
 BATCH_BUCKETS_SQL = (
     f"SELECT batch_id, word, cnt, CASE WHEN {q.KEPT} THEN {q.BUCKET} END AS bucket FROM count_batches"
 )

@@ -8,7 +8,7 @@ from lexitally.operators.counts import initial_counts, tally_lines, tally_shards
 from lexitally.sources.tables import load_table
 from lexitally.plans import duckdb_sql as q
 
-# Reference SQL for DuckDB, over the tables registered as views by name.
+# The same results stated in DuckDB SQL, over the tables registered as views by name.
 DOCUMENT_INITIAL_COUNTS_SQL = q.bucketed("documents", "text")
 DOCUMENT_SOURCE_TALLY_SQL = (
     f"SELECT source AS shard, word, cnt FROM ({q.counts(q.kept('documents', 'text', 'source'), 'source')})"

@@ -1,6 +1,6 @@
 """Pieces of DuckDB SQL that state the counting rules independently of Spark.
 
-The query modules build reference SQL from these pieces; the tests run it
+The query modules state their results in SQL built from these pieces; the tests run it
 with DuckDB over the same Parquet tables, registered as views under their
 table names, and compare the results with the Spark queries.
 """

@@ -18,7 +18,7 @@ from lexitally.sources.files import read_bucket_lines, read_written_lines, write
 from lexitally.sources.tables import fresh_folder, load_table
 from lexitally.plans import duckdb_sql as q
 
-# Reference SQL for DuckDB, over the tables registered as views by name.
+# The same results stated in DuckDB SQL, over the tables registered as views by name.
 LINE_INITIAL_COUNTS_SQL = q.bucketed("text_lines", "line")
 LINE_TOKEN_COUNTS_SQL = q.counts(q.tokens("text_lines", "line"))
 LINE_BUCKET_RANKS_SQL = (

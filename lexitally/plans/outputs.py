@@ -11,7 +11,7 @@ from lexitally.plans.records import record_initial_counts
 from lexitally.sources.files import write_counts
 from lexitally.sources.tables import fresh_folder
 
-# Reference SQL for DuckDB, over the tables registered as views by name.
+# The same results stated in DuckDB SQL, over the tables registered as views by name.
 MERGED_OUTPUT_COUNTS_SQL = (
     f"SELECT {q.BUCKET} AS bucket, word, count(*) AS cnt FROM ("
     f"SELECT word FROM ({q.kept('text_lines', 'line')}) UNION ALL "

@@ -14,7 +14,7 @@ from lexitally.operators.tokens import filter_initial, tokenize
 from lexitally.sources.tables import load_table
 from lexitally.plans import duckdb_sql as q
 
-# Reference SQL for DuckDB, over the tables registered as views by name.
+# The same results stated in DuckDB SQL, over the tables registered as views by name.
 RECORD_TOKENS_SQL = q.tokens("text_records", "text", "record_id")
 RECORD_KEPT_TOKENS_SQL = q.kept("text_records", "text", "record_id")
 RECORD_LINE_TALLY_SQL = q.counts(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _SCHEME_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
-def _path_part(location: str) -> str:
+def path_of(location: str) -> str:
     """The path of a location, without scheme or authority, normalised."""
     parsed = urlparse(location)
     path = parsed.path if parsed.scheme and len(parsed.scheme) > 1 else location
@@ -47,12 +47,12 @@ def read_lines(spark: SparkSession, folder: str, relative_to: str | None = None)
     recursive lookup keeps a ``key=value`` subfolder from being taken for a
     table partition.
     """
-    base = _path_part(folder)
+    base = path_of(folder)
     raw = spark.read.option("recursiveFileLookup", "true").text(folder)
     path = file_path_column()
     direct = raw.where(F.regexp_replace(path, "/[^/]*$", "") == F.lit(base))
     if relative_to is not None:
-        prefix = _path_part(relative_to).rstrip("/") + "/"
+        prefix = path_of(relative_to).rstrip("/") + "/"
         file_col = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
     else:
         file_col = path

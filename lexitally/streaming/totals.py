@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.functions.text import DEFAULT_LETTERS
 from lexitally.operators.counts import tally_by
-from lexitally.sources.files import _path_part, file_path_column
+from lexitally.sources.files import file_path_column, path_of
 from lexitally.sources.tables import table_path
 from lexitally.sources.totals import upsert_totals
 
@@ -50,7 +50,7 @@ def stream_folder_lines(spark: SparkSession, folder: str, max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.text(folder)
     path = file_path_column()
-    direct = raw.where(F.regexp_replace(path, "/[^/]*$", "") == F.lit(_path_part(folder)))
+    direct = raw.where(F.regexp_replace(path, "/[^/]*$", "") == F.lit(path_of(folder)))
     return direct.select(path.alias("file"), F.make_valid_utf8("value").alias("line"))
 
 

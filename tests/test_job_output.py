@@ -1,4 +1,4 @@
-"""The job's files, byte for byte, including the saved sample outputs it must equal."""
+"""The job's files, byte for byte, for a sample input and for every route."""
 
 from __future__ import annotations
 
@@ -10,14 +10,14 @@ import pytest
 from lexitally import count_job
 from lexitally.plans.job import PRESUM_ROUTES, merge_outputs
 
-# The sample input of the original word-count programs: one line, no final
-# line end.
+# A sample input: one line with digits, symbols, mixed case and repeats, and
+# no final line end.
 SAMPLE_INPUT = (
     "12, 2 %$ @#$$% sfd hello world .omg .#dlkjalsdk alkdjflaksfj jfdj sd www eeee "
     "mello never new oopen Never MIND me Peter peter question quell qq mmm never peter mmm oopen"
 )
 
-# Their saved output: one file per initial letter m, n, o, p, q, each line
+# Its expected output: one file per initial letter m, n, o, p, q, each line
 # "word TAB count LF", sorted by the bytes of the word.
 SAMPLE_OUTPUT = {
     0: b"MIND\t1\nme\t1\nmello\t1\nmmm\t2\n",

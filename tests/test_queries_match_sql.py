@@ -1,4 +1,4 @@
-"""Every named query against its DuckDB reference SQL, on the test tables.
+"""Every named query against the same result stated in DuckDB SQL, on the test tables.
 
 ``sf0.01`` is the regular sample; ``odd`` holds nulls, repeated rows and
 repeated keys.
