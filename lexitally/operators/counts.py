@@ -140,7 +140,7 @@ def tally_within_rows(
     The sorted tokens and the run starts are projected as columns of their
     own before the lambdas read them, so each is computed once per row.
     """
-    sorted_ = df.select(*keys, F.array_sort(kept_token_array(text_col, letters)).alias("_s"))
+    sorted_ = df.select(*keys, F.sort_array(kept_token_array(text_col, letters)).alias("_s"))
     names = sorted_.columns[:-1]
     s, n = F.col("_s"), F.size("_s")
     starts = sorted_.select(
