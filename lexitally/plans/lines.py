@@ -32,6 +32,7 @@ LINE_BUCKET_SUMMARY_SQL = (
 LINE_COUNT_FILE_LINES_SQL = (
     f"SELECT bucket, word || chr(9) || CAST(cnt AS VARCHAR) AS line FROM ({LINE_INITIAL_COUNTS_SQL})"
 )
+DISTINCT_LINE_INITIAL_COUNTS_SQL = q.bucketed("(SELECT DISTINCT * FROM text_lines)", "line")
 FILE_TALLY_SQL = q.counts(q.kept("text_lines", "line", "file_id"), "file_id")
 LINE_TALLY_SQL = q.counts(q.kept("text_lines", "line", "file_id", "line_no"), "file_id", "line_no")
 LANDING_SHARD_TALLY_SQL = (
@@ -53,6 +54,17 @@ def line_initial_counts(spark: SparkSession, root: str) -> DataFrame:
     return initial_counts(_lines(spark, root), "line")
 
 
+def distinct_line_initial_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Kept-word counts with buckets over the lines, each exact duplicate row once.
+
+    A file read twice, or a line stored twice, adds its words once. Rows are
+    compared whole (file, position and text); the de-duplication is one
+    aggregation on the row, after which only the text goes on.
+    """
+    lines = load_table(spark, root, "text_lines", ["file_id", "line_no", "line"])
+    return initial_counts(lines.dropDuplicates(), "line")
+
+
 def line_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts of every exact token, no initial filter: ``(word, cnt)``."""
     return count_words(tokenize(_lines(spark, root), "line"))

@@ -27,6 +27,7 @@ RECORD_SOURCE_TALLY_SQL = (
 )
 RECORD_SOURCE_COUNTS_SQL = q.counts(q.kept("text_records", "text", "source"), "source")
 RECORD_INITIAL_COUNTS_SQL = q.bucketed("text_records", "text")
+DISTINCT_RECORD_INITIAL_COUNTS_SQL = q.bucketed("(SELECT DISTINCT * FROM text_records)", "text")
 RECORD_DAY_TALLY_SQL = q.counts(
     q.kept(
         "(SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, text FROM text_records)", "text", "day"
@@ -85,6 +86,16 @@ def record_initial_counts(spark: SparkSession, root: str) -> DataFrame:
     return initial_counts(_records(spark, root, "text"), "text")
 
 
+def distinct_record_initial_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Kept-word counts with buckets over the records, each exact copy once.
+
+    A record delivered twice as an exact copy (every column equal) adds its
+    words once.
+    """
+    records = load_table(spark, root, "text_records", ["record_id", "source", "created_at", "received_at", "text"])
+    return initial_counts(records.dropDuplicates(), "text")
+
+
 def record_day_tally(spark: SparkSession, root: str) -> DataFrame:
     """Kept-word counts per UTC day of creation: ``(day, word, cnt)``.
 

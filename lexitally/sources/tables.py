@@ -36,9 +36,18 @@ def load_table(
 
 
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores if its scan has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    """Round-robin ``df`` over all cores if its scan has fewer partitions than cores.
+
+    Only the partition count of the planned scan is looked at; nothing is
+    read. Where the session exposes no partition counts (Spark Connect), the
+    scan is left as it is.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
@@ -52,7 +61,10 @@ def shared_folder(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+        try:
+            folder = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            folder = None
     if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return folder.rstrip("/")

@@ -42,6 +42,8 @@ CASES = [
     (streams.streamed_record_source_counts, records.RECORD_SOURCE_COUNTS_SQL),
     (streams.streamed_batch_totals, batches.BATCH_WORD_TOTALS_ONLY_SQL),
     (outputs.merged_line_and_record_outputs, outputs.MERGED_OUTPUT_COUNTS_SQL),
+    (lines.distinct_line_initial_counts, lines.DISTINCT_LINE_INITIAL_COUNTS_SQL),
+    (records.distinct_record_initial_counts, records.DISTINCT_RECORD_INITIAL_COUNTS_SQL),
 ]
 
 
