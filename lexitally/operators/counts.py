@@ -27,8 +27,8 @@ def count_words(tokens: DataFrame, word_col: str = "word") -> DataFrame:
 def sum_counts(counts: DataFrame, keys: Sequence[str] = ("word",)) -> DataFrame:
     """Total ``cnt`` per ``keys``, skipping rows with a null word or count.
 
-    Sums are exact 64-bit integers; an overflow of the 64-bit range raises
-    rather than wraps.
+    Sums are exact 64-bit integers; with ANSI mode on (Spark's default) an
+    overflow of the 64-bit range raises rather than wraps.
     """
     valid = counts.where(F.col("word").isNotNull() & F.col("cnt").isNotNull())
     return valid.groupBy(*keys).agg(F.sum(F.col("cnt").cast("bigint")).alias("cnt"))
