@@ -54,3 +54,35 @@ def test_tokens_and_tallies_match_python(spark, texts):
     assert got_lines == dict(expected_lines)
     in_rows = {(r.id, r.line_no, r.word): r.cnt for r in tally_lines(df, "text", ["id"], keys_unique=True).collect()}
     assert in_rows == dict(expected_lines)
+
+
+SETS = st.lists(
+    st.text(alphabet=list("mnkiqzaMK ,\u00f1\n"), max_size=6) | st.none(), min_size=1, max_size=6
+)
+
+
+def _valid(letters):
+    return letters is not None and re.fullmatch(r"[a-z]+", letters) is not None and len(set(letters)) == len(letters)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(texts=TEXTS, sets=SETS)
+def test_letter_set_counts_match_python(spark, texts, sets):
+    from lexitally.operators import check_letter_sets, counts_by_letter_set
+
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    sets_df = spark.createDataFrame(list(enumerate(sets)), "set_id long, letters string")
+    assert {r.set_id: r.valid for r in check_letter_sets(sets_df).collect()} == {
+        i: _valid(s) for i, s in enumerate(sets)
+    }
+    counts = Counter(t for x in texts for t in _tokens(x))
+    expected = {}
+    for i, letters in enumerate(sets):
+        if not _valid(letters):
+            continue
+        for word, cnt in counts.items():
+            initial = word[0].lower()[0]
+            if initial in letters:
+                expected[(i, word)] = (letters.index(initial), cnt)
+    got = {(r.set_id, r.word): (r.bucket, r.cnt) for r in counts_by_letter_set(df, "text", sets_df).collect()}
+    assert got == expected
