@@ -1,22 +1,28 @@
 """Streaming queries: running totals over tables read as streams, and an inbox.
 
 Each function runs its stream until everything that has arrived is processed
-(an available-now trigger), then returns the stored totals as a DataFrame.
-Run again with the same ``work`` folder, a function resumes from its
-checkpoint and only adds what arrived since.
+(an available-now trigger), then returns the totals as a DataFrame. Run
+again with the same ``work`` folder, a function resumes from its checkpoint
+and only adds what arrived since.
+
+The table streams keep their totals in Spark's streaming state and log the
+totals each micro-batch changed (``lexitally.streaming.running``). The inbox
+merges every micro-batch into a stored totals table per word
+(``lexitally.streaming.totals``), which is the table users read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexitally.functions.text import DEFAULT_LETTERS
 from lexitally.operators.batches import fold_batches
-from lexitally.operators.tokens import assign_bucket
+from lexitally.operators.tokens import assign_bucket, kept_tokens
 from lexitally.sources.tables import fresh_folder
 from lexitally.sources.totals import read_totals
+from lexitally.streaming.running import current_totals, run_running_totals
 from lexitally.streaming.totals import (
-    batch_write_partial,
     kept_word_partial,
     run_into_totals,
     stream_folder_lines,
@@ -34,13 +40,14 @@ def _totals_or_empty(spark: SparkSession, table: str, schema: str) -> DataFrame:
 def streamed_line_counts(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Running kept-word counts over ``text_lines`` read as a stream.
 
-    Returns ``(bucket, word, cnt)`` after all arrived rows are counted.
+    The totals live in the stream's state; every micro-batch logs the totals
+    it changed. Returns ``(bucket, word, cnt)`` after all arrived rows.
     """
     work = work or fresh_folder(spark, "line-stream")
-    stream = stream_table(spark, root, "text_lines").select("line")
-    query = run_into_totals(stream, kept_word_partial("line"), ["word"], f"{work}/totals", f"{work}/checkpoint")
+    tokens = kept_tokens(stream_table(spark, root, "text_lines"), "line")
+    query = run_running_totals(tokens, ["word"], f"{work}/changes", f"{work}/checkpoint")
     query.awaitTermination()
-    totals = _totals_or_empty(spark, f"{work}/totals", _WORD_TOTALS)
+    totals = current_totals(spark, f"{work}/changes", ["word"], _WORD_TOTALS)
     return assign_bucket(totals).select("bucket", "word", "cnt")
 
 
@@ -50,28 +57,29 @@ def streamed_record_source_counts(spark: SparkSession, root: str, work: str | No
     Returns ``(source, word, cnt)``.
     """
     work = work or fresh_folder(spark, "record-stream")
-    stream = stream_table(spark, root, "text_records").select("source", "text")
-    partial = kept_word_partial("text", keys=["source"])
-    query = run_into_totals(stream, partial, ["source", "word"], f"{work}/totals", f"{work}/checkpoint")
+    tokens = kept_tokens(stream_table(spark, root, "text_records"), "text", keep=["source"])
+    keys = ["source", "word"]
+    query = run_running_totals(tokens, keys, f"{work}/changes", f"{work}/checkpoint")
     query.awaitTermination()
-    return _totals_or_empty(spark, f"{work}/totals", "source string, word string, cnt bigint")
+    return current_totals(spark, f"{work}/changes", keys, "source string, word string, cnt bigint")
 
 
 def streamed_batch_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Word totals over ``count_batches`` read as a stream: ``(word, cnt)``.
 
-    The stored table keeps sums per batch write and word, since rows of one
-    write may arrive in different micro-batches and a later write of a batch
+    The state keeps sums per batch write and word, since rows of one write
+    may arrive in different micro-batches and a later write of a batch
     replaces the earlier one; the totals fold them with each batch counted
-    once.
+    once. Rows with a null word or count are kept in the state so that the
+    latest write of every batch is known, and ignored by the fold.
     """
     work = work or fresh_folder(spark, "batch-stream")
-    stream = stream_table(spark, root, "count_batches").select("batch_id", "written_at", "word", "cnt")
+    rows = stream_table(spark, root, "count_batches").select("batch_id", "written_at", "word", "cnt")
     keys = ["batch_id", "written_at", "word"]
-    query = run_into_totals(stream, batch_write_partial, keys, f"{work}/totals", f"{work}/checkpoint")
+    query = run_running_totals(rows, keys, f"{work}/changes", f"{work}/checkpoint", value=F.col("cnt"))
     query.awaitTermination()
-    stored = _totals_or_empty(
-        spark, f"{work}/totals", "batch_id bigint, written_at timestamp, word string, cnt bigint"
+    stored = current_totals(
+        spark, f"{work}/changes", keys, "batch_id bigint, written_at timestamp, word string, cnt bigint"
     )
     return fold_batches(stored).select("word", "cnt")
 

@@ -111,3 +111,62 @@ def test_line_stream_matches_batch_count(spark, scratch):
             if w[0] in "mnopqMNOPQ":
                 expected[w] = expected.get(w, 0) + 1
     assert dict(rows_of(read_totals(spark, f"{work}/totals"))) == expected
+
+
+def test_running_totals_resume_from_state(spark, scratch):
+    from lexitally.operators.tokens import kept_tokens
+    from lexitally.streaming.running import current_totals, run_running_totals
+
+    inbox, work = f"{scratch}/inbox", f"{scratch}/work"
+    texts = ["me no me", "MIND the gap", "", "qq qq oo", "me"]
+    for i, t in enumerate(texts):
+        _land(inbox, f"f{i}.txt", t)
+        tokens = kept_tokens(stream_folder_lines(spark, inbox), "line")
+        run_running_totals(tokens, ["word"], f"{work}/changes", f"{work}/ck").awaitTermination()
+    totals = current_totals(spark, f"{work}/changes", ["word"], "word string, cnt bigint")
+    assert rows_of(totals) == [("MIND", 1), ("me", 3), ("no", 1), ("oo", 1), ("qq", 2)]
+    # Each epoch logs only the words it changed.
+    log = spark.read.parquet(f"{work}/changes")
+    last = log.agg(F.max("epoch")).first()[0]
+    assert rows_of(log.where(F.col("epoch") == last).select("word", "cnt")) == [("me", 3)]
+
+
+def test_running_totals_replayed_epoch_is_rewritten(spark, scratch):
+    from lexitally.streaming.running import current_totals
+
+    changes = f"{scratch}/changes"
+    spark.createDataFrame([("me", 2), ("no", 1)], "word string, cnt bigint").write.parquet(f"{changes}/epoch=0")
+    spark.createDataFrame([("me", 5)], "word string, cnt bigint").write.parquet(f"{changes}/epoch=1")
+    # Replaying epoch 1 writes the same rows into the same folder.
+    spark.createDataFrame([("me", 5)], "word string, cnt bigint").write.mode("overwrite").parquet(f"{changes}/epoch=1")
+    assert rows_of(current_totals(spark, changes, ["word"], "word string, cnt bigint")) == [("me", 5), ("no", 1)]
+
+
+def test_running_totals_of_an_empty_log(spark, scratch):
+    from lexitally.streaming.running import current_totals
+
+    empty = current_totals(spark, f"{scratch}/none", ["word"], "word string, cnt bigint")
+    assert empty.count() == 0 and empty.columns == ["word", "cnt"]
+
+
+def test_running_batch_writes_fold_like_the_table(spark, scratch):
+    from lexitally.streaming.running import current_totals, run_running_totals
+
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    schema = "batch_id long, shard string, word string, cnt long, written_at timestamp"
+    waves = [
+        [(1, "s", "me", 2, "2026-01-01 00:00:00"), (2, "t", "no", 4, "2026-01-01 00:00:00")],
+        [(1, "s", "me", 3, "2026-01-01 00:00:00"), (1, "s", None, 1, "2026-01-01 00:00:00")],
+        [(1, "s", "me", 7, "2026-01-05 00:00:00"), (2, "t", "no", None, "2026-01-01 00:00:00")],
+    ]
+    keys = ["batch_id", "written_at", "word"]
+    for wave in waves:
+        df = spark.createDataFrame(wave, schema.replace("timestamp", "string"))
+        df.withColumn("written_at", F.to_timestamp("written_at")).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema).parquet(landing).select(*keys, "cnt")
+        run_running_totals(stream, keys, f"{work}/changes", f"{work}/ck", value=F.col("cnt")).awaitTermination()
+    stored = current_totals(
+        spark, f"{work}/changes", keys, "batch_id bigint, written_at timestamp, word string, cnt bigint"
+    )
+    batch = spark.read.parquet(landing)
+    assert rows_of(fold_batches(stored).select("word", "cnt")) == rows_of(fold_batches(batch).select("word", "cnt"))
