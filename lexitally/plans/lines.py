@@ -107,17 +107,32 @@ def file_shards(files: DataFrame) -> DataFrame:
     return current.groupBy("file_id").agg(F.min("shard").alias("shard"))
 
 
+# Up to this many listing rows the file-to-shard table (at most one row per
+# listing) is broadcast to the scanned lines, which are then counted by shard
+# and word with one shuffle. Beyond it the lines are first tallied per file
+# and the tallies are joined to the table by a shuffle.
+BROADCAST_LISTING_LIMIT = 2_000_000
+
+
 def landing_shard_tally(spark: SparkSession, root: str) -> DataFrame:
     """Kept-word counts per landing folder: ``(shard, word, cnt)``.
 
-    Lines are first tallied per file, which shrinks them to one row per file
-    and word before the join; the file-to-shard table has one row per file.
-    Files missing from the listing, or listed with no shard, form the null
-    shard.
+    The file-to-shard table has one row per listed file. When the listing is
+    small enough to broadcast (its row count, read from Parquet metadata,
+    bounds the table), each line takes its file's shard in the scan's own
+    task and the tokens are counted by shard and word directly. Otherwise
+    lines are tallied per file, which shrinks them to one row per file and
+    word, before a shuffled join. Files missing from the listing, or listed
+    with no shard, form the null shard.
     """
-    per_file = tally_by(_lines(spark, root, "file_id", "line"), "line", ["file_id"])
+    lines = _lines(spark, root, "file_id", "line")
     files = load_table(spark, root, "text_files", ["file_id", "shard", "listed_at"], spread=False)
-    joined = per_file.join(file_shards(files), "file_id", "left")
+    shards = file_shards(files)
+    if files.count() <= BROADCAST_LISTING_LIMIT:
+        placed = lines.join(F.broadcast(shards), "file_id", "left")
+        return tally_by(placed, "line", ["shard"])
+    per_file = tally_by(lines, "line", ["file_id"])
+    joined = per_file.join(shards, "file_id", "left")
     return joined.groupBy("shard", "word").agg(F.sum("cnt").alias("cnt"))
 
 

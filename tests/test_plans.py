@@ -57,3 +57,19 @@ def test_subfolder_files_are_never_opened(spark, scratch):
     with open(os.path.join(scratch, "sub", "broken.gz"), "wb") as f:
         f.write(b"not gzip data")
     assert sorted(r.line for r in read_lines(spark, scratch).collect()) == ["ma mb"]
+
+
+def test_shard_word_tally_counts_after_a_broadcast_join(spark, data_root, monkeypatch):
+    from lexitally.plans import lines
+    from helpers import rows_of
+
+    root = f"{data_root}/sf0.01"
+    small = lines.landing_shard_tally(spark, root)
+    plan = _planned(small)
+    assert "BroadcastHashJoin" in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(shard", plan)) == 1
+    assert "Exchange hashpartitioning(file_id#" not in plan.split("BroadcastExchange")[0]
+    monkeypatch.setattr(lines, "BROADCAST_LISTING_LIMIT", 0)
+    large = lines.landing_shard_tally(spark, root)
+    assert "Exchange hashpartitioning(file_id" in _planned(large)
+    assert rows_of(small) == rows_of(large)
