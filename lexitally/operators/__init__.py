@@ -1,6 +1,13 @@
 """DataFrame-to-DataFrame operators; each composes with ``DataFrame.transform``."""
 
-from lexitally.operators.batches import counted_rows, fold_batches, latest_writes, shard_totals
+from lexitally.operators.batches import (
+    counted_rows,
+    fold_batches,
+    latest_rows,
+    latest_writes,
+    shard_totals,
+    word_totals,
+)
 from lexitally.operators.counts import (
     count_words,
     initial_counts,
@@ -29,6 +36,7 @@ __all__ = [
     "fold_batches",
     "initial_counts",
     "kept_tokens",
+    "latest_rows",
     "latest_writes",
     "merge_counts",
     "rank_in_bucket",
@@ -42,4 +50,5 @@ __all__ = [
     "tally_shards",
     "tally_within_rows",
     "tokenize",
+    "word_totals",
 ]

@@ -25,23 +25,34 @@ def latest_writes(batches: DataFrame) -> DataFrame:
     return batches.groupBy("batch_id").agg(F.max("written_at").alias("written_at"))
 
 
+def latest_rows(batches: DataFrame) -> DataFrame:
+    """The valid rows of each batch's latest write, as they are.
+
+    Rows with a null word or count are dropped; the latest writes are kept by
+    a semi-join against ``latest_writes``, which Spark applies to the rows as
+    they are scanned.
+    """
+    valid = batches.where(F.col("word").isNotNull() & F.col("cnt").isNotNull())
+    return valid.join(latest_writes(batches), ["batch_id", "written_at"], "left_semi")
+
+
 def counted_rows(batches: DataFrame, keys: Sequence[str] = ("word",)) -> DataFrame:
     """Valid rows of each batch's latest write, pre-summed per batch and ``keys``.
 
-    Rows with a null word or count are dropped. Repeated rows of one write are
-    summed before the join, so the join sees at most one row per batch, write
-    and key: ``(batch_id, written_at, keys..., cnt)``.
+    Repeated rows of one write are summed, so there is one row per batch,
+    write and key: ``(batch_id, written_at, keys..., cnt)``.
     """
-    valid = batches.where(F.col("word").isNotNull() & F.col("cnt").isNotNull())
-    per_write = valid.groupBy("batch_id", "written_at", *keys).agg(F.sum("cnt").alias("cnt"))
-    return per_write.join(latest_writes(batches), ["batch_id", "written_at"], "left_semi")
+    rows = latest_rows(batches)
+    return rows.groupBy("batch_id", "written_at", *keys).agg(F.sum("cnt").alias("cnt"))
 
 
 def fold_batches(batches: DataFrame) -> DataFrame:
     """Word totals over stored batches: ``(word, cnt, batches)``.
 
     ``batches`` is the number of distinct batches that contribute to a word.
-    A batch written twice counts once.
+    A batch written twice counts once. Counting distinct batches needs the
+    rows grouped by batch and word first; ``word_totals`` gives the sums
+    alone with one shuffle fewer.
     """
     rows = counted_rows(batches)
     return rows.groupBy("word").agg(
@@ -49,7 +60,11 @@ def fold_batches(batches: DataFrame) -> DataFrame:
     )
 
 
+def word_totals(batches: DataFrame) -> DataFrame:
+    """Word totals over stored batches: ``(word, cnt)``, a batch written twice once."""
+    return latest_rows(batches).groupBy("word").agg(F.sum("cnt").alias("cnt"))
+
+
 def shard_totals(batches: DataFrame) -> DataFrame:
     """Word totals per shard over stored batches: ``(shard, word, cnt)``."""
-    rows = counted_rows(batches, keys=("shard", "word"))
-    return rows.groupBy("shard", "word").agg(F.sum("cnt").alias("cnt"))
+    return latest_rows(batches).groupBy("shard", "word").agg(F.sum("cnt").alias("cnt"))

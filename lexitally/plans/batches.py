@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lexitally.operators.batches import fold_batches, shard_totals
+from lexitally.operators.batches import fold_batches, shard_totals, word_totals
 from lexitally.operators.counts import initial_counts, sum_counts
 from lexitally.operators.tokens import assign_bucket
 from lexitally.sources.tables import fresh_folder, load_table
@@ -68,7 +68,7 @@ def merge_fresh_record_counts(spark: SparkSession, root: str, table: str | None
     ``(word, cnt)`` totals hold the fresh counts exactly once.
     """
     table = table or fresh_folder(spark, "word-totals")
-    stored = fold_batches(_batches(spark, root)).select("word", "cnt")
+    stored = word_totals(_batches(spark, root))
     upsert_totals(spark, table, stored, batch_key="count_batches")
     records = load_table(spark, root, "text_records", ["text"])
     fresh = initial_counts(records, "text").select("word", "cnt")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import DEFAULT_LETTERS
-from lexitally.operators.batches import fold_batches
+from lexitally.operators.batches import word_totals
 from lexitally.operators.tokens import assign_bucket, kept_tokens
 from lexitally.sources.tables import fresh_folder
 from lexitally.sources.totals import read_totals
@@ -81,7 +81,7 @@ def streamed_batch_totals(spark: SparkSession, root: str, work: str | None = Non
     stored = current_totals(
         spark, f"{work}/changes", keys, "batch_id bigint, written_at timestamp, word string, cnt bigint"
     )
-    return fold_batches(stored).select("word", "cnt")
+    return word_totals(stored)
 
 
 def inbox_totals(

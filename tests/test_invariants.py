@@ -114,3 +114,11 @@ def test_batch_written_twice_counts_once(spark):
     df = spark.createDataFrame(rows, "batch_id long, shard string, word string, cnt long, written_at string")
     df = df.withColumn("written_at", F.to_timestamp("written_at"))
     assert rows_of(fold_batches(df)) == [("me", 8, 2), ("mm", 4294967294, 2)]
+
+
+def test_word_totals_equal_the_fold_without_batch_counts(spark, data_root):
+    from lexitally.operators import word_totals
+
+    for scale in ("sf0.01", "odd"):
+        stored = spark.read.parquet(f"{data_root}/{scale}/count_batches.parquet")
+        assert rows_of(word_totals(stored)) == rows_of(fold_batches(stored).select("word", "cnt"))

@@ -73,3 +73,12 @@ def test_shard_word_tally_counts_after_a_broadcast_join(spark, data_root, monkey
     large = lines.landing_shard_tally(spark, root)
     assert "Exchange hashpartitioning(file_id" in _planned(large)
     assert rows_of(small) == rows_of(large)
+
+
+def test_batch_sums_without_distinct_batches_shuffle_once(spark, data_root):
+    from lexitally.operators import shard_totals, word_totals
+
+    stored = load_table(spark, f"{data_root}/sf0.01", "count_batches", spread=False)
+    for totals in (word_totals(stored), shard_totals(stored)):
+        big_side = _planned(totals).split("BroadcastExchange")[0]
+        assert len(re.findall(r"Exchange hashpartitioning", big_side)) == 1
