@@ -9,6 +9,16 @@ the same rows: the log stays exactly once.
 
 The current totals are, for every key, the row of the highest epoch. Work
 per micro-batch grows with the keys it touches, not with all keys seen.
+
+``compact_totals`` folds the log into snapshots so that reading the totals
+does not grow with the stream's history:
+
+- ``snapshots/upto=<n>/``: every key's total through epoch ``n``.
+- ``snapshots/log/``: one row per committed snapshot, written after it.
+
+The totals are the latest committed snapshot plus the epochs after it; the
+older epoch folders are pruned by their partition value and never opened.
+A snapshot folder without a log row (a compaction cut short) is ignored.
 """
 
 from __future__ import annotations
@@ -52,15 +62,74 @@ def run_running_totals(
     return writer.start()
 
 
-def current_totals(spark: SparkSession, changes: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """The latest total of every key in the change log: ``(keys..., cnt)``.
-
-    ``schema`` describes ``(keys..., cnt)`` for a log with no rows yet.
-    """
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(changes)
+        return spark.read.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
+            return None
         raise
-    return log.groupBy(*keys).agg(F.max_by("cnt", "epoch").alias("cnt"))
+
+
+def _last_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    log = _read_or_none(spark, f"{snapshots}/log")
+    return None if log is None else log.agg(F.max("upto")).first()[0]
+
+
+def current_totals(
+    spark: SparkSession,
+    changes: str,
+    keys: Sequence[str],
+    schema: str,
+    snapshots: str | None = None,
+) -> DataFrame:
+    """The latest total of every key: ``(keys..., cnt)``.
+
+    Reads the latest committed snapshot under ``snapshots`` (if given) and
+    the change log after it. ``schema`` describes ``(keys..., cnt)`` for a
+    stream with no rows yet.
+    """
+    return _fold(spark, changes, keys, schema, snapshots)[0]
+
+
+def _fold(
+    spark: SparkSession, changes: str, keys: Sequence[str], schema: str, snapshots: str | None
+) -> tuple[DataFrame, int | None, DataFrame | None]:
+    """Current totals, the epoch of the snapshot they start from, and the newer log."""
+    cols = [*keys, "cnt"]
+    last = None if snapshots is None else _last_snapshot(spark, snapshots)
+    log = _read_or_none(spark, changes)
+    newer = None
+    if log is not None:
+        newer = log if last is None else log.where(F.col("epoch") > F.lit(last))
+    parts = []
+    if last is not None:
+        base = spark.read.parquet(f"{snapshots}/upto={last}").select(*cols)
+        parts.append(base.withColumn("epoch", F.lit(last)))
+    if newer is not None:
+        parts.append(newer.select(*cols, F.col("epoch").cast("int").alias("epoch")))
+    if not parts:
+        return spark.createDataFrame([], schema), last, None
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    totals = union.groupBy(*keys).agg(F.max_by("cnt", "epoch").alias("cnt"))
+    return totals, last, newer
+
+
+def compact_totals(
+    spark: SparkSession, changes: str, snapshots: str, keys: Sequence[str], schema: str
+) -> DataFrame:
+    """Fold the log into a new snapshot when it has epochs after the last one.
+
+    Returns the current totals, read back from the snapshot.
+    """
+    totals, last, newer = _fold(spark, changes, keys, schema, snapshots)
+    newest = None if newer is None else newer.agg(F.max("epoch")).first()[0]
+    if newest is None:
+        return totals
+    target = f"{snapshots}/upto={newest}"
+    totals.write.mode("overwrite").parquet(target)
+    entry = spark.createDataFrame([(int(newest),)], "upto int")
+    entry.coalesce(1).write.mode("append").parquet(f"{snapshots}/log")
+    return spark.read.parquet(target)

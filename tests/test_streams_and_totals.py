@@ -170,3 +170,40 @@ def test_running_batch_writes_fold_like_the_table(spark, scratch):
     )
     batch = spark.read.parquet(landing)
     assert rows_of(fold_batches(stored).select("word", "cnt")) == rows_of(fold_batches(batch).select("word", "cnt"))
+
+
+def test_compacted_totals_read_only_the_snapshot_and_newer_epochs(spark, scratch):
+    from lexitally.streaming.running import compact_totals, current_totals
+
+    changes, snaps = f"{scratch}/changes", f"{scratch}/snapshots"
+    schema = "word string, cnt bigint"
+
+    def epoch(n, rows):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{changes}/epoch={n}")
+
+    assert compact_totals(spark, changes, snaps, ["word"], schema).count() == 0
+    epoch(0, [("me", 2), ("no", 1), (None, 4)])
+    epoch(1, [("me", 5)])
+    assert rows_of(compact_totals(spark, changes, snaps, ["word"], schema)) == [("me", 5), ("no", 1), (None, 4)]
+    epoch(2, [("no", 3), ("qq", 1)])
+    # A snapshot cut short before its log row is ignored.
+    spark.createDataFrame([("me", 999)], schema).write.parquet(f"{snaps}/upto=2")
+    expected = [("me", 5), ("no", 3), ("qq", 1), (None, 4)]
+    assert rows_of(current_totals(spark, changes, ["word"], schema, snaps)) == expected
+    assert rows_of(compact_totals(spark, changes, snaps, ["word"], schema)) == expected
+    # Nothing new: the same snapshot is returned, and the older epochs are pruned.
+    again = current_totals(spark, changes, ["word"], schema, snaps)
+    assert rows_of(again) == expected
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "epoch#" in plan and "PartitionFilters: [isnotnull(epoch" in plan
+    assert rows_of(current_totals(spark, changes, ["word"], schema)) == expected
+
+
+def test_stream_query_rerun_returns_the_snapshot(spark, data_root, scratch):
+    from lexitally.plans.streams import streamed_record_source_counts
+
+    root, work = f"{data_root}/sf0.001", f"{scratch}/work"
+    first = rows_of(streamed_record_source_counts(spark, root, work))
+    assert rows_of(streamed_record_source_counts(spark, root, work)) == first
+    log = spark.read.parquet(f"{work}/snapshots/log")
+    assert log.count() == 1
