@@ -32,8 +32,14 @@ from lexitally.operators.counts import (
     tally_shards,
     tally_within_rows,
 )
+from lexitally.operators.letter_sets import counts_by_letter_set
 from lexitally.operators.tokens import assign_bucket
-from lexitally.sources.files import read_lines, read_written_counts, write_counts
+from lexitally.sources.files import (
+    read_lines,
+    read_written_counts,
+    read_written_set_counts,
+    write_counts,
+)
 from lexitally.sources.tables import spread_scan
 
 PRESUM_ROUTES = ("task", "line", "file")
@@ -73,6 +79,27 @@ def count_job(
     return read_written_counts(spark, output_folder)
 
 
+def letter_set_job(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    sets: DataFrame,
+    range_partitions: int | None = None,
+) -> DataFrame:
+    """The job for every valid requested letter set, in one pass over the input.
+
+    ``sets`` holds ``(set_id, letters)``; invalid sets are skipped. Each
+    valid set gets its own output ``output_folder/set_id=S/`` laid out like
+    the job's (one sorted ``word TAB cnt`` file per letter, in the set's
+    letter order). Returns the output read back as ``(set_id, bucket, word,
+    cnt)``.
+    """
+    lines = spread_scan(read_lines(spark, input_folder))
+    counts = counts_by_letter_set(lines, "line", sets)
+    write_counts(counts, output_folder, range_partitions=range_partitions, by=["set_id"])
+    return read_written_set_counts(spark, output_folder)
+
+
 def merge_outputs(
     spark: SparkSession,
     folders: list[str],

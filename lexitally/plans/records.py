@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lexitally.operators.counts import initial_counts, tally_by, tally_lines, tally_shards
 from lexitally.operators.letter_sets import check_letter_sets, counts_by_letter_set
 from lexitally.operators.tokens import filter_initial, tokenize
-from lexitally.sources.tables import load_table
+from lexitally.sources.files import read_written_set_counts, write_counts
+from lexitally.sources.tables import fresh_folder, load_table
 from lexitally.plans import duckdb_sql as q
 
 # The same results stated in DuckDB SQL, over the tables registered as views by name.
@@ -117,3 +118,19 @@ def record_letter_set_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     sets = load_table(spark, root, "letter_sets", ["set_id", "letters"], spread=False)
     return counts_by_letter_set(_records(spark, root, "text"), "text", sets)
+
+
+def record_letter_set_files(
+    spark: SparkSession, root: str, range_partitions: int | None = None
+) -> DataFrame:
+    """Write the letter-set counts of the records as per-set count files.
+
+    Every valid set gets ``set_id=S/bucket=N/`` folders under a new folder in
+    the shared folder, each with one sorted ``word TAB cnt`` file (or several
+    with ``range_partitions``). Returns the files read back as ``(set_id,
+    bucket, word, cnt)``, which equal ``record_letter_set_counts``.
+    """
+    out = fresh_folder(spark, "letter-set-counts")
+    counts = record_letter_set_counts(spark, root)
+    write_counts(counts, out, range_partitions=range_partitions, by=["set_id"])
+    return read_written_set_counts(spark, out)

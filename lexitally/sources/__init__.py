@@ -1,6 +1,12 @@
 """Reading inputs and writing outputs: text folders, count files, Parquet tables, totals."""
 
-from lexitally.sources.files import read_lines, read_written_counts, read_written_lines, write_counts
+from lexitally.sources.files import (
+    read_lines,
+    read_written_counts,
+    read_written_lines,
+    read_written_set_counts,
+    write_counts,
+)
 from lexitally.sources.tables import fresh_folder, load_table, shared_folder, spread_scan
 from lexitally.sources.totals import read_totals, upsert_totals
 
@@ -11,6 +17,7 @@ __all__ = [
     "read_totals",
     "read_written_counts",
     "read_written_lines",
+    "read_written_set_counts",
     "shared_folder",
     "spread_scan",
     "upsert_totals",

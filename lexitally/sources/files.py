@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -59,9 +60,10 @@ def read_lines(spark: SparkSession, folder: str, relative_to: str | None = None)
     return direct.select(file_col.alias("file"), F.make_valid_utf8("value").alias("line"))
 
 
-def count_lines(counts: DataFrame) -> DataFrame:
-    """``(bucket, value)`` rows where value is ``word TAB cnt``, no quoting."""
+def count_lines(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., bucket, value)`` rows where value is ``word TAB cnt``, no quoting."""
     return counts.select(
+        *by,
         "bucket",
         F.concat(F.col("word"), F.lit("\t"), F.col("cnt").cast("string")).alias("value"),
     )
@@ -72,35 +74,40 @@ def write_counts(
     path: str,
     range_partitions: int | None = None,
     mode: str = "errorifexists",
+    by: Sequence[str] = (),
 ) -> None:
-    """Write ``(bucket, word, cnt)`` as ``path/bucket=N/part-*`` text files.
+    """Write ``(by..., bucket, word, cnt)`` as ``path/bucket=N/part-*`` text files.
 
     Each line is ``word TAB cnt`` followed by LF, in UTF-8, with no header or
     quoting; lines are sorted by the UTF-8 bytes of ``word``. Empty buckets
     get no folder. The job fails if ``path`` exists (``mode``), and the
     output becomes visible only when Spark commits the whole job.
 
+    ``by`` names columns that get a folder level above the bucket, one
+    output per value (for example ``set_id``: ``path/set_id=S/bucket=N/``).
+
     By default every bucket is written by one task into one file. With
-    ``range_partitions`` the rows are range-partitioned on ``(bucket, word)``
-    into that many partitions, so a large vocabulary is sorted and written in
-    parallel; a bucket's files then concatenate in name order to the same
-    bytes as the single file.
+    ``range_partitions`` the rows are range-partitioned on ``(by...,
+    bucket, word)`` into that many partitions, so a large vocabulary is
+    sorted and written in parallel; a bucket's files then concatenate in
+    name order to the same bytes as the single file.
     """
+    folders = [*by, "bucket"]
     rows = counts.where(F.col("bucket").isNotNull())
     if range_partitions is None:
-        placed = rows.repartition("bucket")
+        placed = rows.repartition(*folders)
     elif range_partitions >= 1:
-        placed = rows.repartitionByRange(range_partitions, "bucket", "word")
+        placed = rows.repartitionByRange(range_partitions, *folders, "word")
     else:
         raise ValueError("range_partitions must be at least 1")
-    ordered = placed.sortWithinPartitions("bucket", "word")
-    count_lines(ordered).write.mode(mode).partitionBy("bucket").text(path)
+    ordered = placed.sortWithinPartitions(*folders, "word")
+    count_lines(ordered, by).write.mode(mode).partitionBy(*folders).text(path)
 
 
-def read_bucket_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a ``write_counts`` output with their bucket: ``(bucket, line)``."""
+def read_bucket_lines(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """The lines of a ``write_counts`` output with their folders: ``(by..., bucket, line)``."""
     raw = spark.read.text(path)
-    return raw.select(F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("line"))
+    return raw.select(*by, F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("line"))
 
 
 def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -123,12 +130,19 @@ def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.join(F.broadcast(ranked), ["bucket", "file_name"]).select("bucket", "part", "line")
 
 
-def read_written_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Parse a ``write_counts`` output back into ``(bucket, word, cnt)``."""
+def read_written_counts(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """Parse a ``write_counts`` output back into ``(by..., bucket, word, cnt)``."""
     raw = spark.read.text(path)
     fields = F.split(F.col("value"), "\t", 2)
     return raw.select(
+        *by,
         F.col("bucket").cast("int").alias("bucket"),
         fields.getItem(0).alias("word"),
         fields.getItem(1).cast("bigint").alias("cnt"),
     )
+
+
+def read_written_set_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Parse a per-set ``write_counts`` output back into ``(set_id, bucket, word, cnt)``."""
+    written = read_written_counts(spark, path, by=["set_id"])
+    return written.withColumn("set_id", F.col("set_id").cast("bigint"))

@@ -89,3 +89,52 @@ def test_merged_outputs_equal_one_run(spark, scratch):
     count_job(spark, f"{scratch}/all", f"{scratch}/out-all").collect()
     merge_outputs(spark, [f"{scratch}/out-a", f"{scratch}/out-b"], f"{scratch}/out-merged").collect()
     assert _bucket_bytes(f"{scratch}/out-merged") == _bucket_bytes(f"{scratch}/out-all")
+
+
+def _python_set_counts(text, sets):
+    """Per-set counts by the rules, in plain Python: {set_id: {bucket: bytes}}."""
+    tokens = [t for t in text.replace("\t", " ").replace("\r", " ").replace("\n", " ").replace("\f", " ").split(" ") if t]
+    result = {}
+    for set_id, letters in sets:
+        if not letters or not letters.isascii() or not letters.isalpha() or not letters.islower():
+            continue
+        if len(set(letters)) != len(letters):
+            continue
+        counts = {}
+        for t in tokens:
+            initial = t[0].lower()[:1]
+            if initial in letters:
+                counts[t] = counts.get(t, 0) + 1
+        files = {}
+        for word in sorted(counts, key=lambda w: w.encode("utf-8")):
+            bucket = letters.index(word[0].lower()[:1])
+            files[bucket] = files.get(bucket, b"") + f"{word}\t{counts[word]}\n".encode("utf-8")
+        if files:
+            result[set_id] = files
+    return result
+
+
+@pytest.mark.parametrize("range_partitions", [None, 7])
+def test_letter_set_job_writes_one_output_per_valid_set(spark, scratch, range_partitions):
+    from lexitally.plans.job import letter_set_job
+
+    os.makedirs(f"{scratch}/in")
+    text = SAMPLE_INPUT + "\nKelvin \u212aelvin kk Ink ink \u0130nk \u00f1u"
+    with open(f"{scratch}/in/a.txt", "w") as f:
+        f.write(text)
+    sets = [(1, "mnopq"), (2, "qk"), (3, "ki"), (4, "kk"), (5, "K"), (6, ""), (7, None), (8, "zy")]
+    frame = spark.createDataFrame(sets, "set_id bigint, letters string")
+    out = f"{scratch}/out"
+    rows = letter_set_job(spark, f"{scratch}/in", out, frame, range_partitions=range_partitions).collect()
+    expected = _python_set_counts(text, sets)
+    written = {}
+    for folder in sorted(glob.glob(os.path.join(out, "set_id=*"))):
+        written[int(folder.rsplit("=", 1)[1])] = _bucket_bytes(folder)
+    assert written == expected
+    assert written[1] == SAMPLE_OUTPUT
+    assert sum(r.cnt for r in rows) == sum(
+        int(line.split(b"\t")[1]) for files in expected.values() for b in files.values() for line in b.splitlines()
+    )
+    if range_partitions is None:
+        for folder in glob.glob(os.path.join(out, "set_id=*")):
+            assert set(_file_counts(folder).values()) == {1}

@@ -28,6 +28,7 @@ CASES = [
     (records.record_day_tally, records.RECORD_DAY_TALLY_SQL),
     (records.letter_set_validity, records.LETTER_SET_VALIDITY_SQL),
     (records.record_letter_set_counts, records.LETTER_SET_COUNTS_SQL),
+    (records.record_letter_set_files, records.LETTER_SET_COUNTS_SQL),
     (batches.batch_buckets, batches.BATCH_BUCKETS_SQL),
     (batches.batch_word_sums, batches.BATCH_WORD_SUMS_SQL),
     (batches.batch_word_totals, batches.BATCH_WORD_TOTALS_SQL),
