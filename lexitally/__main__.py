@@ -2,13 +2,17 @@
 
     python -m lexitally INPUT_FOLDER OUTPUT_FOLDER [--letters mnopq]
         [--presum task|line|file] [--range-partitions N]
+    python -m lexitally INPUT_FOLDER OUTPUT_FOLDER --letter-sets SETS
+        [--range-partitions N]
 
 or, on a cluster, ``spark-submit --py-files lexitally.zip lexitally/__main__.py``
 with the same arguments.
 
 Reads the text files directly in INPUT_FOLDER and writes one sorted
 ``word TAB count`` file per initial letter under OUTPUT_FOLDER, which must
-not exist yet. Exits with status 0 on success and 1 on failure.
+not exist yet. With ``--letter-sets``, SETS names a Parquet table of
+``(set_id, letters)`` requests and every valid set gets its own output
+``OUTPUT_FOLDER/set_id=S/``. Exits with status 0 on success and 1 on failure.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from lexitally.functions.text import DEFAULT_LETTERS, check_letters
-from lexitally.plans.job import PRESUM_ROUTES, count_job
+from lexitally.plans.job import PRESUM_ROUTES, count_job, letter_set_job
 from lexitally.sources.files import read_bucket_lines
 
 
@@ -30,9 +34,19 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--letters", default=DEFAULT_LETTERS, type=check_letters)
     parser.add_argument("--presum", default="task", choices=PRESUM_ROUTES)
     parser.add_argument("--range-partitions", type=int, default=None)
+    parser.add_argument("--letter-sets", default=None, metavar="SETS")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("lexitally-count").getOrCreate()
     try:
+        if args.letter_sets is not None:
+            sets = spark.read.parquet(args.letter_sets).select("set_id", "letters")
+            written = letter_set_job(
+                spark, args.input_folder, args.output_folder, sets, range_partitions=args.range_partitions
+            )
+            per_folder = written.groupBy("set_id", "bucket").count().orderBy("set_id", "bucket")
+            for row in per_folder.collect():
+                print(f"set {row['set_id']} bucket {row['bucket']}: {row['count']} words")
+            return 0
         count_job(
             spark,
             args.input_folder,
