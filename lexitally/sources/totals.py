@@ -2,19 +2,21 @@
 
 Layout under the table folder:
 
-- ``v=<n>/``: Parquet files of version ``n`` of the totals, ``(keys..., cnt)``.
-- ``log/``: one Parquet row per merged batch, ``(version, batch_key)``.
+- ``v=<n>-<token>/``: Parquet files of version ``n`` of the totals,
+  ``(keys..., cnt)``, in a folder of its own for every merge.
+- ``log/``: one Parquet row per merged batch, ``(version, batch_key, path)``.
 
 A merge reads the latest version, adds the fresh counts with one
 aggregation, writes the result as the next version and only then appends
 its log row. A batch key already in the log is not merged again, which makes
 a rerun, or a micro-batch replayed after a restart, leave the totals as they
-are. A version folder without a log row (a merge cut short) is ignored and
-overwritten by the next merge.
+are. A version folder without a log row (a merge cut short) is ignored; no
+folder is ever overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -31,16 +33,18 @@ def _log(spark: SparkSession, table: str) -> DataFrame | None:
         raise
 
 
-def _state(spark: SparkSession, table: str, batch_key: str | None) -> tuple[int, bool]:
-    """Latest committed version (0 if none) and whether ``batch_key`` is merged."""
+def _state(spark: SparkSession, table: str, batch_key: str | None) -> tuple[int, bool, str | None]:
+    """Latest committed version (0 if none), its folder, and whether ``batch_key`` is merged."""
     log = _log(spark, table)
     if log is None:
-        return 0, False
+        return 0, False, None
     row = log.agg(
-        F.max("version").alias("version"),
+        F.max_by(F.struct("version", "path"), "version").alias("last"),
         F.max(F.col("batch_key") == F.lit(batch_key)).alias("seen"),
     ).first()
-    return int(row["version"] or 0), bool(row["seen"])
+    if row["last"] is None:
+        return 0, False, None
+    return int(row["last"]["version"]), bool(row["seen"]), row["last"]["path"]
 
 
 def current_version(spark: SparkSession, table: str) -> int:
@@ -50,10 +54,10 @@ def current_version(spark: SparkSession, table: str) -> int:
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame | None:
     """The latest committed totals, or None for a table never merged into."""
-    version = current_version(spark, table)
+    version, _, path = _state(spark, table, None)
     if version == 0:
         return None
-    return spark.read.parquet(f"{table}/v={version}")
+    return spark.read.parquet(path)
 
 
 def merged_batches(spark: SparkSession, table: str) -> DataFrame | None:
@@ -73,19 +77,21 @@ def upsert_totals(
     A key missing on either side counts 0 there. Returns the new totals (or
     the unchanged ones when ``batch_key`` was merged before).
     """
-    version, seen = _state(spark, table, batch_key)
+    version, seen, path = _state(spark, table, batch_key)
     if seen:
-        return read_totals(spark, table)
+        return spark.read.parquet(path)
     cols = [*keys, "cnt"]
     fresh_rows = fresh.select(*keys, F.col("cnt").cast("bigint").alias("cnt"))
     if version:
-        stored = spark.read.parquet(f"{table}/v={version}").select(*cols)
+        stored = spark.read.parquet(path).select(*cols)
         union = stored.unionByName(fresh_rows)
     else:
         union = fresh_rows
     merged = union.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
-    target = f"{table}/v={version + 1}"
-    merged.write.mode("overwrite").parquet(target)
-    entry = spark.createDataFrame([(version + 1, batch_key)], "version int, batch_key string")
+    target = f"{table}/v={version + 1}-{uuid.uuid4().hex}"
+    merged.write.parquet(target)
+    entry = spark.createDataFrame(
+        [(version + 1, batch_key, target)], "version int, batch_key string, path string"
+    )
     entry.coalesce(1).write.mode("append").parquet(f"{table}/log")
     return spark.read.parquet(target)

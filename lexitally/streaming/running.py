@@ -2,10 +2,11 @@
 
 A streaming aggregation keeps one total per key in the state store (saved
 with every checkpoint, so a restart resumes with it). In update mode each
-micro-batch emits only the keys whose totals changed; the sink writes them
+micro-batch emits only the keys whose totals changed; the sink appends them
 to ``changes/epoch=<id>``. A micro-batch replayed after a restart has the
-same input and the same starting state, so it rewrites the same folder with
-the same rows: the log stays exactly once.
+same input and the same starting state, so it appends the same rows again;
+the copies agree on every key's total for that epoch, so the totals read
+from the log stay exactly once. Nothing in the log is ever overwritten.
 
 The current totals are, for every key, the row of the highest epoch. Work
 per micro-batch grows with the keys it touches, not with all keys seen.
@@ -13,8 +14,10 @@ per micro-batch grows with the keys it touches, not with all keys seen.
 ``compact_totals`` folds the log into snapshots so that reading the totals
 does not grow with the stream's history:
 
-- ``snapshots/upto=<n>/``: every key's total through epoch ``n``.
-- ``snapshots/log/``: one row per committed snapshot, written after it.
+- ``snapshots/upto=<n>-<token>/``: every key's total through epoch ``n``,
+  in a folder of its own for every compaction.
+- ``snapshots/log/``: one row per committed snapshot (``upto``, ``path``),
+  written after it.
 
 The totals are the latest committed snapshot plus the epochs after it; the
 older epoch folders are pruned by their partition value and never opened.
@@ -23,6 +26,7 @@ A snapshot folder without a log row (a compaction cut short) is ignored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -42,13 +46,13 @@ def run_running_totals(
 ) -> StreamingQuery:
     """Keep ``cnt`` per ``keys`` current: the row count, or the sum of ``value``.
 
-    Changed totals of every micro-batch go to ``changes/epoch=<id>``.
+    Changed totals of every micro-batch are appended to ``changes/epoch=<id>``.
     """
     total = F.count(F.lit(1)) if value is None else F.sum(value)
     totals = stream.groupBy(*keys).agg(total.alias("cnt"))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/epoch={epoch_id}")
+        batch.write.mode("append").parquet(f"{changes}/epoch={epoch_id}")
 
     writer = (
         totals.writeStream.outputMode("update")
@@ -71,9 +75,13 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _last_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+def _last_snapshot(spark: SparkSession, snapshots: str) -> tuple[int | None, str | None]:
+    """``(upto, path)`` of the latest committed snapshot, or ``(None, None)``."""
     log = _read_or_none(spark, f"{snapshots}/log")
-    return None if log is None else log.agg(F.max("upto")).first()[0]
+    if log is None:
+        return None, None
+    row = log.agg(F.max_by(F.struct("upto", "path"), "upto").alias("last")).first()["last"]
+    return (None, None) if row is None else (row["upto"], row["path"])
 
 
 def current_totals(
@@ -97,14 +105,14 @@ def _fold(
 ) -> tuple[DataFrame, int | None, DataFrame | None]:
     """Current totals, the epoch of the snapshot they start from, and the newer log."""
     cols = [*keys, "cnt"]
-    last = None if snapshots is None else _last_snapshot(spark, snapshots)
+    last, path = (None, None) if snapshots is None else _last_snapshot(spark, snapshots)
     log = _read_or_none(spark, changes)
     newer = None
     if log is not None:
         newer = log if last is None else log.where(F.col("epoch") > F.lit(last))
     parts = []
     if last is not None:
-        base = spark.read.parquet(f"{snapshots}/upto={last}").select(*cols)
+        base = spark.read.parquet(path).select(*cols)
         parts.append(base.withColumn("epoch", F.lit(last)))
     if newer is not None:
         parts.append(newer.select(*cols, F.col("epoch").cast("int").alias("epoch")))
@@ -128,8 +136,8 @@ def compact_totals(
     newest = None if newer is None else newer.agg(F.max("epoch")).first()[0]
     if newest is None:
         return totals
-    target = f"{snapshots}/upto={newest}"
-    totals.write.mode("overwrite").parquet(target)
-    entry = spark.createDataFrame([(int(newest),)], "upto int")
+    target = f"{snapshots}/upto={newest}-{uuid.uuid4().hex}"
+    totals.write.parquet(target)
+    entry = spark.createDataFrame([(int(newest), target)], "upto int, path string")
     entry.coalesce(1).write.mode("append").parquet(f"{snapshots}/log")
     return spark.read.parquet(target)

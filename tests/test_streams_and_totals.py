@@ -38,7 +38,7 @@ def test_unfinished_version_is_ignored(spark, scratch):
     table = f"{scratch}/totals"
     upsert_totals(spark, table, _counts(spark, [("me", 2)]), "a")
     # A merge that wrote its version but died before its log row.
-    _counts(spark, [("me", 999)]).write.parquet(f"{table}/v=2")
+    _counts(spark, [("me", 999)]).write.parquet(f"{table}/v=2-cut-short")
     assert rows_of(read_totals(spark, table)) == [("me", 2)]
     upsert_totals(spark, table, _counts(spark, [("me", 1)]), "b")
     assert rows_of(read_totals(spark, table)) == [("me", 3)]
@@ -131,14 +131,14 @@ def test_running_totals_resume_from_state(spark, scratch):
     assert rows_of(log.where(F.col("epoch") == last).select("word", "cnt")) == [("me", 3)]
 
 
-def test_running_totals_replayed_epoch_is_rewritten(spark, scratch):
+def test_running_totals_replayed_epoch_changes_nothing(spark, scratch):
     from lexitally.streaming.running import current_totals
 
     changes = f"{scratch}/changes"
     spark.createDataFrame([("me", 2), ("no", 1)], "word string, cnt bigint").write.parquet(f"{changes}/epoch=0")
     spark.createDataFrame([("me", 5)], "word string, cnt bigint").write.parquet(f"{changes}/epoch=1")
-    # Replaying epoch 1 writes the same rows into the same folder.
-    spark.createDataFrame([("me", 5)], "word string, cnt bigint").write.mode("overwrite").parquet(f"{changes}/epoch=1")
+    # Replaying epoch 1 appends the same rows to its folder again.
+    spark.createDataFrame([("me", 5)], "word string, cnt bigint").write.mode("append").parquet(f"{changes}/epoch=1")
     assert rows_of(current_totals(spark, changes, ["word"], "word string, cnt bigint")) == [("me", 5), ("no", 1)]
 
 
@@ -187,7 +187,7 @@ def test_compacted_totals_read_only_the_snapshot_and_newer_epochs(spark, scratch
     assert rows_of(compact_totals(spark, changes, snaps, ["word"], schema)) == [("me", 5), ("no", 1), (None, 4)]
     epoch(2, [("no", 3), ("qq", 1)])
     # A snapshot cut short before its log row is ignored.
-    spark.createDataFrame([("me", 999)], schema).write.parquet(f"{snaps}/upto=2")
+    spark.createDataFrame([("me", 999)], schema).write.parquet(f"{snaps}/upto=2-cut-short")
     expected = [("me", 5), ("no", 3), ("qq", 1), (None, 4)]
     assert rows_of(current_totals(spark, changes, ["word"], schema, snaps)) == expected
     assert rows_of(compact_totals(spark, changes, snaps, ["word"], schema)) == expected
@@ -207,3 +207,31 @@ def test_stream_query_rerun_returns_the_snapshot(spark, data_root, scratch):
     assert rows_of(streamed_record_source_counts(spark, root, work)) == first
     log = spark.read.parquet(f"{work}/snapshots/log")
     assert log.count() == 1
+
+
+def test_running_totals_survive_a_crash_before_the_commit(spark, scratch):
+    from lexitally.operators.tokens import kept_tokens
+    from lexitally.streaming.running import current_totals, run_running_totals
+
+    inbox, work = f"{scratch}/inbox", f"{scratch}/work"
+
+    def run():
+        tokens = kept_tokens(stream_folder_lines(spark, inbox), "line")
+        run_running_totals(tokens, ["word"], f"{work}/changes", f"{work}/ck").awaitTermination()
+
+    _land(inbox, "a.txt", "me no me")
+    run()
+    _land(inbox, "b.txt", "me qq")
+    run()
+    # As if the stream died after its sink wrote epoch 1 but before it
+    # recorded the epoch as done: the restart runs epoch 1 again.
+    commits = f"{work}/ck/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run()
+    epoch = spark.read.parquet(f"{work}/changes").where(F.col("epoch") == last)
+    assert epoch.count() == 4
+    totals = current_totals(spark, f"{work}/changes", ["word"], "word string, cnt bigint")
+    assert rows_of(totals) == [("me", 3), ("no", 1), ("qq", 1)]
