@@ -71,6 +71,30 @@ def kept_token_array(text: Column | str, letters: str = DEFAULT_LETTERS) -> Colu
     return F.regexp_extract_all(_col(text), F.lit(kept_token_pattern(letters)), F.lit(0))
 
 
+# The only characters outside ASCII whose one-to-one lower case is an ASCII
+# letter: U+0130 (capital I with dot above) lowers to i, U+212A (Kelvin
+# sign) lowers to k.
+NON_ASCII_LOWERING_TO_ASCII = {"i": "\u0130", "k": "\u212a"}
+
+
+def lowering_token_pattern(letters: str) -> str:
+    """Regex matching exactly the tokens whose initial lowers one-to-one into ``letters``.
+
+    Like ``kept_token_pattern``, with the non-ASCII capitals that lower to one
+    of the letters added to the initials, so that it keeps what
+    ``simple_lower_initial`` maps into ``letters``.
+    """
+    check_letters(letters)
+    extra = "".join(NON_ASCII_LOWERING_TO_ASCII.get(c, "") for c in letters)
+    initials = letters + letters.upper() + extra
+    return rf"(?<![^ \t\n\r\f])[{initials}][^ \t\n\r\f]*"
+
+
+def lowering_token_array(text: Column | str, letters: str) -> Column:
+    """Tokens of ``text`` whose one-to-one lower-cased initial is in ``letters``."""
+    return F.regexp_extract_all(_col(text), F.lit(lowering_token_pattern(letters)), F.lit(0))
+
+
 def line_array(text: Column | str) -> Column:
     """The lines of ``text``, split at CRLF, CR or LF. Null text gives null."""
     return F.split(_col(text), LINE_END_PATTERN)

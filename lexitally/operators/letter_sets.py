@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.functions.text import letters_valid, simple_lower_initial
+from lexitally.functions.text import letters_valid, lowering_token_array, simple_lower_initial
 from lexitally.operators.counts import count_words
-from lexitally.operators.tokens import tokenize
 
 # Each valid set has at most 26 distinct letters, so the table of
 # (set, letter) pairs has at most 26 rows per set. Up to this many pairs the
@@ -44,15 +43,18 @@ def counts_by_letter_set(
     character is one of the set's letters; ``bucket`` is that letter's
     position in the set. Words are counted once, over the tokens whose
     initial lowers to a letter some valid set uses (at most the 26 letters a
-    to z), and only the counted vocabulary is joined to the small table of
-    set letters.
+    to z), which the tokenizing regex picks out so that no other token
+    becomes a row; only the counted vocabulary is joined to the small table
+    of set letters.
     """
     pairs = set_letters(sets, letters_col)
     shape = pairs.agg(F.collect_set("letter").alias("used"), F.count(F.lit(1)).alias("n")).first()
-    used, n_pairs = list(shape["used"]), shape["n"]
-    tokens = tokenize(df, text_col).withColumn("letter", simple_lower_initial("word"))
-    candidates = tokens.where(F.col("letter").isin(used))
-    counts = count_words(candidates).withColumn("letter", simple_lower_initial("word"))
+    used, n_pairs = "".join(sorted(shape["used"])), shape["n"]
+    if used:
+        words = df.select(F.explode(lowering_token_array(text_col, used)).alias("word"))
+    else:
+        words = df.select(F.lit(None).cast("string").alias("word")).where(F.lit(False))
+    counts = count_words(words).withColumn("letter", simple_lower_initial("word"))
     right = F.broadcast(pairs) if n_pairs <= BROADCAST_PAIRS_LIMIT else pairs
     joined = counts.join(right, "letter")
     return joined.select("set_id", "bucket", "word", "cnt")

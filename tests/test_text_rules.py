@@ -150,3 +150,22 @@ def test_count_words_keeps_exact_tokens(spark):
     assert {r.word: r.cnt for r in count_words(tokenize(df, "text")).collect()} == {
         "Me": 1, "me": 2, "me,": 1,
     }
+
+
+def test_letter_set_initials_agree_with_spark_lowering_over_all_code_points(spark):
+    from pyspark.sql import functions as F
+
+    from lexitally.functions.text import lowering_token_array, simple_lower_initial
+
+    alphabet = "abcdefghijklmnopqrstuvwxyz"
+    points = spark.range(0, 0x110000).where((F.col("id") < 0xD800) | (F.col("id") > 0xDFFF))
+    chars = points.select("id", F.decode(F.unhex(F.lpad(F.hex("id"), 8, "0")), "UTF-32").alias("ch"))
+    marked = chars.select(
+        "id",
+        simple_lower_initial("ch").isin(list(alphabet)).alias("lowers"),
+        (F.size(lowering_token_array("ch", alphabet)) == 1).alias("matched"),
+    )
+    assert marked.where("lowers != matched").count() == 0
+    outside = sorted(r.id for r in marked.where("lowers and id >= 128").collect())
+    assert outside == [0x130, 0x212A]
+    assert marked.where("lowers").count() == 52 + 2
