@@ -6,8 +6,8 @@ again with the same ``work`` folder, a function resumes from its checkpoint
 and only adds what arrived since.
 
 The table streams keep their totals in Spark's streaming state, log the
-totals each micro-batch changed, and fold the log into a snapshot after
-every run (``lexitally.streaming.running``). The inbox
+totals each micro-batch changed, and fold the log into a snapshot once
+enough epochs have accumulated (``lexitally.streaming.running``). The inbox
 merges every micro-batch into a stored totals table per word
 (``lexitally.streaming.totals``), which is the table users read.
 """

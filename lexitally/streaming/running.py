@@ -125,16 +125,28 @@ def _fold(
     return totals, last, newer
 
 
+# A snapshot is written once this many epochs have been logged after the
+# last one, so reading the totals opens at most that many epoch folders
+# besides the snapshot.
+COMPACT_EVERY = 10
+
+
 def compact_totals(
-    spark: SparkSession, changes: str, snapshots: str, keys: Sequence[str], schema: str
+    spark: SparkSession,
+    changes: str,
+    snapshots: str,
+    keys: Sequence[str],
+    schema: str,
+    every: int = COMPACT_EVERY,
 ) -> DataFrame:
-    """Fold the log into a new snapshot when it has epochs after the last one.
+    """The current totals, folding the log into a new snapshot when it is due.
 
-    Returns the current totals, read back from the snapshot.
+    A snapshot is written when at least ``every`` epochs follow the last one
+    (``every=1``: whenever any does); the totals are then read back from it.
     """
     totals, last, newer = _fold(spark, changes, keys, schema, snapshots)
     newest = None if newer is None else newer.agg(F.max("epoch")).first()[0]
-    if newest is None:
+    if newest is None or newest - (-1 if last is None else last) < every:
         return totals
     target = f"{snapshots}/upto={newest}-{uuid.uuid4().hex}"
     totals.write.parquet(target)

@@ -181,16 +181,16 @@ def test_compacted_totals_read_only_the_snapshot_and_newer_epochs(spark, scratch
     def epoch(n, rows):
         spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{changes}/epoch={n}")
 
-    assert compact_totals(spark, changes, snaps, ["word"], schema).count() == 0
+    assert compact_totals(spark, changes, snaps, ["word"], schema, every=1).count() == 0
     epoch(0, [("me", 2), ("no", 1), (None, 4)])
     epoch(1, [("me", 5)])
-    assert rows_of(compact_totals(spark, changes, snaps, ["word"], schema)) == [("me", 5), ("no", 1), (None, 4)]
+    assert rows_of(compact_totals(spark, changes, snaps, ["word"], schema, every=1)) == [("me", 5), ("no", 1), (None, 4)]
     epoch(2, [("no", 3), ("qq", 1)])
     # A snapshot cut short before its log row is ignored.
     spark.createDataFrame([("me", 999)], schema).write.parquet(f"{snaps}/upto=2-cut-short")
     expected = [("me", 5), ("no", 3), ("qq", 1), (None, 4)]
     assert rows_of(current_totals(spark, changes, ["word"], schema, snaps)) == expected
-    assert rows_of(compact_totals(spark, changes, snaps, ["word"], schema)) == expected
+    assert rows_of(compact_totals(spark, changes, snaps, ["word"], schema, every=1)) == expected
     # Nothing new: the same snapshot is returned, and the older epochs are pruned.
     again = current_totals(spark, changes, ["word"], schema, snaps)
     assert rows_of(again) == expected
@@ -199,14 +199,26 @@ def test_compacted_totals_read_only_the_snapshot_and_newer_epochs(spark, scratch
     assert rows_of(current_totals(spark, changes, ["word"], schema)) == expected
 
 
-def test_stream_query_rerun_returns_the_snapshot(spark, data_root, scratch):
+def test_stream_query_rerun_returns_the_same_totals(spark, data_root, scratch):
     from lexitally.plans.streams import streamed_record_source_counts
 
     root, work = f"{data_root}/sf0.001", f"{scratch}/work"
     first = rows_of(streamed_record_source_counts(spark, root, work))
     assert rows_of(streamed_record_source_counts(spark, root, work)) == first
-    log = spark.read.parquet(f"{work}/snapshots/log")
-    assert log.count() == 1
+
+
+def test_snapshot_is_written_once_enough_epochs_follow(spark, scratch):
+    from lexitally.streaming.running import compact_totals
+
+    changes, snaps = f"{scratch}/changes", f"{scratch}/snapshots"
+    schema = "word string, cnt bigint"
+    for n in range(4):
+        spark.createDataFrame([("me", n + 1)], schema).write.parquet(f"{changes}/epoch={n}")
+        totals = compact_totals(spark, changes, snaps, ["word"], schema, every=3)
+        assert rows_of(totals) == [("me", n + 1)]
+        written = os.path.exists(f"{snaps}/log")
+        assert written == (n >= 2)
+    assert spark.read.parquet(f"{snaps}/log").collect()[0].upto == 2
 
 
 def test_running_totals_survive_a_crash_before_the_commit(spark, scratch):
