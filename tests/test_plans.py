@@ -82,3 +82,17 @@ def test_batch_sums_without_distinct_batches_shuffle_once(spark, data_root):
     for totals in (word_totals(stored), shard_totals(stored)):
         big_side = _planned(totals).split("BroadcastExchange")[0]
         assert len(re.findall(r"Exchange hashpartitioning", big_side)) == 1
+
+
+def test_letter_set_counts_shuffle_once_and_broadcast_the_set_letters(spark, data_root):
+    from lexitally.operators import counts_by_letter_set
+
+    root = f"{data_root}/sf0.01"
+    records = load_table(spark, root, "text_records", ["text"], spread=False)
+    sets = load_table(spark, root, "letter_sets", ["set_id", "letters"], spread=False)
+    plan = _planned(counts_by_letter_set(records, "text", sets))
+    big_side = plan.split("BroadcastExchange")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(word", big_side)) == 1
+    assert plan.index("Exchange hashpartitioning(word") < plan.index("partial_count")
+    assert "BroadcastHashJoin" in plan
+    assert "Python" not in plan
