@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,42 @@ from lexitally.operators.counts import count_words
 
 # Each valid set has at most 26 distinct letters, so the table of
 # (set, letter) pairs has at most 26 rows per set. Up to this many pairs the
-# table is broadcast to the join; beyond it the join shuffles.
+# table is broadcast to the join; beyond it the join shuffles over a grid of
+# cells (see ``pair_by_letter``).
 BROADCAST_PAIRS_LIMIT = 1_000_000
 
 
+def pair_by_letter(counts: DataFrame, pairs: DataFrame, cells: int) -> DataFrame:
+    """Join ``counts`` to ``pairs`` on ``letter``, spread over about ``cells`` tasks per letter.
+
+    A join on the letter alone would leave all the work of a letter, and
+    with it the whole result for that letter, to one task, and no more than
+    26 tasks in all. Instead every letter's join is split into a grid of
+    ``a x b`` cells: each word goes to one of ``a`` word groups (by a hash of
+    the word) and is copied to each of ``b`` set groups; each set's letter
+    row goes to one of ``b`` set groups (by a hash of the set) and is copied
+    to each of ``a`` word groups. Every (word, set) pair meets in exactly one
+    cell. The copies cost ``b`` times the words and ``a`` times the pairs.
+    """
+    a = b = max(1, math.isqrt(max(cells, 1)))
+    left = counts.select(
+        "*",
+        F.pmod(F.xxhash64("word"), F.lit(a)).cast("int").alias("_a"),
+        F.explode(F.sequence(F.lit(0), F.lit(b - 1))).alias("_b"),
+    )
+    right = pairs.select(
+        "*",
+        F.pmod(F.xxhash64("set_id"), F.lit(b)).cast("int").alias("_b"),
+        F.explode(F.sequence(F.lit(0), F.lit(a - 1))).alias("_a"),
+    )
+    return left.join(right, ["letter", "_a", "_b"]).drop("_a", "_b")
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return int(value) if str(value).isdigit() else 200
+
+
 def check_letter_sets(sets: DataFrame, letters_col: str = "letters") -> DataFrame:
     """``(set_id, valid)`` for every requested set.
 
@@ -44,8 +78,10 @@ def counts_by_letter_set(
     position in the set. Words are counted once, over the tokens whose
     initial lowers to a letter some valid set uses (at most the 26 letters a
     to z), which the tokenizing regex picks out so that no other token
-    becomes a row; only the counted vocabulary is joined to the small table
-    of set letters.
+    becomes a row. Only the counted vocabulary is joined to the table of set
+    letters: broadcast while it has at most ``BROADCAST_PAIRS_LIMIT`` rows,
+    else shuffled over a grid of cells (``pair_by_letter``) so that no
+    letter is left to one task.
     """
     pairs = set_letters(sets, letters_col)
     shape = pairs.agg(F.collect_set("letter").alias("used"), F.count(F.lit(1)).alias("n")).first()
@@ -55,6 +91,8 @@ def counts_by_letter_set(
     else:
         words = df.select(F.lit(None).cast("string").alias("word")).where(F.lit(False))
     counts = count_words(words).withColumn("letter", simple_lower_initial("word"))
-    right = F.broadcast(pairs) if n_pairs <= BROADCAST_PAIRS_LIMIT else pairs
-    joined = counts.join(right, "letter")
+    if n_pairs <= BROADCAST_PAIRS_LIMIT:
+        joined = counts.join(F.broadcast(pairs), "letter")
+    else:
+        joined = pair_by_letter(counts, pairs, max(1, _shuffle_partitions(df) // max(len(used), 1)))
     return joined.select("set_id", "bucket", "word", "cnt")
