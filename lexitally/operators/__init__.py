@@ -19,7 +19,12 @@ from lexitally.operators.counts import (
     tally_shards,
     tally_within_rows,
 )
-from lexitally.operators.letter_sets import check_letter_sets, counts_by_letter_set, set_letters
+from lexitally.operators.letter_sets import (
+    check_letter_sets,
+    counts_by_letter_set,
+    pair_by_letter,
+    set_letters,
+)
 from lexitally.operators.order import rank_in_bucket, sort_buckets
 from lexitally.operators.summary import approx_distinct_words, bucket_summary
 from lexitally.operators.tokens import assign_bucket, filter_initial, kept_tokens, tokenize
@@ -39,6 +44,7 @@ __all__ = [
     "latest_rows",
     "latest_writes",
     "merge_counts",
+    "pair_by_letter",
     "rank_in_bucket",
     "set_letters",
     "shard_totals",
