@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm import bpe, fingerprints, packing, token_files, top_vectors
+from lexitally.llm import bpe, fingerprints, near_duplicates, packing, repeats, token_files, top_vectors
 from lexitally.llm.tokenizing import read_spec
 from lexitally.sources.tables import fresh_folder, table_path
 
@@ -46,3 +46,15 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     return packing.pack_documents(_table(spark, tables, "documents"), _tokenizer("byte_bpe_50k.json"), end_id=0)
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove passages of 50 words and more that an earlier document has, and list what is kept."""
+    kept = repeats.remove_repeats(_table(spark, tables, "documents").select("doc_id", "text"))
+    words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group documents whose five-word shingles are at least 85 percent the same."""
+    return near_duplicates.near_duplicate_components(_table(spark, tables, "documents"), percent=85)
