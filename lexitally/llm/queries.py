@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm import bpe, fingerprints, near_duplicates, packing, repeats, token_files, top_vectors
+from lexitally.llm import bpe, fingerprints, near_duplicates, packing, page_text, quality, repeats, token_files, top_vectors
 from lexitally.llm.tokenizing import read_spec
 from lexitally.sources.tables import fresh_folder, table_path
 
@@ -58,3 +58,19 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group documents whose five-word shingles are at least 85 percent the same."""
     return near_duplicates.near_duplicate_components(_table(spark, tables, "documents"), percent=85)
+
+
+def page_main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    texts = page_text.extract_main_text(_table(spark, tables, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document's quality by a model that never saw the labels of every fifth document."""
+    docs, labels = _table(spark, tables, "documents"), _table(spark, tables, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = quality.train_quality_model(docs, labels.where(~held_out))
+    scored = quality.score_quality(docs.select("doc_id", "text"), model)
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
