@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.llm import bpe, fingerprints, near_duplicates, packing, page_text, quality, repeats, token_files, top_vectors
+from lexitally.llm import (
+    bpe,
+    fingerprints,
+    near_duplicates,
+    packing,
+    page_text,
+    personal_data,
+    quality,
+    repeats,
+    token_files,
+    top_vectors,
+)
 from lexitally.llm.tokenizing import read_spec
 from lexitally.sources.tables import fresh_folder, table_path
 
@@ -74,3 +85,19 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     scored = quality.score_quality(docs.select("doc_id", "text"), model)
     predicted = (F.col("score") >= 0.3).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Find e-mail, IP, card and phone numbers in every document."""
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train_tagger(docs))
+    by_rule = F.filter("spans", lambda span: span["by_rule"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.sha2(listed(by_rule), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, personal_data.KINDS), base, listed(F.col("spans")).alias("spans"))
