@@ -28,8 +28,8 @@ SPACED_CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPAC
 #: How byte-level tokenizers split text when their file names no pattern of its own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Chunks and pieces that a worker remembers, about 150 MB each; it then starts anew.
-REMEMBERED = 700_000
+#: Chunks and pieces that a worker remembers, about 250 MB each; it then starts anew.
+REMEMBERED = 1_300_000
 
 
 def read_spec(path: str) -> str:
@@ -38,6 +38,18 @@ def read_spec(path: str) -> str:
         return file.read()
 
 
+class Remembered(dict):
+    """Values by key, worked out when first asked for."""
+
+    def __init__(self, work_out: Callable):
+        super().__init__()
+        self._work_out = work_out
+
+    def __missing__(self, key):
+        value = self[key] = self._work_out(key)
+        return value
+
+
 class ChunkEncoder:
     """Encodes texts given as UTF-8 bytes to little-endian unsigned 32-bit ids.
 
@@ -58,8 +70,8 @@ class ChunkEncoder:
         self._lowers = described.get("normalizer") is not None
         pattern = BYTE_LEVEL_PATTERN if self._keeps_spaces else split["pretokenizers"][0]["pattern"]["Regex"]
         self._pattern = regex.compile(pattern)
-        self._chunk_ids: dict[str | bytes, bytes] = {}
-        self._piece_ids: dict[str, bytes] = {}
+        self._chunk_ids = Remembered(self._encode if self._keeps_spaces else lambda chunk: self._encode(chunk.decode()))
+        self._piece_ids = Remembered(lambda piece: array("I", self._merge(piece.replace(" ", "Ġ"))).tobytes())
 
     def _chunks(self, text: bytes) -> list:
         return SPACED_CHUNK.findall(text.decode()) if self._keeps_spaces else text.split()
@@ -72,14 +84,7 @@ class ChunkEncoder:
         return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def _encode(self, text: str) -> bytes:
-        found = []
-        for piece in self._pieces(text):
-            piece = piece.replace(" ", "Ġ")
-            ids = self._piece_ids.get(piece)
-            if ids is None:
-                ids = self._piece_ids[piece] = array("I", self._merge(piece)).tobytes()
-            found.append(ids)
-        return b"".join(found)
+        return b"".join(map(self._piece_ids.__getitem__, self._pieces(text)))
 
     def _encode_with_added(self, text: bytes) -> bytes:
         """A text that spells out an added token: the token stands for itself, between texts of their own."""
@@ -97,13 +102,8 @@ class ChunkEncoder:
             return b""
         if b"<|" in text and any(token in text for token in self._added):
             return self._encode_with_added(text)
-        known = self._chunk_ids
-        chunks = self._chunks(text)
-        for chunk in chunks:
-            if chunk not in known:
-                known[chunk] = self._encode(chunk if self._keeps_spaces else chunk.decode())
-        ids = b"".join(map(known.__getitem__, chunks))
-        for remembered in (known, self._piece_ids):
+        ids = b"".join(map(self._chunk_ids.__getitem__, self._chunks(text)))
+        for remembered in (self._chunk_ids, self._piece_ids):
             if len(remembered) > REMEMBERED:
                 remembered.clear()
         return ids
