@@ -40,12 +40,9 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.letter_sets is not None:
             sets = spark.read.parquet(args.letter_sets).select("set_id", "letters")
-            written = letter_set_job(
+            letter_set_job(
                 spark, args.input_folder, args.output_folder, sets, range_partitions=args.range_partitions
             )
-            per_folder = written.groupBy("set_id", "bucket").count().orderBy("set_id", "bucket")
-            for row in per_folder.collect():
-                print(f"set {row['set_id']} bucket {row['bucket']}: {row['count']} words")
             return 0
         count_job(
             spark,

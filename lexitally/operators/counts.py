@@ -161,3 +161,15 @@ def tally_within_rows(
     )
     exploded = starts.select(*names, F.explode(runs).alias("_run"))
     return exploded.select(*names, "_run.word", "_run.cnt")
+
+
+def distinct_row_counts(df: DataFrame, text_col: str, letters: str = DEFAULT_LETTERS) -> DataFrame:
+    """``initial_counts`` over the distinct rows of ``df``: ``(bucket, word, cnt)``.
+
+    Rows are compared by a SHA-256 of the text and all other columns, so the
+    shuffle carries the kept words but not the text.
+    """
+    others = [c for c in df.columns if c != text_col]
+    rows = df.select(*others, F.sha2(text_col, 256).alias("_text"), kept_token_array(text_col, letters).alias("_words"))
+    words = rows.dropDuplicates([*others, "_text"]).select(F.explode("_words").alias("word"))
+    return assign_bucket(count_words(words), letters).select("bucket", "word", "cnt")

@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import letters_valid, lowering_token_array, simple_lower_initial
 from lexitally.operators.counts import count_words
 
-# Each valid set has at most 26 distinct letters, so the table of
-# (set, letter) pairs has at most 26 rows per set. Up to this many pairs the
-# table is broadcast to the join; beyond it the join shuffles over a grid of
-# cells (see ``pair_by_letter``).
-BROADCAST_PAIRS_LIMIT = 1_000_000
-
 
 def pair_by_letter(counts: DataFrame, pairs: DataFrame, cells: int) -> DataFrame:
     """Join ``counts`` to ``pairs`` on ``letter``, spread over about ``cells`` tasks per letter.
@@ -79,20 +73,15 @@ def counts_by_letter_set(
     initial lowers to a letter some valid set uses (at most the 26 letters a
     to z), which the tokenizing regex picks out so that no other token
     becomes a row. Only the counted vocabulary is joined to the table of set
-    letters: broadcast while it has at most ``BROADCAST_PAIRS_LIMIT`` rows,
-    else shuffled over a grid of cells (``pair_by_letter``) so that no
-    letter is left to one task.
+    letters, over a grid of cells (``pair_by_letter``) so that no letter is
+    left to one task.
     """
     pairs = set_letters(sets, letters_col)
-    shape = pairs.agg(F.collect_set("letter").alias("used"), F.count(F.lit(1)).alias("n")).first()
-    used, n_pairs = "".join(sorted(shape["used"])), shape["n"]
+    used = "".join(sorted(pairs.agg(F.collect_set("letter")).first()[0]))
     if used:
         words = df.select(F.explode(lowering_token_array(text_col, used)).alias("word"))
     else:
         words = df.select(F.lit(None).cast("string").alias("word")).where(F.lit(False))
     counts = count_words(words).withColumn("letter", simple_lower_initial("word"))
-    if n_pairs <= BROADCAST_PAIRS_LIMIT:
-        joined = counts.join(F.broadcast(pairs), "letter")
-    else:
-        joined = pair_by_letter(counts, pairs, max(1, _shuffle_partitions(df) // max(len(used), 1)))
+    joined = pair_by_letter(counts, pairs, max(1, _shuffle_partitions(df) // max(len(used), 1)))
     return joined.select("set_id", "bucket", "word", "cnt")

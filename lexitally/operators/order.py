@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_buckets(counts: DataFrame, range_partitions: int | None = None) -> DataFrame:
+def sort_buckets(counts: DataFrame, range_partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Physically order ``(bucket, word, ...)`` rows within each bucket by word.
 
     String order in Spark is the order of UTF-8 bytes, so ``Never`` precedes
     ``never``. By default each bucket ends up in one partition, as a
     one-file-per-bucket writer needs; with ``range_partitions`` the rows are
     range-partitioned on ``(bucket, word)`` so that partitions in order hold
-    consecutive runs of each bucket.
+    consecutive runs of each bucket. ``by`` names columns above the bucket.
     """
     if range_partitions is None:
-        placed = counts.repartition("bucket")
+        placed = counts.repartition(*by, "bucket")
     else:
-        placed = counts.repartitionByRange(range_partitions, "bucket", "word")
-    return placed.sortWithinPartitions("bucket", "word")
+        placed = counts.repartitionByRange(range_partitions, *by, "bucket", "word")
+    return placed.sortWithinPartitions(*by, "bucket", "word")
 
 
 _INDEX_BITS = 33

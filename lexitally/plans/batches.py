@@ -35,7 +35,7 @@ STORED_PLUS_FRESH_TOTALS_SQL = (
 
 
 def _batches(spark: SparkSession, root: str) -> DataFrame:
-    return load_table(spark, root, "count_batches", spread=False)
+    return load_table(spark, root, "count_batches")
 
 
 def batch_buckets(spark: SparkSession, root: str) -> DataFrame:
@@ -59,18 +59,17 @@ def batch_shard_totals(spark: SparkSession, root: str) -> DataFrame:
     return shard_totals(_batches(spark, root))
 
 
-def merge_fresh_record_counts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+def merge_fresh_record_counts(spark: SparkSession, root: str, table: str | None = None, batch_key: str | None = None) -> DataFrame:
     """Merge fresh kept-word counts of the records into the stored totals.
 
     The stored totals start as the folded count batches. The fresh counts of
-    ``text_records`` are merged in under the batch key ``text_records``; a
-    second merge of the same batch is skipped by its key, so the returned
-    ``(word, cnt)`` totals hold the fresh counts exactly once.
+    ``text_records`` are merged in under ``batch_key``, which names this
+    delivery of records (default: the folder it was read from); merging the
+    same delivery again changes nothing. Returns ``(word, cnt)`` totals.
     """
     table = table or fresh_folder(spark, "word-totals")
     stored = word_totals(_batches(spark, root))
     upsert_totals(spark, table, stored, batch_key="count_batches")
     records = load_table(spark, root, "text_records", ["text"])
     fresh = initial_counts(records, "text").select("word", "cnt")
-    upsert_totals(spark, table, fresh, batch_key="text_records")
-    return upsert_totals(spark, table, fresh, batch_key="text_records")
+    return upsert_totals(spark, table, fresh, batch_key or f"text_records of {root}")

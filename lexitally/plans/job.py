@@ -40,7 +40,6 @@ from lexitally.sources.files import (
     read_written_set_counts,
     write_counts,
 )
-from lexitally.sources.tables import spread_scan
 
 PRESUM_ROUTES = ("task", "line", "file")
 
@@ -73,7 +72,7 @@ def count_job(
     """
     if presum not in PRESUM_ROUTES:
         raise ValueError(f"presum must be one of {PRESUM_ROUTES}, got {presum!r}")
-    lines = spread_scan(read_lines(spark, input_folder))
+    lines = read_lines(spark, input_folder)
     counts = job_counts(lines, letters, presum)
     write_counts(counts, output_folder, range_partitions=range_partitions)
     return read_written_counts(spark, output_folder)
@@ -94,7 +93,7 @@ def letter_set_job(
     letter order). Returns the output read back as ``(set_id, bucket, word,
     cnt)``.
     """
-    lines = spread_scan(read_lines(spark, input_folder))
+    lines = read_lines(spark, input_folder)
     counts = counts_by_letter_set(lines, "line", sets)
     write_counts(counts, output_folder, range_partitions=range_partitions, by=["set_id"])
     return read_written_set_counts(spark, output_folder)

@@ -7,10 +7,10 @@ so the lines of a file read twice count twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexitally.operators.counts import count_words, initial_counts, tally_by
+from lexitally.operators.counts import count_words, distinct_row_counts, initial_counts, tally_by
 from lexitally.operators.order import rank_in_bucket
 from lexitally.operators.summary import approx_distinct_words, bucket_summary
 from lexitally.operators.tokens import tokenize
@@ -29,6 +29,10 @@ LINE_BUCKET_SUMMARY_SQL = (
     "SELECT bucket, count(*) AS words, CAST(sum(cnt) AS BIGINT) AS tokens "
     f"FROM ({LINE_INITIAL_COUNTS_SQL}) GROUP BY bucket"
 )
+TOP_LINE_WORDS_SQL = (
+    "SELECT bucket, CAST(row_number() OVER (PARTITION BY bucket ORDER BY cnt DESC, word) AS INTEGER) AS pos, word, cnt "
+    f"FROM ({LINE_INITIAL_COUNTS_SQL}) QUALIFY pos <= 100"
+)
 LINE_COUNT_FILE_LINES_SQL = (
     f"SELECT bucket, word || chr(9) || CAST(cnt AS VARCHAR) AS line FROM ({LINE_INITIAL_COUNTS_SQL})"
 )
@@ -59,10 +63,11 @@ def distinct_line_initial_counts(spark: SparkSession, root: str) -> DataFrame:
 
     A file read twice, or a line stored twice, adds its words once. Rows are
     compared whole (file, position and text); the de-duplication is one
-    aggregation on the row, after which only the text goes on.
+    aggregation on the position and a hash of the text, beside which only the
+    kept words are moved.
     """
     lines = load_table(spark, root, "text_lines", ["file_id", "line_no", "line"])
-    return initial_counts(lines.dropDuplicates(), "line")
+    return distinct_row_counts(lines, "line")
 
 
 def line_token_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -107,35 +112,29 @@ def file_shards(files: DataFrame) -> DataFrame:
     return current.groupBy("file_id").agg(F.min("shard").alias("shard"))
 
 
-# Up to this many listing rows the file-to-shard table (at most one row per
-# listing) is broadcast to the scanned lines, which are then counted by shard
-# and word with one shuffle. Beyond it the lines are first tallied per file
-# and the tallies are joined to the table by a shuffle.
-BROADCAST_LISTING_LIMIT = 2_000_000
-
-
 def landing_shard_tally(spark: SparkSession, root: str) -> DataFrame:
     """Kept-word counts per landing folder: ``(shard, word, cnt)``.
 
-    The file-to-shard table has one row per listed file. When the listing is
-    small enough to broadcast (its row count, read from Parquet metadata,
-    bounds the table), each line takes its file's shard in the scan's own
-    task and the tokens are counted by shard and word directly. Otherwise
-    lines are tallied per file, which shrinks them to one row per file and
-    word, before a shuffled join. Files missing from the listing, or listed
-    with no shard, form the null shard.
+    Lines are first tallied per file, which shrinks them to one row per file
+    and word, and the tallies are joined to the file listing. Files missing
+    from the listing, or listed with no shard, form the null shard.
     """
-    lines = _lines(spark, root, "file_id", "line")
-    files = load_table(spark, root, "text_files", ["file_id", "shard", "listed_at"], spread=False)
-    shards = file_shards(files)
-    if files.count() <= BROADCAST_LISTING_LIMIT:
-        placed = lines.join(F.broadcast(shards), "file_id", "left")
-        return tally_by(placed, "line", ["shard"])
-    per_file = tally_by(lines, "line", ["file_id"])
-    joined = per_file.join(shards, "file_id", "left")
+    files = load_table(spark, root, "text_files", ["file_id", "shard", "listed_at"])
+    joined = file_tally(spark, root).join(file_shards(files), "file_id", "left")
     return joined.groupBy("shard", "word").agg(F.sum("cnt").alias("cnt"))
 
 
+def top_line_words(spark: SparkSession, root: str, most: int = 100) -> DataFrame:
+    """The ``most`` frequent kept words of each initial letter: ``(bucket, pos, word, cnt)``.
+
+    Equal counts are ranked by the UTF-8 bytes of the word. Spark keeps only
+    the leading rows of each task before the bucket's words meet.
+    """
+    order = Window.partitionBy("bucket").orderBy(F.desc("cnt"), "word")
+    ranked = line_initial_counts(spark, root).withColumn("pos", F.row_number().over(order))
+    return ranked.where(F.col("pos") <= most).select("bucket", "pos", "word", "cnt")
+
+
 def written_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Write the kept-word counts, one file per bucket, and read them back.
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.operators.counts import initial_counts, tally_by, tally_lines, tally_shards
+from lexitally.operators.counts import distinct_row_counts, initial_counts, tally_by, tally_lines, tally_shards
 from lexitally.operators.letter_sets import check_letter_sets, counts_by_letter_set
-from lexitally.operators.tokens import filter_initial, tokenize
+from lexitally.operators.tokens import kept_tokens, tokenize
 from lexitally.sources.files import read_written_set_counts, write_counts
 from lexitally.sources.tables import fresh_folder, load_table
 from lexitally.plans import duckdb_sql as q
@@ -59,7 +59,8 @@ def _records(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    micros, day = F.unix_micros(c), F.lit(_MICROS_PER_DAY)
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def record_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +70,7 @@ def record_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def record_kept_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Tokens whose initial is m to q in either case: ``(record_id, word)``."""
-    return filter_initial(record_tokens(spark, root))
+    return kept_tokens(_records(spark, root, "record_id", "text"), "text", ["record_id"])
 
 
 def record_line_tally(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +95,7 @@ def distinct_record_initial_counts(spark: SparkSession, root: str) -> DataFrame:
     words once.
     """
     records = load_table(spark, root, "text_records", ["record_id", "source", "created_at", "received_at", "text"])
-    return initial_counts(records.dropDuplicates(), "text")
+    return distinct_row_counts(records, "text")
 
 
 def record_day_tally(spark: SparkSession, root: str) -> DataFrame:
@@ -108,7 +109,7 @@ def record_day_tally(spark: SparkSession, root: str) -> DataFrame:
 
 def letter_set_validity(spark: SparkSession, root: str) -> DataFrame:
     """``(set_id, valid)`` for every requested letter set."""
-    return check_letter_sets(load_table(spark, root, "letter_sets", spread=False))
+    return check_letter_sets(load_table(spark, root, "letter_sets"))
 
 
 def record_letter_set_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +117,7 @@ def record_letter_set_counts(spark: SparkSession, root: str) -> DataFrame:
 
     Returns ``(set_id, bucket, word, cnt)``; invalid sets give no rows.
     """
-    sets = load_table(spark, root, "letter_sets", ["set_id", "letters"], spread=False)
+    sets = load_table(spark, root, "letter_sets", ["set_id", "letters"])
     return counts_by_letter_set(_records(spark, root, "text"), "text", sets)
 
 

@@ -7,7 +7,7 @@ from lexitally.sources.files import (
     read_written_set_counts,
     write_counts,
 )
-from lexitally.sources.tables import fresh_folder, load_table, shared_folder, spread_scan
+from lexitally.sources.tables import fresh_folder, load_table, shared_folder
 from lexitally.sources.totals import read_totals, upsert_totals
 
 __all__ = [
@@ -19,7 +19,6 @@ __all__ = [
     "read_written_lines",
     "read_written_set_counts",
     "shared_folder",
-    "spread_scan",
     "upsert_totals",
     "write_counts",
 ]

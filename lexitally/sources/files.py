@@ -1,14 +1,19 @@
-"""Reading folders of text files and writing bucketed count files."""
+"""Reading text files and writing bucketed count files."""
 
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexitally.operators.order import sort_buckets
+
 _SCHEME_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
@@ -32,32 +37,63 @@ def file_path_column() -> Column:
     return F.regexp_replace(decoded, _SCHEME_AUTHORITY, "")
 
 
-def read_lines(spark: SparkSession, folder: str, relative_to: str | None = None) -> DataFrame:
-    """One row per line of the text files directly inside ``folder``: ``(file, line)``.
-
-    Text-file rules: names starting with ``_`` or ``.`` are skipped, as are
-    subfolders; ``.gz`` files are decompressed; LF, CR and CRLF end lines and
-    the last line needs no end; a leading UTF-8 byte-order mark is dropped;
-    each maximal invalid UTF-8 subsequence becomes U+FFFD. An empty file
-    gives no rows.
+def _matches(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The files and the folders that a path or glob names, as URIs; hidden names are left out."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files, folders = [], []
+    for status in system.globStatus(location) or []:
+        if status.isDirectory():
+            folders.append(status.getPath().toUri().toString())
+        elif not status.getPath().getName().startswith(("_", ".")):
+            files.append(status.getPath().toString())
+    return files, folders
+
+
+def _spellings(folder: str) -> list[str]:
+    """A folder's URI with a final slash; without a host it may have one or three slashes behind the scheme."""
+    folder = folder.rstrip("/") + "/"
+    without_host = re.match(r"([A-Za-z][A-Za-z0-9+.-]*:)(?://)?/(?!/)", folder)
+    if not without_host:
+        return [folder]
+    path = folder[without_host.end() :]
+    return [f"{without_host[1]}/{path}", f"{without_host[1]}///{path}"]
+
+
+def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
+    """One row per line of the text files that ``path`` names: ``(file, line)``.
+
+    ``path`` is a file, a folder or a glob. A folder stands for the files
+    directly inside it. Text-file rules: names starting with ``_`` or ``.``
+    are skipped, as are subfolders; ``.gz`` files are decompressed; LF, CR
+    and CRLF end lines and the last line needs no end; a leading UTF-8
+    byte-order mark is dropped; each maximal invalid UTF-8 subsequence
+    becomes U+FFFD. An empty file gives no rows; a path that names nothing is
+    an error.
 
     ``file`` is the file's path, relative to ``relative_to`` when given.
 
-    Subfolders are excluded by a predicate on the file metadata, which Spark
-    evaluates while listing, so their files are never opened; reading with
-    recursive lookup keeps a ``key=value`` subfolder from being taken for a
-    table partition.
+    Subfolders are excluded by comparing the raw file location with the
+    folder's, which Spark also does while listing, so their files are never
+    opened; reading with recursive lookup keeps a ``key=value`` subfolder
+    from being taken for a table partition.
     """
-    base = path_of(folder)
-    raw = spark.read.option("recursiveFileLookup", "true").text(folder)
-    path = file_path_column()
-    direct = raw.where(F.regexp_replace(path, "/[^/]*$", "") == F.lit(base))
+    files, folders = _matches(spark, path)
+    parts = []
+    if folders:
+        raw, uri = spark.read.option("recursiveFileLookup", "true").text(folders), F.col("_metadata.file_path")
+        ends = [end for folder in folders for end in _spellings(folder)]
+        direct = [uri.startswith(end) & (F.locate("/", uri, len(end) + 1) == 0) for end in ends]
+        parts.append(raw.where(reduce(or_, direct)))
+    if files or not folders:
+        parts.append(spark.read.text(files or path))
+    location = file_path_column()
     if relative_to is not None:
         prefix = path_of(relative_to).rstrip("/") + "/"
-        file_col = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
-    else:
-        file_col = path
-    return direct.select(file_col.alias("file"), F.make_valid_utf8("value").alias("line"))
+        below = F.substring(location, len(prefix) + 1, 1 << 30)
+        location = F.when(location.startswith(prefix), below).otherwise(location)
+    rows = [part.select(location.alias("file"), F.make_valid_utf8("value").alias("line")) for part in parts]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def count_lines(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -93,20 +129,24 @@ def write_counts(
     name order to the same bytes as the single file.
     """
     folders = [*by, "bucket"]
-    rows = counts.where(F.col("bucket").isNotNull())
-    if range_partitions is None:
-        placed = rows.repartition(*folders)
-    elif range_partitions >= 1:
-        placed = rows.repartitionByRange(range_partitions, *folders, "word")
-    else:
+    if range_partitions is not None and range_partitions < 1:
         raise ValueError("range_partitions must be at least 1")
-    ordered = placed.sortWithinPartitions(*folders, "word")
-    count_lines(ordered, by).write.mode(mode).partitionBy(*folders).text(path)
+    ordered = sort_buckets(counts.where(F.col("bucket").isNotNull()), range_partitions, by)
+    count_lines(ordered, by).write.mode(mode).partitionBy(*by, "bucket").text(path)
+
+
+def _read_output(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
+    """The raw lines of a ``write_counts`` output; an output without buckets has none."""
+    raw = spark.read.text(path)
+    if "bucket" in raw.columns:
+        return raw.select("*", F.col("_metadata.file_name").alias("file_name"))
+    columns = ", ".join(f"`{c}` string" for c in ["value", *by, "bucket", "file_name"])
+    return spark.createDataFrame([], columns)
 
 
 def read_bucket_lines(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
     """The lines of a ``write_counts`` output with their folders: ``(by..., bucket, line)``."""
-    raw = spark.read.text(path)
+    raw = _read_output(spark, path, by)
     return raw.select(*by, F.col("bucket").cast("int").alias("bucket"), F.col("value").alias("line"))
 
 
@@ -117,9 +157,9 @@ def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
     It is computed on the small table of file names and joined back, so no
     task ever holds a whole bucket.
     """
-    raw = spark.read.text(path).select(
+    raw = _read_output(spark, path).select(
         F.col("bucket").cast("int").alias("bucket"),
-        F.col("_metadata.file_name").alias("file_name"),
+        "file_name",
         F.col("value").alias("line"),
     )
     files = raw.select("bucket", "file_name").distinct()
@@ -132,7 +172,7 @@ def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_written_counts(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Parse a ``write_counts`` output back into ``(by..., bucket, word, cnt)``."""
-    raw = spark.read.text(path)
+    raw = _read_output(spark, path, by)
     fields = F.split(F.col("value"), "\t", 2)
     return raw.select(
         *by,

@@ -18,38 +18,10 @@ def load_table(
     root: str,
     name: str,
     columns: Sequence[str] | None = None,
-    spread: bool = True,
 ) -> DataFrame:
-    """Read table ``name`` under ``root``, projecting ``columns`` at the scan.
-
-    With ``spread`` the scan is redistributed round-robin when it yields fewer
-    partitions than the cluster has cores (for example one Parquet row group
-    holding a whole table), so that tokenizing is not left to one task. A
-    large table arrives in many splits and is left as it is, with no shuffle.
-    """
+    """Read table ``name`` under ``root``, projecting ``columns`` at the scan."""
     df = spark.read.parquet(table_path(root, name))
-    if columns is not None:
-        df = df.select(*columns)
-    if spread:
-        df = spread_scan(df)
-    return df
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores if its scan has fewer partitions than cores.
-
-    Only the partition count of the planned scan is looked at; nothing is
-    read. Where the session exposes no partition counts (Spark Connect), the
-    scan is left as it is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
+    return df if columns is None else df.select(*columns)
 
 
 def shared_folder(spark: SparkSession) -> str:

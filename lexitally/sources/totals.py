@@ -1,17 +1,16 @@
-"""A stored totals table that fresh counts are merged into, once per batch.
+"""A stored totals table that batches of counts are added to, each of them once.
 
 Layout under the table folder:
 
-- ``v=<n>-<token>/``: Parquet files of version ``n`` of the totals,
-  ``(keys..., cnt)``, in a folder of its own for every merge.
-- ``log/``: one Parquet row per merged batch, ``(version, batch_key, path)``.
+- ``batch-<token>/``: the Parquet files of one batch, ``(keys..., cnt)``.
+- ``log/<token>/``: one Parquet row per added batch, ``(batch_key, path)``.
 
-A merge reads the latest version, adds the fresh counts with one
-aggregation, writes the result as the next version and only then appends
-its log row. A batch key already in the log is not merged again, which makes
-a rerun, or a micro-batch replayed after a restart, leave the totals as they
-are. A version folder without a log row (a merge cut short) is ignored; no
-folder is ever overwritten.
+Adding a batch writes its counts to a folder of its own and then appends its
+log row, so its cost follows the batch, not the table, and merges that run at
+the same time can't undo each other. The totals are the sum over the log with
+one path per batch key: a batch added twice, by a rerun or by a micro-batch
+replayed after a restart, counts once. A folder without a log row (a merge
+cut short) is ignored. ``compact_table`` folds many batches into a new table.
 """
 
 from __future__ import annotations
@@ -23,46 +22,40 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LOG = "batch_key string, path string"
 
-def _log(spark: SparkSession, table: str) -> DataFrame | None:
+
+def merged_batches(spark: SparkSession, table: str) -> DataFrame | None:
+    """``(batch_key, path)`` of every added batch, one row per key; None for a table never added to."""
     try:
-        return spark.read.parquet(f"{table}/log")
+        log = spark.read.schema(_LOG).option("recursiveFileLookup", "true").parquet(f"{table}/log")
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        if "PATH_NOT_FOUND" in str(err):
             return None
         raise
+    return log.groupBy("batch_key").agg(F.min("path").alias("path"))
 
 
-def _state(spark: SparkSession, table: str, batch_key: str | None) -> tuple[int, bool, str | None]:
-    """Latest committed version (0 if none), its folder, and whether ``batch_key`` is merged."""
-    log = _log(spark, table)
-    if log is None:
-        return 0, False, None
-    row = log.agg(
-        F.max_by(F.struct("version", "path"), "version").alias("last"),
-        F.max(F.col("batch_key") == F.lit(batch_key)).alias("seen"),
-    ).first()
-    if row["last"] is None:
-        return 0, False, None
-    return int(row["last"]["version"]), bool(row["seen"]), row["last"]["path"]
-
-
-def current_version(spark: SparkSession, table: str) -> int:
-    """Latest committed version of the totals table, 0 when it has none."""
-    return _state(spark, table, None)[0]
+def _total(stored: DataFrame) -> DataFrame:
+    return stored.groupBy(*(c for c in stored.columns if c != "cnt")).agg(F.sum("cnt").alias("cnt"))
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame | None:
-    """The latest committed totals, or None for a table never merged into."""
-    version, _, path = _state(spark, table, None)
-    if version == 0:
+    """The totals over all batches, ``(keys..., cnt)``, or None for a table never added to.
+
+    The driver reads the log's folder names, one per batch.
+    """
+    log = merged_batches(spark, table)
+    paths = sorted({row["path"] for row in log.select("path").collect()}) if log is not None else []
+    if not paths:
         return None
-    return spark.read.parquet(path)
+    return _total(spark.read.parquet(*paths))
 
 
-def merged_batches(spark: SparkSession, table: str) -> DataFrame | None:
-    """``(version, batch_key)`` of every merge so far."""
-    return _log(spark, table)
+def _log_batches(spark: SparkSession, table: str, keys: Sequence[str | None], path: str) -> None:
+    rows = spark.createDataFrame([(key, path) for key in keys], _LOG)
+    # A folder for each entry: Spark jobs that write to one folder at the same time disturb each other.
+    rows.coalesce(1).write.parquet(f"{table}/log/{uuid.uuid4().hex}")
 
 
 def upsert_totals(
@@ -72,26 +65,30 @@ def upsert_totals(
     batch_key: str,
     keys: Sequence[str] = ("word",),
 ) -> DataFrame:
-    """Merge ``fresh`` ``(keys..., cnt)`` counts into the totals, once per ``batch_key``.
+    """Add ``fresh`` ``(keys..., cnt)`` counts to the totals, once per ``batch_key``.
 
-    A key missing on either side counts 0 there. Returns the new totals (or
-    the unchanged ones when ``batch_key`` was merged before).
+    Returns the new totals, or the unchanged ones when ``batch_key`` was
+    added before.
     """
-    version, seen, path = _state(spark, table, batch_key)
-    if seen:
-        return spark.read.parquet(path)
-    cols = [*keys, "cnt"]
-    fresh_rows = fresh.select(*keys, F.col("cnt").cast("bigint").alias("cnt"))
-    if version:
-        stored = spark.read.parquet(path).select(*cols)
-        union = stored.unionByName(fresh_rows)
-    else:
-        union = fresh_rows
-    merged = union.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
-    target = f"{table}/v={version + 1}-{uuid.uuid4().hex}"
-    merged.write.parquet(target)
-    entry = spark.createDataFrame(
-        [(version + 1, batch_key, target)], "version int, batch_key string, path string"
-    )
-    entry.coalesce(1).write.mode("append").parquet(f"{table}/log")
-    return spark.read.parquet(target)
+    log = merged_batches(spark, table)
+    if log is None or log.where(F.col("batch_key") == batch_key).isEmpty():
+        path = f"{table}/batch-{uuid.uuid4().hex}"
+        fresh.select(*keys, F.col("cnt").cast("bigint").alias("cnt")).write.parquet(path)
+        _log_batches(spark, table, [batch_key], path)
+    return read_totals(spark, table)
+
+
+def compact_table(spark: SparkSession, table: str, target: str) -> DataFrame | None:
+    """Fold ``table`` into the new table ``target``, which knows the same batch keys.
+
+    Batches go to ``target`` from then on; ``table`` is left as it is.
+    """
+    log = merged_batches(spark, table)
+    if log is None:
+        return None
+    found = log.collect()
+    path = f"{target}/batch-{uuid.uuid4().hex}"
+    stored = spark.read.parquet(*sorted({row["path"] for row in found}))
+    _total(stored).write.mode("errorifexists").parquet(path)
+    _log_batches(spark, target, [row["batch_key"] for row in found], path)
+    return read_totals(spark, target)

@@ -3,7 +3,8 @@
 Every stream here has the same shape: a file source (new Parquet or text
 files in a folder), a stateless transform of each micro-batch into partial
 counts, and a ``foreachBatch`` sink that merges them into a stored totals
-table (``lexitally.sources.totals``) under the key ``epoch-<id>``.
+table (``lexitally.sources.totals``) under a key made of the checkpoint
+folder and the epoch, so several streams can share a table.
 
 Restarts are exact. The checkpoint folder records which files each
 micro-batch read; a micro-batch cut short is replayed with the same files
@@ -27,7 +28,11 @@ from lexitally.sources.tables import table_path
 from lexitally.sources.totals import upsert_totals
 
 
-def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+#: Parquet files that a table stream reads per micro-batch: a restart repeats that much at most.
+FILES_PER_TRIGGER = 1000
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Table ``name`` under ``root`` as a streaming source of its Parquet files.
 
     The schema is taken from the table as it is now. The path is given as a
@@ -36,7 +41,7 @@ def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     glob = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("basePath", root).parquet(glob)
+    return spark.readStream.schema(schema).option("basePath", root).option("maxFilesPerTrigger", max_files_per_trigger).parquet(glob)
 
 
 def stream_folder_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,7 +76,7 @@ def run_into_totals(
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_totals(batch.sparkSession, table, partial(batch), f"epoch-{epoch_id}", keys)
+        upsert_totals(batch.sparkSession, table, partial(batch), f"{checkpoint} epoch-{epoch_id}", keys)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:

@@ -38,4 +38,3 @@ def test_command_line_job_and_letter_sets(scratch):
     assert _bucket_bytes(f"{scratch}/by-set/set_id=1") == SAMPLE_OUTPUT
     assert _bucket_bytes(f"{scratch}/by-set/set_id=2") == {0: SAMPLE_OUTPUT[4], 1: SAMPLE_OUTPUT[3]}
     assert not os.path.exists(f"{scratch}/by-set/set_id=3")
-    assert "set 2 bucket 1: 2 words" in by_set.stdout

@@ -124,18 +124,6 @@ def test_word_totals_equal_the_fold_without_batch_counts(spark, data_root):
         assert rows_of(word_totals(stored)) == rows_of(fold_batches(stored).select("word", "cnt"))
 
 
-def test_letter_set_grid_join_equals_the_broadcast_join(spark, data_root, monkeypatch):
-    from lexitally.operators import letter_sets
-
-    for scale in ("sf0.01", "odd"):
-        records = spark.read.parquet(f"{data_root}/{scale}/text_records.parquet").select("text")
-        sets = spark.read.parquet(f"{data_root}/{scale}/letter_sets.parquet").select("set_id", "letters")
-        broadcast = rows_of(letter_sets.counts_by_letter_set(records, "text", sets))
-        monkeypatch.setattr(letter_sets, "BROADCAST_PAIRS_LIMIT", 0)
-        assert rows_of(letter_sets.counts_by_letter_set(records, "text", sets)) == broadcast
-        monkeypatch.undo()
-
-
 def test_pair_by_letter_meets_every_pair_once(spark):
     from lexitally.operators.letter_sets import pair_by_letter
 

@@ -7,8 +7,11 @@ import os
 
 import pytest
 
-from lexitally import count_job
-from lexitally.plans.job import PRESUM_ROUTES, merge_outputs
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+
+from lexitally import count_job, read_lines
+from lexitally.plans.job import PRESUM_ROUTES, letter_set_job, merge_outputs
 
 # A sample input: one line with digits, symbols, mixed case and repeats, and
 # no final line end.
@@ -138,3 +141,41 @@ def test_letter_set_job_writes_one_output_per_valid_set(spark, scratch, range_pa
     if range_partitions is None:
         for folder in glob.glob(os.path.join(out, "set_id=*")):
             assert set(_file_counts(folder).values()) == {1}
+
+
+def test_input_may_be_a_file_a_folder_or_a_glob(spark, scratch):
+    folder = f"{scratch}/in"
+    os.makedirs(f"{folder}/sub")
+    os.makedirs(f"{folder}/k=v")
+    texts = {"a b.txt": "ma", "b.txt": "mb", "_h.txt": "mh", "c.log": "mc", "sub/d.txt": "md", "k=v/e.txt": "me"}
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(text)
+    cases = {"": "ma mb mc", "/": "ma mb mc", "/a b.txt": "ma", "/*.txt": "ma mb", "/s*": "md", "/*": "ma mb mc md me"}
+    for path, words in cases.items():
+        assert sorted(r.line for r in read_lines(spark, folder + path).collect()) == words.split(), path
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_lines(spark, f"{folder}/none*")
+
+
+@pytest.mark.parametrize("text", ["", "apple zebra 12"])
+def test_output_without_kept_words_reads_back_empty(spark, scratch, text):
+    from lexitally.sources.files import read_written_lines
+
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.txt", "w") as file:
+        file.write(text)
+    counts = count_job(spark, f"{scratch}/in", f"{scratch}/out")
+    assert counts.columns == ["bucket", "word", "cnt"] and counts.count() == 0
+    assert read_written_lines(spark, f"{scratch}/out").count() == 0
+    sets = spark.createDataFrame([(1, "ab")], "set_id bigint, letters string")
+    by_set = letter_set_job(spark, f"{scratch}/in", f"{scratch}/sets", sets.where("letters = 'x'"))
+    assert by_set.columns == ["set_id", "bucket", "word", "cnt"] and by_set.count() == 0
+
+
+def test_days_are_exact_far_from_now(spark):
+    from lexitally.plans.records import utc_day
+
+    micros = spark.createDataFrame([(86_400_000_000 * d - 1,) for d in (0, 1, 200_000)], "m bigint")
+    days = micros.select(utc_day(F.timestamp_micros("m")).cast("string").alias("d")).collect()
+    assert [r.d for r in days] == ["1969-12-31", "1970-01-01", "2517-07-31"]

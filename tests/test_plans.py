@@ -22,7 +22,7 @@ def _planned(df) -> str:
 
 
 def test_count_has_one_hash_exchange_after_a_partial_aggregate(spark, data_root):
-    docs = load_table(spark, f"{data_root}/sf0.01", "documents", ["text"], spread=False)
+    docs = load_table(spark, f"{data_root}/sf0.01", "documents", ["text"])
     plan = _planned(initial_counts(docs, "text"))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert plan.index("Exchange hashpartitioning(word") < plan.index("partial_count")
@@ -31,7 +31,7 @@ def test_count_has_one_hash_exchange_after_a_partial_aggregate(spark, data_root)
 
 
 def test_shard_tally_presums_before_the_shuffle(spark, data_root):
-    docs = load_table(spark, f"{data_root}/sf0.01", "documents", ["source", "text"], spread=False)
+    docs = load_table(spark, f"{data_root}/sf0.01", "documents", ["source", "text"])
     plan = _planned(tally_shards(docs, "text", "source"))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert "partial_count" in plan
@@ -40,7 +40,7 @@ def test_shard_tally_presums_before_the_shuffle(spark, data_root):
 def test_document_line_tally_needs_no_shuffle(spark, data_root):
     plan = _planned(corpus.document_line_tally(spark, f"{data_root}/sf0.01"))
     assert "Exchange hashpartitioning" not in plan
-    docs = load_table(spark, f"{data_root}/sf0.01", "documents", ["doc_id", "text"], spread=False)
+    docs = load_table(spark, f"{data_root}/sf0.01", "documents", ["doc_id", "text"])
     assert "Exchange hashpartitioning" in _planned(tally_lines(docs, "text", ["doc_id"]))
 
 
@@ -59,26 +59,26 @@ def test_subfolder_files_are_never_opened(spark, scratch):
     assert sorted(r.line for r in read_lines(spark, scratch).collect()) == ["ma mb"]
 
 
-def test_shard_word_tally_counts_after_a_broadcast_join(spark, data_root, monkeypatch):
+def test_shard_word_tally_joins_tallies_not_lines(spark, data_root):
     from lexitally.plans import lines
-    from helpers import rows_of
 
-    root = f"{data_root}/sf0.01"
-    small = lines.landing_shard_tally(spark, root)
-    plan = _planned(small)
-    assert "BroadcastHashJoin" in plan
-    assert len(re.findall(r"Exchange hashpartitioning\(shard", plan)) == 1
-    assert "Exchange hashpartitioning(file_id#" not in plan.split("BroadcastExchange")[0]
-    monkeypatch.setattr(lines, "BROADCAST_LISTING_LIMIT", 0)
-    large = lines.landing_shard_tally(spark, root)
-    assert "Exchange hashpartitioning(file_id" in _planned(large)
-    assert rows_of(small) == rows_of(large)
+    plan = _planned(lines.landing_shard_tally(spark, f"{data_root}/sf0.01"))
+    assert "Exchange hashpartitioning(file_id" in plan
+    assert not re.search(r"Exchange hashpartitioning.*\n[^\n]*line#", plan)
+
+
+def test_distinct_rows_are_found_without_shuffling_their_text(spark, data_root):
+    from lexitally.plans import lines
+
+    distinct = lines.distinct_line_initial_counts(spark, f"{data_root}/sf0.01")
+    below = _planned(distinct).split("Exchange hashpartitioning(file_id")[1]
+    assert "_text" in below.split("\n")[1] and not re.search(r"\bline#", below.split("\n")[1])
 
 
 def test_batch_sums_without_distinct_batches_shuffle_once(spark, data_root):
     from lexitally.operators import shard_totals, word_totals
 
-    stored = load_table(spark, f"{data_root}/sf0.01", "count_batches", spread=False)
+    stored = load_table(spark, f"{data_root}/sf0.01", "count_batches")
     for totals in (word_totals(stored), shard_totals(stored)):
         big_side = _planned(totals).split("BroadcastExchange")[0]
         assert len(re.findall(r"Exchange hashpartitioning", big_side)) == 1
@@ -88,8 +88,8 @@ def test_letter_set_counts_shuffle_once_and_broadcast_the_set_letters(spark, dat
     from lexitally.operators import counts_by_letter_set
 
     root = f"{data_root}/sf0.01"
-    records = load_table(spark, root, "text_records", ["text"], spread=False)
-    sets = load_table(spark, root, "letter_sets", ["set_id", "letters"], spread=False)
+    records = load_table(spark, root, "text_records", ["text"])
+    sets = load_table(spark, root, "letter_sets", ["set_id", "letters"])
     plan = _planned(counts_by_letter_set(records, "text", sets))
     big_side = plan.split("BroadcastExchange")[0]
     assert len(re.findall(r"Exchange hashpartitioning\(word", big_side)) == 1

@@ -16,6 +16,7 @@ CASES = [
     (lines.line_token_counts, lines.LINE_TOKEN_COUNTS_SQL),
     (lines.line_bucket_ranks, lines.LINE_BUCKET_RANKS_SQL),
     (lines.line_bucket_summary, lines.LINE_BUCKET_SUMMARY_SQL),
+    (lines.top_line_words, lines.TOP_LINE_WORDS_SQL),
     (lines.file_tally, lines.FILE_TALLY_SQL),
     (lines.line_tally, lines.LINE_TALLY_SQL),
     (lines.landing_shard_tally, lines.LANDING_SHARD_TALLY_SQL),
@@ -84,3 +85,5 @@ def test_ranged_files_concatenate_to_sorted_buckets(spark, data_root):
         # the UTF-8 bytes of the word.
         parts = sorted({r.part for r in rows})
         assert parts == list(range(len(parts)))
+        words = [r.line.split("\t")[0].encode() for r in sorted(rows, key=lambda r: r.part)]
+        assert words == sorted(words)

@@ -34,11 +34,11 @@ def test_upsert_adds_each_batch_once(spark, scratch):
     assert sorted(r.batch_key for r in merged_batches(spark, table).collect()) == ["a", "b", "c"]
 
 
-def test_unfinished_version_is_ignored(spark, scratch):
+def test_unfinished_batch_is_ignored(spark, scratch):
     table = f"{scratch}/totals"
     upsert_totals(spark, table, _counts(spark, [("me", 2)]), "a")
-    # A merge that wrote its version but died before its log row.
-    _counts(spark, [("me", 999)]).write.parquet(f"{table}/v=2-cut-short")
+    # A merge that wrote its counts but died before its log row.
+    _counts(spark, [("me", 999)]).write.parquet(f"{table}/batch-cut-short")
     assert rows_of(read_totals(spark, table)) == [("me", 2)]
     upsert_totals(spark, table, _counts(spark, [("me", 1)]), "b")
     assert rows_of(read_totals(spark, table)) == [("me", 3)]
@@ -74,7 +74,7 @@ def test_replayed_micro_batch_is_not_counted_twice(spark, scratch):
     # Replaying epoch 0 (as after a crash between the merge and the commit of
     # the stream's progress) must leave the totals as they are.
     replay = spark.createDataFrame([("me", 2)], "word string, cnt bigint")
-    upsert_totals(spark, f"{work}/totals", replay, "epoch-0")
+    upsert_totals(spark, f"{work}/totals", replay, f"{work}/checkpoint epoch-0")
     assert rows_of(read_totals(spark, f"{work}/totals")) == [("me", 2)]
 
 
@@ -247,3 +247,52 @@ def test_running_totals_survive_a_crash_before_the_commit(spark, scratch):
     assert epoch.count() == 4
     totals = current_totals(spark, f"{work}/changes", ["word"], "word string, cnt bigint")
     assert rows_of(totals) == [("me", 3), ("no", 1), ("qq", 1)]
+
+
+def test_merges_from_the_same_state_all_count(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    table = f"{scratch}/totals"
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(lambda n: upsert_totals(spark, table, _counts(spark, [("me", n)]), f"run {n}"), (1, 10, 100)))
+    assert rows_of(read_totals(spark, table)) == [("me", 111)]
+
+
+def test_compacted_table_knows_its_batches(spark, scratch):
+    from lexitally.sources.totals import compact_table
+
+    for key, n in (("a", 1), ("b", 2)):
+        upsert_totals(spark, f"{scratch}/old", _counts(spark, [("me", n)]), key)
+    assert rows_of(compact_table(spark, f"{scratch}/old", f"{scratch}/new")) == [("me", 3)]
+    upsert_totals(spark, f"{scratch}/new", _counts(spark, [("me", 50)]), "b")
+    assert rows_of(upsert_totals(spark, f"{scratch}/new", _counts(spark, [("me", 4)]), "c")) == [("me", 7)]
+
+
+def test_two_streams_share_a_table(spark, scratch):
+    for name in ("one", "two"):
+        _land(f"{scratch}/{name}", "a.txt", "me no")
+        stream = stream_folder_lines(spark, f"{scratch}/{name}")
+        partial = kept_word_partial("line")
+        run_into_totals(stream, partial, ["word"], f"{scratch}/totals", f"{scratch}/ck-{name}").awaitTermination()
+    assert rows_of(read_totals(spark, f"{scratch}/totals")) == [("me", 2), ("no", 2)]
+
+
+def test_second_delivery_of_records_is_added(spark, data_root, scratch):
+    from lexitally.plans.batches import merge_fresh_record_counts
+
+    root = f"{data_root}/sf0.001"
+    first, again, other = (
+        dict(rows_of(merge_fresh_record_counts(spark, root, f"{scratch}/totals", key))) for key in ("a", "a", "b")
+    )
+    assert first == again and sum(other.values()) > sum(first.values())
+
+
+def test_table_stream_reads_files_in_several_batches(spark, scratch):
+    from lexitally.streaming.totals import stream_table
+
+    for n in range(3):
+        spark.createDataFrame([(f"me w{n}",)], "line string").coalesce(1).write.mode("append").parquet(f"{scratch}/t.parquet")
+    stream, epochs = stream_table(spark, scratch, "t", max_files_per_trigger=1), []
+    query = stream.writeStream.foreachBatch(lambda batch, epoch: epochs.append(batch.count()))
+    query.option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start().awaitTermination()
+    assert epochs == [1, 1, 1]
