@@ -163,13 +163,37 @@ def tally_within_rows(
     return exploded.select(*names, "_run.word", "_run.cnt")
 
 
-def distinct_row_counts(df: DataFrame, text_col: str, letters: str = DEFAULT_LETTERS) -> DataFrame:
-    """``initial_counts`` over the distinct rows of ``df``: ``(bucket, word, cnt)``.
+def distinct_row_tokens(
+    df: DataFrame, text_col: str, keep: Sequence[str] = (), letters: str = DEFAULT_LETTERS
+) -> DataFrame:
+    """The kept tokens of the distinct rows of ``df``: ``(keep..., word)``.
 
     Rows are compared by a SHA-256 of the text and all other columns, so the
     shuffle carries the kept words but not the text.
     """
     others = [c for c in df.columns if c != text_col]
     rows = df.select(*others, F.sha2(text_col, 256).alias("_text"), kept_token_array(text_col, letters).alias("_words"))
-    words = rows.dropDuplicates([*others, "_text"]).select(F.explode("_words").alias("word"))
+    return rows.dropDuplicates([*others, "_text"]).select(*keep, F.explode("_words").alias("word"))
+
+
+def distinct_row_counts(df: DataFrame, text_col: str, letters: str = DEFAULT_LETTERS) -> DataFrame:
+    """``initial_counts`` over the distinct rows of ``df``: ``(bucket, word, cnt)``."""
+    words = distinct_row_tokens(df, text_col, letters=letters)
     return assign_bucket(count_words(words), letters).select("bucket", "word", "cnt")
+
+
+def word_weights(df: DataFrame, text_col: str, id_col: str, letters: str = DEFAULT_LETTERS) -> DataFrame:
+    """How telling each kept word is for its document (TF-IDF): ``(id_col, word, tf, df, weight)``.
+
+    ``tf`` is the number of times the document uses the word, ``df`` the number
+    of documents that do, and ``weight = tf * ln((n + 1) / (df + 1))`` with
+    ``n`` documents in all. Rows with the same id are one document; exact
+    copies of a row count once. Documents without a kept word count in ``n``
+    but have no rows.
+    """
+    used = distinct_row_tokens(df, text_col, [id_col], letters).groupBy(id_col, "word").agg(F.count("*").alias("tf"))
+    # Reads tf, so that both sides of the join share one shuffle of the counts.
+    spread = used.groupBy("word").agg(F.count_if(F.col("tf") > 0).alias("df"))
+    documents = df.select(F.count_distinct(id_col)).scalar()
+    weight = F.col("tf") * F.log((documents + 1) / (F.col("df") + 1))
+    return used.join(spread, "word").select(id_col, "word", "tf", "df", weight.alias("weight"))

@@ -112,6 +112,12 @@ def file_shards(files: DataFrame) -> DataFrame:
     return current.groupBy("file_id").agg(F.min("shard").alias("shard"))
 
 
+def with_landing_shards(spark: SparkSession, root: str, tallies: DataFrame) -> DataFrame:
+    """Add to rows with a ``file_id`` the ``shard`` their file landed in, null if unlisted."""
+    files = load_table(spark, root, "text_files", ["file_id", "shard", "listed_at"])
+    return tallies.join(file_shards(files), "file_id", "left")
+
+
 def landing_shard_tally(spark: SparkSession, root: str) -> DataFrame:
     """Kept-word counts per landing folder: ``(shard, word, cnt)``.
 
@@ -119,8 +125,7 @@ def landing_shard_tally(spark: SparkSession, root: str) -> DataFrame:
     and word, and the tallies are joined to the file listing. Files missing
     from the listing, or listed with no shard, form the null shard.
     """
-    files = load_table(spark, root, "text_files", ["file_id", "shard", "listed_at"])
-    joined = file_tally(spark, root).join(file_shards(files), "file_id", "left")
+    joined = with_landing_shards(spark, root, file_tally(spark, root))
     return joined.groupBy("shard", "word").agg(F.sum("cnt").alias("cnt"))
 
 

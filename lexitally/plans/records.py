@@ -8,7 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexitally.operators.counts import distinct_row_counts, initial_counts, tally_by, tally_lines, tally_shards
+from lexitally.operators.counts import (
+    distinct_row_counts,
+    initial_counts,
+    tally_by,
+    tally_lines,
+    tally_shards,
+    word_weights,
+)
 from lexitally.operators.letter_sets import check_letter_sets, counts_by_letter_set
 from lexitally.operators.tokens import kept_tokens, tokenize
 from lexitally.sources.files import read_written_set_counts, write_counts
@@ -35,6 +42,14 @@ RECORD_DAY_TALLY_SQL = q.counts(
     ),
     "day",
 )
+RECORD_WORD_WEIGHTS_SQL = (
+    f"WITH used AS (SELECT record_id, word, cnt AS tf FROM ("
+    f"{q.counts(q.kept('(SELECT DISTINCT * FROM text_records)', 'text', 'record_id'), 'record_id')})), "
+    "spread AS (SELECT word, count(*) AS df FROM used GROUP BY word) "
+    "SELECT record_id, word, tf, df, "
+    "tf * ln(((SELECT count(DISTINCT record_id) FROM text_records) + 1) / (df + 1)) AS weight "
+    "FROM used JOIN spread USING (word)"
+)
 _VALID_LETTERS = (
     "coalesce(regexp_full_match(letters, '[a-z]+') "
     "AND length(list_distinct(string_split(letters, ''))) = length(letters), false)"
@@ -94,8 +109,16 @@ def distinct_record_initial_counts(spark: SparkSession, root: str) -> DataFrame:
     A record delivered twice as an exact copy (every column equal) adds its
     words once.
     """
-    records = load_table(spark, root, "text_records", ["record_id", "source", "created_at", "received_at", "text"])
-    return distinct_row_counts(records, "text")
+    return distinct_row_counts(load_table(spark, root, "text_records"), "text")
+
+
+def record_word_weights(spark: SparkSession, root: str) -> DataFrame:
+    """TF-IDF weight of every kept word of every record: ``(record_id, word, tf, df, weight)``.
+
+    Shows what a record is about; a record delivered twice as an exact copy
+    counts once.
+    """
+    return word_weights(load_table(spark, root, "text_records"), "text", "record_id")
 
 
 def record_day_tally(spark: SparkSession, root: str) -> DataFrame:

@@ -26,13 +26,13 @@ def path_of(location: str) -> str:
     return posixpath.normpath(path)
 
 
-def file_path_column() -> Column:
-    """Decoded path (no scheme, no authority) of the file each row was read from.
+def decoded_path(uri: Column | str = "_metadata.file_path") -> Column:
+    """Decoded path (no scheme, no authority) of a file location, by default that of each row's file.
 
     Spark reports file locations as encoded URIs; ``+`` is protected before
     decoding so that it is not taken for a space.
     """
-    uri = F.col("_metadata.file_path")
+    uri = F.col(uri) if isinstance(uri, str) else uri
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(decoded, _SCHEME_AUTHORITY, "")
 
@@ -60,6 +60,14 @@ def _spellings(folder: str) -> list[str]:
     return [f"{without_host[1]}/{path}", f"{without_host[1]}///{path}"]
 
 
+def path_below(path: Column, root: str | None) -> Column:
+    """``path`` relative to ``root``; a path elsewhere stays whole, as all do without a root."""
+    if root is None:
+        return path
+    prefix = path_of(root).rstrip("/") + "/"
+    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
 def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """One row per line of the text files that ``path`` names: ``(file, line)``.
 
@@ -72,6 +80,13 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -
     an error.
 
     ``file`` is the file's path, relative to ``relative_to`` when given.
+    """
+    location = path_below(decoded_path("uri"), relative_to)
+    return read_stored_lines(spark, path).select(location.alias("file"), F.make_valid_utf8("value").alias("line"))
+
+
+def read_stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of ``read_lines`` with their bytes and file locations as stored: ``(uri, value)``.
 
     Subfolders are excluded by comparing the raw file location with the
     folder's, which Spark also does while listing, so their files are never
@@ -87,12 +102,7 @@ def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -
         parts.append(raw.where(reduce(or_, direct)))
     if files or not folders:
         parts.append(spark.read.text(files or path))
-    location = file_path_column()
-    if relative_to is not None:
-        prefix = path_of(relative_to).rstrip("/") + "/"
-        below = F.substring(location, len(prefix) + 1, 1 << 30)
-        location = F.when(location.startswith(prefix), below).otherwise(location)
-    rows = [part.select(location.alias("file"), F.make_valid_utf8("value").alias("line")) for part in parts]
+    rows = [part.select(F.col("_metadata.file_path").alias("uri"), "value") for part in parts]
     return reduce(DataFrame.unionByName, rows)
 
 

@@ -23,6 +23,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 def _cell(v):
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
+    if isinstance(v, float):
+        return float(f"{v:.12g}")
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)

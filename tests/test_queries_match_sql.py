@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import columns_of_sql, duck, rows_of, rows_of_sql
-from lexitally.plans import batches, corpus, lines, outputs, records, streams
+from lexitally.plans import audits, batches, corpus, lines, outputs, records, streams
 
 CASES = [
     (lines.line_initial_counts, lines.LINE_INITIAL_COUNTS_SQL),
@@ -43,6 +43,8 @@ CASES = [
     (streams.streamed_line_counts, lines.LINE_INITIAL_COUNTS_SQL),
     (streams.streamed_record_source_counts, records.RECORD_SOURCE_COUNTS_SQL),
     (streams.streamed_batch_totals, batches.BATCH_WORD_TOTALS_ONLY_SQL),
+    (audits.stored_count_differences, audits.STORED_COUNT_DIFFERENCES_SQL),
+    (records.record_word_weights, records.RECORD_WORD_WEIGHTS_SQL),
     (outputs.merged_line_and_record_outputs, outputs.MERGED_OUTPUT_COUNTS_SQL),
     (lines.distinct_line_initial_counts, lines.DISTINCT_LINE_INITIAL_COUNTS_SQL),
     (records.distinct_record_initial_counts, records.DISTINCT_RECORD_INITIAL_COUNTS_SQL),
