@@ -31,9 +31,8 @@ BANDS, ROWS = 25, 5
 MEMBERS_PER_BLOCK = 512
 MINIMA_AT_ONCE = 4096
 
-#: At a similarity of 0.85, one of ten million pairs shares no band (1 - 0.85**5)**25 = 7e-7 at most,
-#: and agrees in fewer than 0.68 of the minima with a chance of 1e-7.
-LIKELY = 0.68
+#: Full sets are compared where the share of equal minima is at most this much below the wanted
+#: similarity. Of the pairs that are similar enough, at most four in a million fall short of it.
 MARGIN = 0.17
 
 
@@ -165,15 +164,20 @@ def _least_connected(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
     return least
 
 
-def _alike_signatures(signatures: list[bytes]) -> np.ndarray:
-    matrix = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
-    wanted = LIKELY * matrix.shape[1]
-    if len(matrix) <= 32:
-        return (matrix[:, None] == matrix).sum(axis=2) >= wanted
-    equal = np.zeros((len(matrix),) * 2, np.uint8)
-    for column in matrix.T:
-        equal += column[:, None] == column
-    return equal >= wanted
+def _alike_signatures(percent: int) -> Callable[[list[bytes]], np.ndarray]:
+    """Whether so many minima are equal that sets may be ``percent`` alike."""
+    wanted = (percent / 100 - MARGIN) * BANDS * ROWS
+
+    def alike(signatures: list[bytes]) -> np.ndarray:
+        matrix = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
+        if len(matrix) <= 32:
+            return (matrix[:, None] == matrix).sum(axis=2) >= wanted
+        equal = np.zeros((len(matrix),) * 2, np.uint8)
+        for column in matrix.T:
+            equal += column[:, None] == column
+        return equal >= wanted
+
+    return alike
 
 
 def _alike_sets(percent: int) -> Callable[[list[bytes]], np.ndarray]:
@@ -215,7 +219,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, id_col: str =
 
     buckets = distinct.select("doc_id", F.explode("bands").alias("band"))
     cells = _in_cells(buckets, "band").join(distinct.select("doc_id", "signature"), "doc_id")
-    families = connected_components(_linked(cells, "signature", _alike_signatures))
+    families = connected_components(_linked(cells, "signature", _alike_signatures(percent)))
 
     members = texts.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id")
     shingled = stored(members.mapInArrow(_sets, "family bigint, doc_id bigint, shingles binary"), "families")
