@@ -16,6 +16,9 @@ from lexitally.llm.tokenizing import encoder_for
 OPEN_BINS = 512
 PIECES_PER_TASK = 50_000
 
+#: Texts whose pieces a task holds before it passes them on.
+TEXTS_AT_ONCE = 500
+
 
 class OpenBins:
     """A fixed number of open bins, found by free space through a bitset.
@@ -75,7 +78,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = encoder_for(tokenizer), np.uint32(end_id).tobytes()
-        for batch in batches:
+        for batch in (whole.slice(k, TEXTS_AT_ONCE) for whole in batches for k in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             rows, pieces = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.encode(text.as_py()) + end
@@ -88,7 +91,7 @@ def cut_into_pieces(
                     if with_ids:
                         pieces.append(np.frombuffer(some, "<i4"))
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             if with_ids:
                 columns.append(pa.array(pieces, pa.list_(pa.int32())))
