@@ -18,6 +18,7 @@ from lexitally.operators.counts import (
     tally_lines,
     tally_shards,
     tally_within_rows,
+    word_weights,
 )
 from lexitally.operators.letter_sets import (
     check_letter_sets,
@@ -57,4 +58,5 @@ __all__ = [
     "tally_within_rows",
     "tokenize",
     "word_totals",
+    "word_weights",
 ]
