@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from lexitally.llm.words import Words, runs
 
 WINDOW = 50
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
 LOW_HALF = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
 LAST_ID = np.iinfo(np.int64).max

@@ -9,7 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 
-SLICE = 1 << 20
+SLICE = 1 << 17
 BASE = 0x9E3779B97F4A7C15
 STEPS = np.array([0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F], np.uint64)
 
