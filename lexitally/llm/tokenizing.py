@@ -28,8 +28,9 @@ SPACED_CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPAC
 #: How byte-level tokenizers split text when their file names no pattern of its own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Chunks and pieces that a worker remembers, about 150 MB each; it then starts anew.
-REMEMBERED = 700_000
+#: Chunks and pieces that a worker gathers before it forgets those not used of late. At most twice
+#: as many are held, about 160 MB in all. Few pieces do: rare ones come back in their whole chunks.
+CHUNKS_REMEMBERED, PIECES_REMEMBERED = 350_000, 50_000
 
 
 def read_spec(path: str) -> str:
@@ -39,16 +40,25 @@ def read_spec(path: str) -> str:
 
 
 class Remembered(dict):
-    """Values by key, worked out when first asked for."""
+    """Values by key, worked out when first asked for; those in use outlast ``turn_over``."""
 
     def __init__(self, work_out: Callable):
         super().__init__()
         self._work_out = work_out
+        self._older: dict = {}
 
     def __missing__(self, key):
-        value = self[key] = self._work_out(key)
+        value = self._older.get(key)
+        if value is None:
+            value = self._work_out(key)
+        self[key] = value
         return value
 
+    def turn_over(self) -> None:
+        """Forget what was not asked for since the last time."""
+        self._older = dict(self)
+        self.clear()
+
 
 class ChunkEncoder:
     """Encodes texts given as UTF-8 bytes to little-endian unsigned 32-bit ids.
@@ -103,9 +113,10 @@ class ChunkEncoder:
         if b"<|" in text and any(token in text for token in self._added):
             return self._encode_with_added(text)
         ids = b"".join(map(self._chunk_ids.__getitem__, self._chunks(text)))
-        for remembered in (self._chunk_ids, self._piece_ids):
-            if len(remembered) > REMEMBERED:
-                remembered.clear()
+        if len(self._chunk_ids) > CHUNKS_REMEMBERED:
+            self._chunk_ids.turn_over()
+        if len(self._piece_ids) > PIECES_REMEMBERED:
+            self._piece_ids.turn_over()
         return ids
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lexitally.llm import bpe, packing, rans, token_files
+from lexitally.llm import bpe, packing, rans, token_files, tokenizing
 from lexitally.llm.tokenizing import ChunkEncoder, read_spec
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -44,6 +44,16 @@ def test_ids_and_decoding_equal_the_library(name):
         assert codec.decode(expected).decode() == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_forgetting_chunks_changes_no_ids(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "CHUNKS_REMEMBERED", 5)
+    monkeypatch.setattr(tokenizing, "PIECES_REMEMBERED", 3)
+    library, chunks = Tokenizer.from_str(spec(name)), ChunkEncoder(spec(name))
+    for text in odd_texts(300):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert chunks.encode(text.encode()) == array("I", ids).tobytes()
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 1025, 300_000])
 def test_coded_blocks_decode_from_any_checkpoint(n):
     ids = np.minimum(np.random.default_rng(n).geometric(0.01, n), 49_000).astype("<u4")
