@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.sampling import sampled
-from lexitally.llm.tagger import WINDOW, SpanTagger, classes_of, spans_of
+from lexitally.llm.tagger import STEP, WINDOW, SpanTagger, classes_of, spans_of, with_neighbours
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -29,6 +29,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
+_DIGITS = "0123456789"
+
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, by_rule: boolean>>"
 
 
@@ -71,6 +73,12 @@ def spans_by_rule(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _spans_by_form(text: str) -> list[tuple[int, int, int]]:
+    """As by rule, but with every number as long as a card's: no tagger can learn the checksum, which is tested later."""
+    cards = [(2, *m.span()) for m in _CARD.finditer(text) if 13 <= len(_digits(m[0])) <= 19]
+    return [span for span in spans_by_rule(text) if span[0] != 2] + cards
+
+
 def _stretches(text: str) -> list[tuple[int, int]]:
     """The parts of a text within reach of a telltale character."""
     found: list[list[int]] = []
@@ -83,13 +91,17 @@ def _stretches(text: str) -> list[tuple[int, int]]:
     return [(start, end) for start, end in found]
 
 
-def _passes(kind: int, text: str) -> bool:
-    """Whether a tagged span can be of its kind at all."""
+def _checked(kind: int, text: str, start: int, end: int) -> tuple[int, int] | None:
+    """The part of a tagged span, widened to whole numbers, that can be of its kind; None if there is none."""
     if kind == 0:
-        return next(_emails(text), None) == (0, len(text))
-    return ((_IP, _is_ip), (_CARD, _is_card), (_PHONE, _is_phone))[kind - 1][0].fullmatch(text) is not None and (
-        _is_ip, _is_card, _is_phone
-    )[kind - 1](text)
+        return (start, end) if next(_emails(text[start:end]), None) == (0, end - start) else None
+    while start > 0 and text[start] in _DIGITS and text[start - 1] in (_DIGITS + "+" if kind == 3 else _DIGITS):
+        start -= 1
+    while end < len(text) and text[end - 1] in _DIGITS and text[end] in _DIGITS:
+        end += 1
+    pattern, check = ((_IP, _is_ip), (_CARD, _is_card), (_PHONE, _is_phone))[kind - 1]
+    found = pattern.search(text[start:end])
+    return (start + found.start(), start + found.end()) if found and check(found[0]) else None
 
 
 def find_spans(texts: list[str], tagger: SpanTagger | None) -> list[list[tuple[int, int, int, bool]]]:
@@ -104,10 +116,9 @@ def find_spans(texts: list[str], tagger: SpanTagger | None) -> list[list[tuple[i
         tags = tagger.tag([classes_of(texts[k][start:end]) for k, start, end in places])
         for (k, offset, _), some in zip(places, tags):
             for kind, start, end in spans_of(some):
-                start, end = start + offset, end + offset
-                free = all(end <= s or e <= start for _, s, e, _ in found[k])
-                if free and _passes(kind, texts[k][start:end]):
-                    found[k].append((kind, start, end, False))
+                span = _checked(kind, texts[k], start + offset, end + offset)
+                if span and all(span[1] <= s or e <= span[0] for _, s, e, _ in found[k]):
+                    found[k].append((kind, *span, False))
     return [sorted(spans) for spans in found]
 
 
@@ -119,12 +130,12 @@ def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             x, y = [], []
             for text in batch.column("text").to_pylist():
                 tags = np.zeros(len(text), np.uint8)
-                for kind, start, end in spans_by_rule(text):
+                for kind, start, end in _spans_by_form(text):
                     tags[start:end] = 2 * kind + 2
                     tags[start] = 2 * kind + 1
                 classes = classes_of(text)
                 for start, end in _stretches(text):
-                    for begin in range(start, end, WINDOW):
+                    for begin in range(start, end, STEP):
                         x.append(classes[begin : begin + WINDOW].tobytes().ljust(WINDOW, b"\0"))
                         y.append(tags[begin : begin + WINDOW].tobytes().ljust(WINDOW, b"\0"))
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), pa.array(y, pa.binary())], ["x", "y"])
@@ -134,7 +145,7 @@ def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = rows.mapInArrow(windows, "x binary, y binary").orderBy(F.xxhash64("x"), "x", "y").limit(TRAINING_WINDOWS)
     found = found.toPandas()
     x, y = (np.frombuffer(b"".join(found[c]), np.uint8).reshape(-1, WINDOW) for c in ("x", "y"))
-    return SpanTagger(len(KINDS)).train(x, y) if y.any() else None
+    return SpanTagger(len(KINDS)).train(*with_neighbours(x, y, len(x))) if y.any() else None
 
 
 def find_personal_data(docs: DataFrame, tagger: SpanTagger | None, text_col: str = "text", name: str = "spans") -> DataFrame:

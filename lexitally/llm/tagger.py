@@ -185,3 +185,30 @@ def spans_of(tags: np.ndarray) -> list[tuple[int, int, int]]:
     outside = np.flatnonzero(np.append(tags, 0) % 2 + (np.append(tags, 0) == 0) > 0)
     ends = outside[np.searchsorted(outside, starts, "right")] if len(starts) else starts
     return [((int(tags[s]) - 1) // 2, int(s), int(e)) for s, e in zip(starts, ends)]
+
+
+def with_neighbours(x: np.ndarray, y: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add ``count`` windows in which a labelled span has others, or short numbers, right beside it.
+
+    Texts rarely show this, and a tagger that never saw it takes such a row of spans for one.
+    """
+    draw = np.random.default_rng(5)
+    places = [(k, s, e) for k, tags in enumerate(y) for _, s, e in spans_of(tags) if e < WINDOW]
+    if not places:
+        return x, y
+    by_kind: dict[int, list[np.ndarray]] = {}
+    for k, s, e in places:
+        by_kind.setdefault(int(y[k, s]), []).append(np.stack([x[k, s:e], y[k, s:e]]))
+    kinds, space = sorted(by_kind), np.array([[classes_of(" ")[0]], [0]], np.uint8)
+    more = np.zeros((2, count, WINDOW), np.uint8)
+    for n in range(count):
+        k, s, e = places[draw.integers(len(places))]
+        row = [np.stack([x[k, :s], y[k, :s]])]
+        for place in range(draw.integers(2, 4)):
+            some = by_kind[kinds[draw.integers(len(kinds))]]
+            number = np.array([[classes_of("0")[0]], [0]], np.uint8).repeat(draw.integers(1, 7), 1)
+            row += [space] * (place > 0) + [number if draw.random() < 0.25 else some[draw.integers(len(some))]]
+        whole = np.concatenate([*row, np.stack([x[k, e:], y[k, e:]])], axis=1)
+        part = whole[:, draw.integers(max(1, whole.shape[1] - WINDOW + 1)) :][:, :WINDOW]
+        more[:, n, : part.shape[1]] = part
+    return np.concatenate([x, more[0]]), np.concatenate([y, more[1]])

@@ -103,6 +103,29 @@ def test_personal_data_is_found_and_replaced(spark):
     assert np.mean([len(personal_data.spans_of(t)) >= 2 for t in tagged]) > 0.8
 
 
+def test_personal_data_side_by_side_is_found_and_replaced(spark):
+    # All numbers are made up for the test.
+    draw = random.Random(9)
+    kinds = ["4845168114407329", "7536784127813050", "+1 (826) 555-4081", "190.137.223.204", "me@mail.example"]
+    words = ["the", "house", "of", "garden,", "and", "old.", "it"]
+
+    def around(middle):
+        return " ".join([*draw.choices(words, k=14), middle, *draw.choices(words, k=14)])
+
+    alone = [around(draw.choice(kinds)) for _ in range(400)]
+    tagger = personal_data.train_tagger(spark.createDataFrame(list(enumerate(alone)), "doc_id bigint, text string"))
+    rows = {
+        "7536784127813050 4845168114407329": "<CARD> <CARD>",
+        "2353820953013749 4550997810720808": "2353820953013749 <CARD>",  # the first fails the checksum
+        "+1 (826) 555-4081 190.137.223.204": "<PHONE> <IP>",
+        "+1 (843) 555-7672 170.106.47.218": "<PHONE> <IP>",
+    }
+    docs = spark.createDataFrame([(k, around(row)) for k, row in enumerate(rows)], "doc_id bigint, text string")
+    found = personal_data.find_personal_data(docs, tagger).orderBy("doc_id")
+    hidden = [r[0] for r in found.select(personal_data.redacted(F.col("text"), F.col("spans"))).collect()]
+    assert [" ".join(text.split()[14:-14]) for text in hidden] == list(rows.values())
+
+
 def test_pipeline_stages_keep_clean_documents(spark, data_root):
     tables = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
