@@ -109,21 +109,24 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The edited text has its last quarter replaced by as much of the start of
     the next document (by id; after the last comes the first). Returns
     ``(doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next)``. Ids must be unique and not null; a null text
-    counts as empty.
+    near_edited, near_next)``, one row for each document. A null text counts as
+    empty. Null ids come first, documents that share an id are in the order of
+    their texts' hashes, and equal ones count as one when the next is looked up.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    needed = following_ids(texts.select("doc_id", F.length("text").alias("n_chars")), "doc_id").select(
-        F.col("doc_id").alias("edited_id"), F.col("next_id").alias("doc_id"), F.floor(F.col("n_chars") / 4).alias("n_cut")
+    # Unlike a plain column, a struct with a null in it equals another one like it.
+    texts = texts.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), "text")
+    needed = following_ids(texts.select("key", F.length("text").alias("n_chars")).distinct(), "key").select(
+        F.col("key").alias("edited_key"), F.col("next_id").alias("key"), F.floor(F.col("n_chars") / 4).alias("n_cut")
     )
-    lent = with_fingerprint(texts.join(needed, "doc_id"), "text", "next_fingerprint").select(
-        F.col("edited_id").alias("doc_id"), "n_cut", F.expr("substring(text, 1, n_cut)").alias("head"), "next_fingerprint"
+    lent = with_fingerprint(texts.join(needed, "key"), "text", "next_fingerprint").select(
+        F.col("edited_key").alias("key"), "n_cut", F.expr("substring(text, 1, n_cut)").alias("head"), "next_fingerprint"
     )
-    both = texts.join(lent, "doc_id").withColumn("n_chars", F.length("text").cast("bigint"))
+    both = texts.join(lent.dropDuplicates(["key"]), "key").withColumn("n_chars", F.length("text").cast("bigint"))
     both = both.withColumn("edited", F.expr("concat(substring(text, 1, n_chars - n_cut), head)"))
     both = with_fingerprint(with_fingerprint(both, "text", "own"), "edited", "changed")
     return both.select(
-        "doc_id",
+        "key.doc_id",
         "n_chars",
         F.sha2("edited", 256).alias("edited_sha256"),
         as_text(F.col("own")).alias("fingerprint"),

@@ -120,3 +120,9 @@ def test_nearest_vectors_with_ties_and_odd_vectors(spark):
         expected += [(q, rank, k, -score) for rank, (score, k) in enumerate(best, 1)]
     assert [tuple(r) for r in found.orderBy("query_id", "rank").collect()] == expected
     assert nearest_vectors(scaled_vectors(rows.limit(0), 1024), F.lit(True)).count() == 0
+
+
+def test_every_document_is_compared_once_whatever_its_id(spark):
+    rows = [(None, "abcdefgh"), (None, "ijkl"), (3, "mnop"), (3, "mnop"), (3, "qrstuvwx"), (5, None), (5, None), (6, "yz")]
+    found = fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_chars) for r in found) == sorted((i or 0, len(t or "")) for i, t in rows)
