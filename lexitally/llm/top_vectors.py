@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +29,12 @@ NO_SCORE = -(1 << 62)
 def scaled_vectors(vectors: DataFrame, scale: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(vec_id, v)`` with ``v = floor(scale * x)`` per component, as double precision.
 
-    Rows whose vector is null, or holds a null or non-finite component, are left out.
+    Rows without an id, and those whose vector is null or holds a null or
+    non-finite component, are left out.
     """
     vector = F.col(vector_col).cast("array<double>")
     odd = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
-    found = vectors.where(F.col(vector_col).isNotNull() & ~odd)
+    found = vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & ~odd)
     return found.select(
         F.col(id_col).cast("bigint").alias("vec_id"), F.transform(vector, lambda x: F.floor(x * scale)).alias("v")
     )
@@ -42,6 +44,7 @@ def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
     """Pack ``(vec_id, v)`` rows into stored matrices of at most ``size`` rows, numbered from 0."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key = TaskContext.get().partitionId() << 32
         for batch in batches:
             for start in range(0, batch.num_rows, size):
                 some = batch.slice(start, size)
@@ -50,14 +53,14 @@ def _blocks(vectors: DataFrame, size: int, name: str) -> DataFrame:
                 matrix = np.zeros((len(rows), width), "<i8")
                 for k, row in enumerate(rows):
                     matrix[k, : len(row)] = row
-                row = {"ids": some.column(0).to_pylist(), "width": width, "matrix": matrix.tobytes()}
+                row = {"key": key, "ids": some.column(0).to_pylist(), "width": width, "matrix": matrix.tobytes()}
                 yield pa.RecordBatch.from_pylist([row], schema)
+                key += 1
 
-    schema = pa.schema([("ids", pa.list_(pa.int64())), ("width", pa.int32()), ("matrix", pa.binary())])
-    packed = stored(vectors.mapInArrow(pack, "ids array<bigint>, width int, matrix binary"), name)
-    keys = packed.select(F.col("ids")[0].alias("first"))
-    numbered = keys.select("first", (F.row_number().over(Window.orderBy("first")) - 1).alias("block"))
-    return stored(packed.join(numbered, F.col("ids")[0] == F.col("first")).drop("first"), name)
+    schema = pa.schema([("key", pa.int64()), ("ids", pa.list_(pa.int64())), ("width", pa.int32()), ("matrix", pa.binary())])
+    packed = stored(vectors.mapInArrow(pack, "key bigint, ids array<bigint>, width int, matrix binary"), name)
+    numbered = packed.select("key", (F.row_number().over(Window.orderBy("key")) - 1).alias("block"))
+    return stored(packed.join(numbered, "key").drop("key"), name)
 
 
 def _matrix(row: dict, side: str) -> np.ndarray:
@@ -90,8 +93,9 @@ def _bounds(row: dict) -> tuple[np.ndarray, np.ndarray]:
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The ``k`` highest integer inner products of each query with all other vectors.
 
-    ``vectors`` is ``(vec_id, v array<bigint>)`` with unique ids; ``is_query``
-    picks the queries. Returns ``(query_id, rank, vec_id, score)``, rank from
+    ``vectors`` is ``(vec_id, v array<bigint>)`` without null ids; ``is_query``
+    picks the queries. Rows that share an id have no score with each other; each
+    is a candidate, and as queries they get the best of all their scores. Returns ``(query_id, rank, vec_id, score)``, rank from
     1, ties by smaller ``vec_id``; a query with fewer candidates gets them
     all, and an empty table gives no rows.
     """

@@ -126,3 +126,16 @@ def test_every_document_is_compared_once_whatever_its_id(spark):
     rows = [(None, "abcdefgh"), (None, "ijkl"), (3, "mnop"), (3, "mnop"), (3, "qrstuvwx"), (5, None), (5, None), (6, "yz")]
     found = fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_chars) for r in found) == sorted((i or 0, len(t or "")) for i, t in rows)
+
+
+def test_nearest_vectors_with_null_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr("lexitally.llm.top_vectors.CANDIDATES_PER_BLOCK", 4)
+    draw = np.random.default_rng(6)
+    ids = [None, 1, 2, 3, 7, 4, None, 5, 7, 6, 8, 9, 7, 10]
+    rows = [(i, [float(x) for x in draw.integers(-9, 9, 5)]) for i in ids]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").coalesce(1)
+    found = nearest_vectors(scaled_vectors(table, scale=1), F.col("vec_id").isin(1, 7), k=5).collect()
+    for query in (1, 7):
+        scores = [(-int(np.dot(v, w)), j) for i, v in rows if i == query for j, w in rows if j not in (None, query)]
+        expected = [(rank, j, -score) for rank, (score, j) in enumerate(sorted(scores)[:5], 1)]
+        assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query) == expected
