@@ -73,9 +73,12 @@ class Block:
     in_main: bool
 
 
-def _is_around(name: str, rest: str, in_main: bool) -> bool:
-    if name in HIDDEN or name in AROUND or (name == "header" and not in_main):
-        return True
+def _is_around(name: str, in_main: bool) -> bool:
+    return name in HIDDEN or name in AROUND or (name == "header" and not in_main)
+
+
+def _is_marked(name: str, rest: str, in_main: bool) -> bool:
+    """Whether a class, id or role says that an element stands around the text."""
     if not rest or name in MAIN or name in ("html", "body"):
         return False
     words = {w for marks in MARKS.findall(rest) for w in re.split(r"[^a-z0-9]+", marks.lower())}
@@ -83,21 +86,29 @@ def _is_around(name: str, rest: str, in_main: bool) -> bool:
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The blocks of running text in page order, without what stands around a page's text."""
-    found, parts = [], []  # parts: (text, is linked)
-    open_, around, main, link = [], 0, 0, 0  # open_: (element, is around, is main)
+    """The blocks of running text in page order, without what stands around a page's text.
+
+    Marks such as class names don't count for elements that hold the page's
+    main element or its article, the first one (in the main element, if there is one).
+    """
+    found, parts = [], []  # found: (block, marked elements around it); parts: (text, is linked)
+    open_, around, main, link = [], 0, 0, 0  # open_: (element, is around, is main, its place if marked)
+    holders: dict[tuple[str, bool], set[int]] = {}  # marked elements around the first of each kind
+
+    def marked() -> set[int]:
+        return {place for *_, place in open_ if place is not None}
 
     def flush() -> None:
         text = " ".join("".join(part for part, _ in parts).split())
         if text:
             linked = sum(len("".join(part.split())) for part, is_link in parts if is_link)
-            found.append(Block(text, linked / len(text), main > 0))
+            found.append((Block(text, linked / len(text), main > 0), marked()))
         parts.clear()
 
     def leave(count: int) -> None:
         nonlocal around, main
         for _ in range(count):
-            _, was_around, was_main = open_.pop()
+            _, was_around, was_main, _ = open_.pop()
             around -= was_around
             main -= was_main
 
@@ -120,19 +131,26 @@ def blocks_of(html: str) -> list[Block]:
             if name in UNNESTED and not (token["rest"] or open_ and open_[-1][0] == name):
                 continue
             if token["end"]:
-                names = [element for element, _, _ in open_]
+                names = [element for element, *_ in open_]
                 if name in names:
                     leave(len(names) - max(k for k, element in enumerate(names) if element == name))
             else:
                 if open_ and open_[-1][0] in UNNESTED:
                     leave(1)
-                open_.append((name, _is_around(name, token["rest"], main > 0), name in MAIN))
+                if name in MAIN and not around:
+                    holders.setdefault((name, any(element == "main" for element, *_ in open_)), marked())
+                place = token.start() if _is_marked(name, token["rest"], main > 0) else None
+                open_.append((name, _is_around(name, main > 0), name in MAIN, place))
                 around += open_[-1][1]
                 main += open_[-1][2]
     if not around:
         parts.append((unescape(html[at:]), link > 0))
     flush()
-    return found
+    if ("main", False) in holders:
+        free = holders["main", False] | holders.get(("article", True), set())
+    else:
+        free = holders.get(("article", False), set())
+    return [block for block, marks in found if marks <= free]
 
 
 def _first_pass(block: Block) -> bool | None:
@@ -153,7 +171,8 @@ def main_text(html: str | None) -> str:
     labels = [_first_pass(block) for block in blocks]
     decided = [k for k, label in enumerate(labels) if label is not None]
     if not any(labels):
-        return "\n".join(block.text for block, label in zip(blocks, labels) if label is None)
+        # Nothing has enough function words, as in a language that is not listed: they can't tell.
+        return "\n".join(block.text for block in blocks if block.linked <= MOST_LINKED)
     kept, after = [], 0
     for k, block in enumerate(blocks):
         while after < len(decided) and decided[after] < k:

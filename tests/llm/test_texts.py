@@ -36,6 +36,21 @@ def test_blocks_without_containers_follow_their_neighbours():
     assert page_text.main_text(f"{links}<p>menu</p>{links}<p>{STORY}</p><p>Yes.</p><p>{STORY}</p>") == f"{STORY}\nYes.\n{STORY}"
 
 
+def test_pages_in_other_languages_keep_their_text():
+    story = "Dom na końcu drogi był stary i miał ogród, o który od wielu lat nikt już nie dbał, choć rosły tam jabłonie."
+    links = '<p><a href="/x">Więcej takich opowiadań znajdziesz na tej stronie, jeśli tylko chcesz je czytać.</a></p>'
+    assert page_text.main_text(f"<h1>Dom</h1><p>{story}</p>{links}<p>{story}</p>") == f"Dom\n{story}\n{story}"
+
+
+def test_class_names_do_not_hide_what_holds_the_article():
+    side, other = f'<div class="sidebar"><p>{STORY}</p></div>', f'<div class="related"><article><p>{STORY}</p></article></div>'
+    for tag in ("article", "main"):
+        page = f'<div class="layout with-sidebar"><p>{STORY} 1</p>{side}<{tag}><p>{STORY} 2</p></{tag}></div>{other}'
+        assert page_text.main_text(page) == f"{STORY} 1\n{STORY} 2"
+    inner = f'<main><div class="with-sidebar"><article><p>{STORY}</p></article>{side}</div>{other}</main>'
+    assert page_text.main_text(other + inner) == STORY
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "old"), (2, None, None)], "page_id bigint, html string, text string")
     found = page_text.extract_main_text(pages).orderBy("page_id").collect()
