@@ -64,9 +64,12 @@ def merge_fresh_record_counts(spark: SparkSession, root: str, table: str | None
 
     The stored totals start as the folded count batches. The fresh counts of
     ``text_records`` are merged in under ``batch_key``, which names this
-    delivery of records (default: the folder it was read from); merging the
-    same delivery again changes nothing. Returns ``(word, cnt)`` totals.
+    delivery of records; merging the same delivery again changes nothing. A
+    ``table`` that is kept needs one, since the same folder may hold other
+    records later. Returns ``(word, cnt)`` totals.
     """
+    if table and not batch_key:
+        raise ValueError("a totals table that is kept needs a batch_key for each delivery")
     table = table or fresh_folder(spark, "word-totals")
     stored = word_totals(_batches(spark, root))
     upsert_totals(spark, table, stored, batch_key="count_batches")

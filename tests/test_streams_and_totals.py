@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
@@ -287,6 +288,13 @@ def test_second_delivery_of_records_is_added(spark, data_root, scratch):
     assert first == again and sum(other.values()) > sum(first.values())
 
 
+def test_kept_totals_need_a_name_for_each_delivery(spark, data_root, scratch):
+    from lexitally.plans.batches import merge_fresh_record_counts
+
+    with pytest.raises(ValueError, match="batch_key"):
+        merge_fresh_record_counts(spark, f"{data_root}/sf0.001", f"{scratch}/totals")
+
+
 def test_table_stream_reads_files_in_several_batches(spark, scratch):
     from lexitally.streaming.totals import stream_table
 
