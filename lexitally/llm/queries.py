@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from lexitally.llm import (
     bpe,
+    clusters,
     fingerprints,
     near_duplicates,
     packing,
     page_text,
     personal_data,
     quality,
+    quality_rules,
     repeats,
     token_files,
     top_vectors,
@@ -101,3 +103,19 @@ def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
 
     base = F.sha2(listed(by_rule), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, personal_data.KINDS), base, listed(F.col("spans")).alias("spans"))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Put all sound 64-component vectors into eight clusters, exactly, by ten rounds of averaging."""
+    vectors = clusters.whole_vectors(_table(spark, tables, "embeddings"), scale=1024, dims=64)
+    found = clusters.cluster_vectors(vectors, dims=64, k=8, rounds=10, seed=3)
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
+def document_rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge every document by quality rules that lose few good documents of any language."""
+    docs, labels = _table(spark, tables, "documents"), _table(spark, tables, "labels")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality_rules.judge_documents(docs, labels)
+    return judged.select("doc_id", *counts, quality_rules.fails_always().alias("base_failed"), "kept")
