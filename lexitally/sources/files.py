@@ -7,20 +7,18 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.operators.order import sort_buckets
 
-_SCHEME_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+_SCHEME_AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]+:(//[^/]*)?"
 
 
 def path_of(location: str) -> str:
     """The path of a location, without scheme or authority, normalised."""
-    parsed = urlparse(location)
-    path = parsed.path if parsed.scheme and len(parsed.scheme) > 1 else location
+    path = re.sub(_SCHEME_AUTHORITY, "", location)
     if not path.startswith("/"):
         path = posixpath.abspath(path)
     return posixpath.normpath(path)
@@ -37,16 +35,26 @@ def decoded_path(uri: Column | str = "_metadata.file_path") -> Column:
     return F.regexp_replace(decoded, _SCHEME_AUTHORITY, "")
 
 
-def _matches(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
-    """The files and the folders that a path or glob names, as URIs; hidden names are left out."""
+def plain_name(path: str) -> str:
+    """``path`` for Spark's readers, which take some characters for a pattern, as a name with these characters."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
+def _matches(spark: SparkSession, path: str) -> tuple[list[str], list[tuple[str, str]]]:
+    """The files, and the folders with their URIs, that a path or glob names; files with hidden names are left out.
+
+    A path that exists is taken as it is, whatever characters it holds.
+    """
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = [system.getFileStatus(location)] if system.exists(location) else system.globStatus(location) or []
     files, folders = [], []
-    for status in system.globStatus(location) or []:
+    for status in found:
+        name = status.getPath().toString()
         if status.isDirectory():
-            folders.append(status.getPath().toUri().toString())
+            folders.append((name, status.getPath().toUri().toString()))
         elif not status.getPath().getName().startswith(("_", ".")):
-            files.append(status.getPath().toString())
+            files.append(name)
     return files, folders
 
 
@@ -71,7 +79,8 @@ def path_below(path: Column, root: str | None) -> Column:
 def read_lines(spark: SparkSession, path: str, relative_to: str | None = None) -> DataFrame:
     """One row per line of the text files that ``path`` names: ``(file, line)``.
 
-    ``path`` is a file, a folder or a glob. A folder stands for the files
+    ``path`` is a file, a folder or a glob; names may hold any characters, and
+    an existing one is never taken for a pattern. A folder stands for the files
     directly inside it. Text-file rules: names starting with ``_`` or ``.``
     are skipped, as are subfolders; ``.gz`` files are decompressed; LF, CR
     and CRLF end lines and the last line needs no end; a leading UTF-8
@@ -96,12 +105,13 @@ def read_stored_lines(spark: SparkSession, path: str) -> DataFrame:
     files, folders = _matches(spark, path)
     parts = []
     if folders:
-        raw, uri = spark.read.option("recursiveFileLookup", "true").text(folders), F.col("_metadata.file_path")
-        ends = [end for folder in folders for end in _spellings(folder)]
+        names = [plain_name(name) for name, _ in folders]
+        raw, uri = spark.read.option("recursiveFileLookup", "true").text(names), F.col("_metadata.file_path")
+        ends = [end for _, folder in folders for end in _spellings(folder)]
         direct = [uri.startswith(end) & (F.locate("/", uri, len(end) + 1) == 0) for end in ends]
         parts.append(raw.where(reduce(or_, direct)))
     if files or not folders:
-        parts.append(spark.read.text(files or path))
+        parts.append(spark.read.text([plain_name(name) for name in files] or path))
     rows = [part.select(F.col("_metadata.file_path").alias("uri"), "value") for part in parts]
     return reduce(DataFrame.unionByName, rows)
 
@@ -147,7 +157,7 @@ def write_counts(
 
 def _read_output(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
     """The raw lines of a ``write_counts`` output; an output without buckets has none."""
-    raw = spark.read.text(path)
+    raw = spark.read.text(plain_name(path))
     if "bucket" in raw.columns:
         return raw.select("*", F.col("_metadata.file_name").alias("file_name"))
     columns = ", ".join(f"`{c}` string" for c in ["value", *by, "bucket", "file_name"])

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexitally.functions.text import DEFAULT_LETTERS
 from lexitally.operators.counts import tally_by
-from lexitally.sources.files import decoded_path, path_of
+from lexitally.sources.files import decoded_path, path_of, plain_name
 from lexitally.sources.tables import table_path
 from lexitally.sources.totals import upsert_totals
 
@@ -53,7 +53,7 @@ def stream_folder_lines(spark: SparkSession, folder: str, max_files_per_trigger:
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(folder)
+    raw = reader.text(plain_name(folder))
     path = decoded_path()
     direct = raw.where(F.regexp_replace(path, "/[^/]*$", "") == F.lit(path_of(folder)))
     return direct.select(path.alias("file"), F.make_valid_utf8("value").alias("line"))
