@@ -5,9 +5,8 @@ Each function runs its stream until everything that has arrived is processed
 again with the same ``work`` folder, a function resumes from its checkpoint
 and only adds what arrived since.
 
-The table streams keep their totals in Spark's streaming state, log the
-totals each micro-batch changed, and fold the log into a snapshot once
-enough epochs have accumulated (``lexitally.streaming.running``). The inbox
+The table streams keep their totals in Spark's streaming state and write the
+totals each micro-batch changed (``lexitally.streaming.running``). The inbox
 merges every micro-batch into a stored totals table per word
 (``lexitally.streaming.totals``), which is the table users read.
 """
@@ -22,7 +21,7 @@ from lexitally.operators.batches import word_totals
 from lexitally.operators.tokens import assign_bucket, kept_tokens
 from lexitally.sources.tables import fresh_folder
 from lexitally.sources.totals import read_totals
-from lexitally.streaming.running import compact_totals, run_running_totals
+from lexitally.streaming.running import current_totals, run_running_totals
 from lexitally.streaming.totals import (
     kept_word_partial,
     run_into_totals,
@@ -48,7 +47,7 @@ def streamed_line_counts(spark: SparkSession, root: str, work: str | None = None
     tokens = kept_tokens(stream_table(spark, root, "text_lines"), "line")
     query = run_running_totals(tokens, ["word"], f"{work}/changes", f"{work}/checkpoint")
     query.awaitTermination()
-    totals = compact_totals(spark, f"{work}/changes", f"{work}/snapshots", ["word"], _WORD_TOTALS)
+    totals = current_totals(spark, f"{work}/changes", ["word"], _WORD_TOTALS)
     return assign_bucket(totals).select("bucket", "word", "cnt")
 
 
@@ -62,7 +61,7 @@ def streamed_record_source_counts(spark: SparkSession, root: str, work: str | No
     keys = ["source", "word"]
     query = run_running_totals(tokens, keys, f"{work}/changes", f"{work}/checkpoint")
     query.awaitTermination()
-    return compact_totals(spark, f"{work}/changes", f"{work}/snapshots", keys, "source string, word string, cnt bigint")
+    return current_totals(spark, f"{work}/changes", keys, "source string, word string, cnt bigint")
 
 
 def streamed_batch_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -80,7 +79,7 @@ def streamed_batch_totals(spark: SparkSession, root: str, work: str | None = Non
     query = run_running_totals(rows, keys, f"{work}/changes", f"{work}/checkpoint", value=F.col("cnt"))
     query.awaitTermination()
     schema = "batch_id bigint, written_at timestamp, word string, cnt bigint"
-    stored = compact_totals(spark, f"{work}/changes", f"{work}/snapshots", keys, schema)
+    stored = current_totals(spark, f"{work}/changes", keys, schema)
     return word_totals(stored)
 
 

@@ -1,61 +1,51 @@
-"""A stored totals table that batches of counts are added to, each of them once.
+"""A stored totals table that deliveries of counts are added to, each of them once.
 
-Layout under the table folder:
+The table is a Parquet folder with one partition per delivery, ``delivery=<key>/``,
+holding its ``(keys..., cnt)`` rows. The totals are the sum over all of them.
 
-- ``batch-<token>/``: the Parquet files of one batch, ``(keys..., cnt)``.
-- ``log/<token>/``: one Parquet row per added batch, ``(batch_key, path)``.
-
-Adding a batch writes its counts to a folder of its own and then appends its
-log row, so its cost follows the batch, not the table, and merges that run at
-the same time can't undo each other. The totals are the sum over the log with
-one path per batch key: a batch added twice, by a rerun or by a micro-batch
-replayed after a restart, counts once. A folder without a log row (a merge
-cut short) is ignored. ``compact_table`` folds many batches into a new table.
+A delivery that is complete is not written again. One whose writing was cut
+short is written once more beside what was left of it; since both hold the
+same counts, each counts once. Deliveries written at the same time have
+folders of their own and don't disturb each other.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOG = "batch_key string, path string"
+from lexitally.sources.files import plain_name
 
 
-def merged_batches(spark: SparkSession, table: str) -> DataFrame | None:
-    """``(batch_key, path)`` of every added batch, one row per key; None for a table never added to."""
+def read_deliveries(spark: SparkSession, table: str) -> DataFrame | None:
+    """All stored rows, ``(keys..., cnt, delivery)``, or None for a table never added to."""
     try:
-        log = spark.read.schema(_LOG).option("recursiveFileLookup", "true").parquet(f"{table}/log")
+        return spark.read.parquet(plain_name(table))
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
-    return log.groupBy("batch_key").agg(F.min("path").alias("path"))
-
-
-def _total(stored: DataFrame) -> DataFrame:
-    return stored.groupBy(*(c for c in stored.columns if c != "cnt")).agg(F.sum("cnt").alias("cnt"))
 
 
 def read_totals(spark: SparkSession, table: str) -> DataFrame | None:
-    """The totals over all batches, ``(keys..., cnt)``, or None for a table never added to.
-
-    The driver reads the log's folder names, one per batch.
-    """
-    log = merged_batches(spark, table)
-    paths = sorted({row["path"] for row in log.select("path").collect()}) if log is not None else []
-    if not paths:
+    """The totals over all deliveries, ``(keys..., cnt)``, or None for a table never added to."""
+    stored = read_deliveries(spark, table)
+    if stored is None:
         return None
-    return _total(spark.read.parquet(*paths))
+    keys = [c for c in stored.columns if c not in ("cnt", "delivery")]
+    # Rows of a key meet once; both aggregations follow there.
+    once = stored.repartition(*keys).groupBy("delivery", *keys).agg(F.max("cnt").alias("cnt"))
+    return once.groupBy(*keys).agg(F.sum("cnt").alias("cnt"))
 
 
-def _log_batches(spark: SparkSession, table: str, keys: Sequence[str | None], path: str) -> None:
-    rows = spark.createDataFrame([(key, path) for key in keys], _LOG)
-    # A folder for each entry: Spark jobs that write to one folder at the same time disturb each other.
-    rows.coalesce(1).write.parquet(f"{table}/log/{uuid.uuid4().hex}")
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished writing ``folder``."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return mark.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(mark)
 
 
 def upsert_totals(
@@ -65,30 +55,12 @@ def upsert_totals(
     batch_key: str,
     keys: Sequence[str] = ("word",),
 ) -> DataFrame:
-    """Add ``fresh`` ``(keys..., cnt)`` counts to the totals, once per ``batch_key``.
+    """Add ``fresh`` ``(keys..., cnt)`` counts, one row per key, to the totals, once per ``batch_key``.
 
     Returns the new totals, or the unchanged ones when ``batch_key`` was
     added before.
     """
-    log = merged_batches(spark, table)
-    if log is None or log.where(F.col("batch_key") == batch_key).isEmpty():
-        path = f"{table}/batch-{uuid.uuid4().hex}"
-        fresh.select(*keys, F.col("cnt").cast("bigint").alias("cnt")).write.parquet(path)
-        _log_batches(spark, table, [batch_key], path)
+    folder = f"{table}/delivery=k{hashlib.sha256(batch_key.encode()).hexdigest()[:32]}"
+    if not _is_complete(spark, folder):
+        fresh.select(*keys, F.col("cnt").cast("bigint").alias("cnt")).write.mode("append").parquet(folder)
     return read_totals(spark, table)
-
-
-def compact_table(spark: SparkSession, table: str, target: str) -> DataFrame | None:
-    """Fold ``table`` into the new table ``target``, which knows the same batch keys.
-
-    Batches go to ``target`` from then on; ``table`` is left as it is.
-    """
-    log = merged_batches(spark, table)
-    if log is None:
-        return None
-    found = log.collect()
-    path = f"{target}/batch-{uuid.uuid4().hex}"
-    stored = spark.read.parquet(*sorted({row["path"] for row in found}))
-    _total(stored).write.mode("errorifexists").parquet(path)
-    _log_batches(spark, target, [row["batch_key"] for row in found], path)
-    return read_totals(spark, target)

@@ -1,32 +1,15 @@
-"""Running totals held in Spark's streaming state, with a log of changed totals.
+"""Running totals held in Spark's streaming state, with the totals that each micro-batch changed.
 
 A streaming aggregation keeps one total per key in the state store (saved
 with every checkpoint, so a restart resumes with it). In update mode each
 micro-batch emits only the keys whose totals changed; the sink appends them
 to ``changes/epoch=<id>``. A micro-batch replayed after a restart has the
-same input and the same starting state, so it appends the same rows again;
-the copies agree on every key's total for that epoch, so the totals read
-from the log stay exactly once. Nothing in the log is ever overwritten.
-
-The current totals are, for every key, the row of the highest epoch. Work
-per micro-batch grows with the keys it touches, not with all keys seen.
-
-``compact_totals`` folds the log into snapshots so that reading the totals
-does not grow with the stream's history:
-
-- ``snapshots/upto=<n>-<token>/``: every key's total through epoch ``n``,
-  in a folder of its own for every compaction.
-- ``snapshots/log/``: one row per committed snapshot (``upto``, ``path``),
-  written after it.
-
-The totals are the latest committed snapshot plus the epochs after it; the
-older epoch folders are pruned by their partition value and never opened.
-A snapshot folder without a log row (a compaction cut short) is ignored.
+same input and the same starting state, so it appends the same rows again,
+which changes no total. The current total of a key is its row of the highest epoch.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -34,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lexitally.sources.files import plain_name
+
 
 def run_running_totals(
     stream: DataFrame,
@@ -66,90 +51,15 @@ def run_running_totals(
     return writer.start()
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def current_totals(spark: SparkSession, changes: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The latest total of every key: ``(keys..., cnt)``.
+
+    ``schema`` describes these columns for a stream with no rows yet.
+    """
     try:
-        return spark.read.parquet(path)
+        log = spark.read.parquet(plain_name(changes))
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+            return spark.createDataFrame([], schema)
         raise
-
-
-def _last_snapshot(spark: SparkSession, snapshots: str) -> tuple[int | None, str | None]:
-    """``(upto, path)`` of the latest committed snapshot, or ``(None, None)``."""
-    log = _read_or_none(spark, f"{snapshots}/log")
-    if log is None:
-        return None, None
-    row = log.agg(F.max_by(F.struct("upto", "path"), "upto").alias("last")).first()["last"]
-    return (None, None) if row is None else (row["upto"], row["path"])
-
-
-def current_totals(
-    spark: SparkSession,
-    changes: str,
-    keys: Sequence[str],
-    schema: str,
-    snapshots: str | None = None,
-) -> DataFrame:
-    """The latest total of every key: ``(keys..., cnt)``.
-
-    Reads the latest committed snapshot under ``snapshots`` (if given) and
-    the change log after it. ``schema`` describes ``(keys..., cnt)`` for a
-    stream with no rows yet.
-    """
-    return _fold(spark, changes, keys, schema, snapshots)[0]
-
-
-def _fold(
-    spark: SparkSession, changes: str, keys: Sequence[str], schema: str, snapshots: str | None
-) -> tuple[DataFrame, int | None, DataFrame | None]:
-    """Current totals, the epoch of the snapshot they start from, and the newer log."""
-    cols = [*keys, "cnt"]
-    last, path = (None, None) if snapshots is None else _last_snapshot(spark, snapshots)
-    log = _read_or_none(spark, changes)
-    newer = None
-    if log is not None:
-        newer = log if last is None else log.where(F.col("epoch") > F.lit(last))
-    parts = []
-    if last is not None:
-        base = spark.read.parquet(path).select(*cols)
-        parts.append(base.withColumn("epoch", F.lit(last)))
-    if newer is not None:
-        parts.append(newer.select(*cols, F.col("epoch").cast("int").alias("epoch")))
-    if not parts:
-        return spark.createDataFrame([], schema), last, None
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    totals = union.groupBy(*keys).agg(F.max_by("cnt", "epoch").alias("cnt"))
-    return totals, last, newer
-
-
-# A snapshot is written once this many epochs have been logged after the
-# last one, so reading the totals opens at most that many epoch folders
-# besides the snapshot.
-COMPACT_EVERY = 10
-
-
-def compact_totals(
-    spark: SparkSession,
-    changes: str,
-    snapshots: str,
-    keys: Sequence[str],
-    schema: str,
-    every: int = COMPACT_EVERY,
-) -> DataFrame:
-    """The current totals, folding the log into a new snapshot when it is due.
-
-    A snapshot is written when at least ``every`` epochs follow the last one
-    (``every=1``: whenever any does); the totals are then read back from it.
-    """
-    totals, last, newer = _fold(spark, changes, keys, schema, snapshots)
-    newest = None if newer is None else newer.agg(F.max("epoch")).first()[0]
-    if newest is None or newest - (-1 if last is None else last) < every:
-        return totals
-    target = f"{snapshots}/upto={newest}-{uuid.uuid4().hex}"
-    totals.write.parquet(target)
-    entry = spark.createDataFrame([(int(newest), target)], "upto int, path string")
-    entry.coalesce(1).write.mode("append").parquet(f"{snapshots}/log")
-    return spark.read.parquet(target)
+    return log.groupBy(*keys).agg(F.max_by("cnt", "epoch").alias("cnt"))

@@ -3,7 +3,7 @@
 Every stream here has the same shape: a file source (new Parquet or text
 files in a folder), a stateless transform of each micro-batch into partial
 counts, and a ``foreachBatch`` sink that merges them into a stored totals
-table (``lexitally.sources.totals``) under a key made of the checkpoint
+table (``lexitally.sources.totals``) as a delivery named by the checkpoint
 folder and the epoch, so several streams can share a table.
 
 Restarts are exact. The checkpoint folder records which files each

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import rows_of
 from lexitally.plans.streams import inbox_totals
-from lexitally.sources.totals import merged_batches, read_totals, upsert_totals
+from lexitally.sources.totals import read_deliveries, read_totals, upsert_totals
 from lexitally.streaming.totals import (
     batch_write_partial,
     kept_word_partial,
@@ -32,17 +32,17 @@ def test_upsert_adds_each_batch_once(spark, scratch):
     assert rows_of(again) == [("me", 5), ("no", 1), ("qq", 2147483647)]
     upsert_totals(spark, table, _counts(spark, [("qq", 1)]), "c")
     assert rows_of(read_totals(spark, table)) == [("me", 5), ("no", 1), ("qq", 2147483648)]
-    assert sorted(r.batch_key for r in merged_batches(spark, table).collect()) == ["a", "b", "c"]
+    assert read_deliveries(spark, table).select("delivery").distinct().count() == 3
 
 
-def test_unfinished_batch_is_ignored(spark, scratch):
+def test_delivery_cut_short_is_completed(spark, scratch):
     table = f"{scratch}/totals"
-    upsert_totals(spark, table, _counts(spark, [("me", 2)]), "a")
-    # A merge that wrote its counts but died before its log row.
-    _counts(spark, [("me", 999)]).write.parquet(f"{table}/batch-cut-short")
-    assert rows_of(read_totals(spark, table)) == [("me", 2)]
-    upsert_totals(spark, table, _counts(spark, [("me", 1)]), "b")
-    assert rows_of(read_totals(spark, table)) == [("me", 3)]
+    upsert_totals(spark, table, _counts(spark, [("me", 2), ("no", 4)]).coalesce(1), "a")
+    # As if the writer had died with its file in place but the job not ended.
+    (folder,) = [name for name in os.listdir(table) if name.startswith("delivery=")]
+    os.remove(f"{table}/{folder}/_SUCCESS")
+    upsert_totals(spark, table, _counts(spark, [("me", 2), ("no", 4), ("qq", 1)]), "a")
+    assert rows_of(read_totals(spark, table)) == [("me", 2), ("no", 4), ("qq", 1)]
 
 
 def _land(folder, name, text):
@@ -173,33 +173,6 @@ def test_running_batch_writes_fold_like_the_table(spark, scratch):
     assert rows_of(fold_batches(stored).select("word", "cnt")) == rows_of(fold_batches(batch).select("word", "cnt"))
 
 
-def test_compacted_totals_read_only_the_snapshot_and_newer_epochs(spark, scratch):
-    from lexitally.streaming.running import compact_totals, current_totals
-
-    changes, snaps = f"{scratch}/changes", f"{scratch}/snapshots"
-    schema = "word string, cnt bigint"
-
-    def epoch(n, rows):
-        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{changes}/epoch={n}")
-
-    assert compact_totals(spark, changes, snaps, ["word"], schema, every=1).count() == 0
-    epoch(0, [("me", 2), ("no", 1), (None, 4)])
-    epoch(1, [("me", 5)])
-    assert rows_of(compact_totals(spark, changes, snaps, ["word"], schema, every=1)) == [("me", 5), ("no", 1), (None, 4)]
-    epoch(2, [("no", 3), ("qq", 1)])
-    # A snapshot cut short before its log row is ignored.
-    spark.createDataFrame([("me", 999)], schema).write.parquet(f"{snaps}/upto=2-cut-short")
-    expected = [("me", 5), ("no", 3), ("qq", 1), (None, 4)]
-    assert rows_of(current_totals(spark, changes, ["word"], schema, snaps)) == expected
-    assert rows_of(compact_totals(spark, changes, snaps, ["word"], schema, every=1)) == expected
-    # Nothing new: the same snapshot is returned, and the older epochs are pruned.
-    again = current_totals(spark, changes, ["word"], schema, snaps)
-    assert rows_of(again) == expected
-    plan = again._jdf.queryExecution().executedPlan().toString()
-    assert "epoch#" in plan and "PartitionFilters: [isnotnull(epoch" in plan
-    assert rows_of(current_totals(spark, changes, ["word"], schema)) == expected
-
-
 def test_stream_query_rerun_returns_the_same_totals(spark, data_root, scratch):
     from lexitally.plans.streams import streamed_record_source_counts
 
@@ -208,20 +181,6 @@ def test_stream_query_rerun_returns_the_same_totals(spark, data_root, scratch):
     assert rows_of(streamed_record_source_counts(spark, root, work)) == first
 
 
-def test_snapshot_is_written_once_enough_epochs_follow(spark, scratch):
-    from lexitally.streaming.running import compact_totals
-
-    changes, snaps = f"{scratch}/changes", f"{scratch}/snapshots"
-    schema = "word string, cnt bigint"
-    for n in range(4):
-        spark.createDataFrame([("me", n + 1)], schema).write.parquet(f"{changes}/epoch={n}")
-        totals = compact_totals(spark, changes, snaps, ["word"], schema, every=3)
-        assert rows_of(totals) == [("me", n + 1)]
-        written = os.path.exists(f"{snaps}/log")
-        assert written == (n >= 2)
-    assert spark.read.parquet(f"{snaps}/log").collect()[0].upto == 2
-
-
 def test_running_totals_survive_a_crash_before_the_commit(spark, scratch):
     from lexitally.operators.tokens import kept_tokens
     from lexitally.streaming.running import current_totals, run_running_totals
@@ -259,16 +218,6 @@ def test_merges_from_the_same_state_all_count(spark, scratch):
     assert rows_of(read_totals(spark, table)) == [("me", 111)]
 
 
-def test_compacted_table_knows_its_batches(spark, scratch):
-    from lexitally.sources.totals import compact_table
-
-    for key, n in (("a", 1), ("b", 2)):
-        upsert_totals(spark, f"{scratch}/old", _counts(spark, [("me", n)]), key)
-    assert rows_of(compact_table(spark, f"{scratch}/old", f"{scratch}/new")) == [("me", 3)]
-    upsert_totals(spark, f"{scratch}/new", _counts(spark, [("me", 50)]), "b")
-    assert rows_of(upsert_totals(spark, f"{scratch}/new", _counts(spark, [("me", 4)]), "c")) == [("me", 7)]
-
-
 def test_two_streams_share_a_table(spark, scratch):
     for name in ("one", "two"):
         _land(f"{scratch}/{name}", "a.txt", "me no")
