@@ -9,6 +9,7 @@ each block that is too short to tell the label of its nearest decided neighbour.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -50,10 +51,17 @@ AROUND_MARKS = frozenset(
 )
 #: These mark a site's header, or an article's own if they stand in one.
 HEADER_MARKS = frozenset("header masthead banner".split())
+#: Parts that a marking name may have besides, as in ``site-footer`` or ``share-buttons``. With any
+#: other part, as in ``share-price``, a name marks nothing.
+PLAIN_PARTS = frozenset(
+    """area bar block box button buttons container content form global group icon icons inner item items link links list
+    main message outer page panel post posts primary section secondary site slot thread top bottom left right unit
+    wrap wrapper""".split()
+)
 
 TOKEN = re.compile(
-    r"""(?is)<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|textarea|title|noscript|iframe|template)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    r"""(?is)<!--.*?(?:-->|(?P<open_comment>\Z))
+    |<(?P<raw>script|style|textarea|title|noscript|iframe|template)\b[^>]*>.*?(?:</(?P=raw)\s*>|(?P<open_raw>\Z))
     |<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>
     |<[!?][^>]*>""",
     re.VERBOSE,
@@ -70,7 +78,6 @@ LEAST_STOP_WORDS = 0.15
 class Block:
     text: str
     linked: float
-    in_main: bool
 
 
 def _is_around(name: str, in_main: bool) -> bool:
@@ -81,8 +88,9 @@ def _is_marked(name: str, rest: str, in_main: bool) -> bool:
     """Whether a class, id or role says that an element stands around the text."""
     if not rest or name in MAIN or name in ("html", "body"):
         return False
-    words = {w for marks in MARKS.findall(rest) for w in re.split(r"[^a-z0-9]+", marks.lower())}
-    return bool(words & AROUND_MARKS) or (not in_main and bool(words & HEADER_MARKS))
+    marks = AROUND_MARKS if in_main else AROUND_MARKS | HEADER_MARKS
+    names = [set(re.findall(r"[a-z0-9]+", n)) for found in MARKS.findall(rest) for n in found.lower().strip("\"'").split()]
+    return any(parts & marks and parts <= marks | PLAIN_PARTS for parts in names)
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -91,33 +99,38 @@ def blocks_of(html: str) -> list[Block]:
     Marks such as class names don't count for elements that hold the page's
     main element or its article, the first one (in the main element, if there is one).
     """
-    found, parts = [], []  # found: (block, marked elements around it); parts: (text, is linked)
-    open_, around, main, link = [], 0, 0, 0  # open_: (element, is around, is main, its place if marked)
-    holders: dict[tuple[str, bool], set[int]] = {}  # marked elements around the first of each kind
-
-    def marked() -> set[int]:
-        return {place for *_, place in open_ if place is not None}
+    found, parts = [], []  # found: (block, the innermost marked element around it); parts: (text, is linked)
+    open_, names, around, main, link = [], Counter(), 0, 0, 0  # open_: (element, is around, is main, is marked)
+    outer, mark = [], -1  # for each marked element the one around it; the innermost open one
+    holders: dict[tuple[str, bool], int] = {}  # the innermost marked element around the first of each kind
 
     def flush() -> None:
         text = " ".join("".join(part for part, _ in parts).split())
         if text:
             linked = sum(len("".join(part.split())) for part, is_link in parts if is_link)
-            found.append((Block(text, linked / len(text), main > 0), marked()))
+            found.append((Block(text, linked / len(text)), mark))
         parts.clear()
 
-    def leave(count: int) -> None:
-        nonlocal around, main
-        for _ in range(count):
-            _, was_around, was_main, _ = open_.pop()
+    def leave(name: str = "") -> None:
+        """Close the innermost element, or all up to one called ``name``."""
+        nonlocal around, main, mark
+        while True:
+            element, was_around, was_main, was_marked = open_.pop()
+            names[element] -= 1
             around -= was_around
             main -= was_main
+            mark = outer[mark] if was_marked else mark
+            if name in ("", element):
+                return
 
-    at = 0
-    for token in TOKEN.finditer(html):
+    at, end = 0, html.rfind(">") + 1  # no tag starts behind the last one's end
+    for token in TOKEN.finditer(html, 0, end):
         if token.start() > at and not around:
             text = html[at : token.start()]
             parts.append((unescape(text) if "&" in text else text, link > 0))
         at = token.end()
+        if token["open_comment"] is not None or token["open_raw"] is not None:
+            at = len(html)
         name = (token["name"] or "").lower()
         if name == "br":
             if parts and parts[-1][0] == "\n":
@@ -131,26 +144,34 @@ def blocks_of(html: str) -> list[Block]:
             if name in UNNESTED and not (token["rest"] or open_ and open_[-1][0] == name):
                 continue
             if token["end"]:
-                names = [element for element, *_ in open_]
-                if name in names:
-                    leave(len(names) - max(k for k, element in enumerate(names) if element == name))
+                if names[name]:
+                    leave(name)
             else:
                 if open_ and open_[-1][0] in UNNESTED:
-                    leave(1)
+                    leave()
                 if name in MAIN and not around:
-                    holders.setdefault((name, any(element == "main" for element, *_ in open_)), marked())
-                place = token.start() if _is_marked(name, token["rest"], main > 0) else None
-                open_.append((name, _is_around(name, main > 0), name in MAIN, place))
+                    holders.setdefault((name, names["main"] > 0), mark)
+                is_marked = _is_marked(name, token["rest"], main > 0)
+                open_.append((name, _is_around(name, main > 0), name in MAIN, is_marked))
+                names[name] += 1
+                if is_marked:
+                    outer.append(mark)
+                    mark = len(outer) - 1
                 around += open_[-1][1]
                 main += open_[-1][2]
     if not around:
         parts.append((unescape(html[at:]), link > 0))
     flush()
-    if ("main", False) in holders:
-        free = holders["main", False] | holders.get(("article", True), set())
-    else:
-        free = holders.get(("article", False), set())
-    return [block for block, marks in found if marks <= free]
+    free = set()
+    for holder in [("main", False), ("article", True)] if ("main", False) in holders else [("article", False)]:
+        place = holders.get(holder, -1)
+        while place >= 0:
+            free.add(place)
+            place = outer[place]
+    hidden = []
+    for place, around_it in enumerate(outer):
+        hidden.append(place not in free or (around_it >= 0 and hidden[around_it]))
+    return [block for block, place in found if place < 0 or not hidden[place]]
 
 
 def _first_pass(block: Block) -> bool | None:
@@ -160,9 +181,8 @@ def _first_pass(block: Block) -> bool | None:
     if len(block.text) < LONG_BLOCK:
         return None
     words = LETTERS.findall(block.text.lower())
-    if sum(word in STOP_WORDS for word in words) >= LEAST_STOP_WORDS * max(1, len(words)):
-        return True
-    return None if block.in_main else False
+    # Code, lists of names and other languages have few of the listed words; what stands beside them tells.
+    return True if sum(word in STOP_WORDS for word in words) >= LEAST_STOP_WORDS * max(1, len(words)) else None
 
 
 def main_text(html: str | None) -> str:
