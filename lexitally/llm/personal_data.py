@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.sampling import sampled
@@ -22,6 +24,10 @@ TRAINING_TEXTS, TRAINING_WINDOWS = 4000, 8000
 TELLTALE = re.compile(r"[0-9@]")
 #: Characters read on either side of a telltale one.
 CONTEXT = 48
+#: The tagger reads longer stretches in parts of this size, which overlap by more than a span is long.
+PART, OVERLAP = 4096, 256
+#: Characters that the tagger reads at once, each stretch counted as long as the longest.
+TAGGED_AT_ONCE = 1 << 18
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -104,6 +110,29 @@ def _checked(kind: int, text: str, start: int, end: int) -> tuple[int, int] | No
     return (start + found.start(), start + found.end()) if found and check(found[0]) else None
 
 
+def _parts(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """``(start, end, first, last)``: the parts to tag, and where a span must start to count for this part."""
+    for start, end in _stretches(text):
+        for first in range(start, end, PART):
+            last = min(end, first + PART)
+            yield max(start, first - OVERLAP), min(end, last + OVERLAP), first, last
+
+
+def _tagged(texts: list[str], tagger: SpanTagger) -> list[list[tuple[int, int, int]]]:
+    """``(start, end, kind)`` of the spans that the tagger finds and whose form is that of their kind, by place."""
+    found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+    places = sorted(((k, *part) for k, text in enumerate(texts) for part in _parts(text)), key=lambda p: p[2] - p[1])
+    while places:
+        count = max(1, TAGGED_AT_ONCE // (places[-1][2] - places[-1][1]))
+        some, places = places[-count:], places[:-count]
+        tags = tagger.tag([classes_of(texts[k][start:end]) for k, start, end, *_ in some])
+        for (k, offset, _, first, last), tagged in zip(some, tags):
+            for kind, start, end in spans_of(tagged):
+                if first <= start + offset < last and (span := _checked(kind, texts[k], start + offset, end + offset)):
+                    found[k].append((*span, kind))
+    return [sorted(spans) for spans in found]
+
+
 def find_spans(texts: list[str], tagger: SpanTagger | None) -> list[list[tuple[int, int, int, bool]]]:
     """``(kind, start, end, by rule)`` of each text, by kind and start.
 
@@ -111,17 +140,31 @@ def find_spans(texts: list[str], tagger: SpanTagger | None) -> list[list[tuple[i
     their kind; it never removes one.
     """
     found = [[(*span, True) for span in spans_by_rule(text)] for text in texts]
-    if tagger:
-        places = [(k, *stretch) for k, text in enumerate(texts) for stretch in _stretches(text)]
-        tags = tagger.tag([classes_of(texts[k][start:end]) for k, start, end in places])
-        for (k, offset, _), some in zip(places, tags):
-            for kind, start, end in spans_of(some):
-                span = _checked(kind, texts[k], start + offset, end + offset)
-                if span and all(span[1] <= s or e <= span[0] for _, s, e, _ in found[k]):
-                    found[k].append((kind, *span, False))
+    for spans, tagged in zip(found, _tagged(texts, tagger) if tagger else []):
+        by_start = sorted((start, end) for _, start, end, _ in spans)
+        starts, reach = [start for start, _ in by_start], list(accumulate((end for _, end in by_start), max))
+        free = 0
+        for start, end, kind in tagged:
+            before = bisect_left(starts, end)
+            if start >= free and (not before or reach[before - 1] <= start):
+                spans.append((kind, start, end, False))
+                free = end
     return [sorted(spans) for spans in found]
 
 
+def redact(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
+    """The text with every span replaced by its kind in angle brackets, such as ``<EMAIL>``.
+
+    Of spans that overlap, only the part behind the earlier one is replaced.
+    """
+    parts, at = [], 0
+    for start, end, kind in sorted((start, end, KINDS[kind]) for kind, start, end, _ in spans):
+        if end > at:
+            parts += [text[at:start], f"<{kind.upper()}>"]
+            at = end
+    return "".join([*parts, text[at:]])
+
+
 def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> SpanTagger | None:
     """Train on spans that the rules label in a bounded sample of documents; None if there is nothing to learn from."""
 
@@ -148,39 +191,30 @@ def train_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return SpanTagger(len(KINDS)).train(*with_neighbours(x, y, len(x))) if y.any() else None
 
 
-def find_personal_data(docs: DataFrame, tagger: SpanTagger | None, text_col: str = "text", name: str = "spans") -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, tagger: SpanTagger | None, text_col: str = "text", name: str = "spans", redacted: str | None = None
+) -> DataFrame:
     """Add ``name``, the personal data in each text: kind, start, end (code points), and whether a rule found it.
 
-    Rows and other columns stay as they are (a column called ``name`` is
-    replaced). A null text has no spans.
+    With ``redacted`` a column of that name, which may be ``text_col``, gets the text
+    with each span replaced by its kind, such as ``<EMAIL>``. Rows and other
+    columns stay as they are; columns called like the new ones are replaced. A null text has no
+    spans and stays null.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_rule", pa.bool_())])
         for batch in batches:
-            found = find_spans([text or "" for text in batch.column(text_col).to_pylist()], tagger)
+            texts = batch.column(text_col).to_pylist()
+            found = find_spans([text or "" for text in texts], tagger)
             rows = [[dict(zip(("kind", "start", "end", "by_rule"), (KINDS[s[0]], *s[1:]))) for s in spans] for spans in found]
+            if redacted:
+                hidden = pa.array([text and redact(text, spans) for text, spans in zip(texts, found)], pa.string())
+                batch = batch.drop_columns([redacted]) if redacted == text_col else batch
+                batch = batch.append_column(redacted, hidden)
             yield batch.append_column(name, pa.array(rows, pa.list_(kind)))
 
-    docs = docs.drop(name)
-    result = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), f"`{name}` {SPANS}"])
+    docs = docs.drop(*{name, redacted or name} - {text_col})
+    kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != redacted]
+    result = ", ".join([*kept, *[f"`{redacted}` string"] * bool(redacted), f"`{name}` {SPANS}"])
     return docs.mapInArrow(find, result)
-
-
-def redacted(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets, such as ``<EMAIL>``.
-
-    Of spans that overlap, only the part behind the earlier one is replaced.
-    """
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("at"))
-
-    def step(done: Column, span: Column) -> Column:
-        begin = F.greatest(done["at"], span["start"])
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (begin - done["at"]).cast("int"))
-        mark = F.when(span["end"] > done["at"], F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise("")
-        return F.struct(F.concat(done["text"], gap, mark).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
-
-    in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    done = F.aggregate(in_order, start, step)
-    rest = F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)

@@ -131,7 +131,10 @@ class SpanTagger:
         return self
 
     def tag(self, stretches: list[np.ndarray]) -> list[np.ndarray]:
-        """Tags of stretches of character classes, each decoded as a whole from overlapping windows."""
+        """Tags of stretches of character classes, each decoded as a whole from overlapping windows.
+
+        Memory follows the number of stretches times the length of the longest.
+        """
         if not stretches:
             return []
         starts = [range(0, max(1, len(s) - WINDOW + STEP), STEP) for s in stretches]
@@ -149,13 +152,7 @@ class SpanTagger:
                 end = min(len(stretches[k]), start + WINDOW)
                 scores[k][start:end] += some[: end - start]
                 weights[k][start:end] += central[: end - start]
-        tags: list = [None] * len(stretches)
-        order = sorted(range(len(stretches)), key=lambda k: len(stretches[k]))
-        for begin in range(0, len(order), 512):  # stretches of like length side by side
-            some = order[begin : begin + 512]
-            for k, found in zip(some, self._best_paths([scores[k] / weights[k] for k in some])):
-                tags[k] = found
-        return tags
+        return self._best_paths([some / weight for some, weight in zip(scores, weights)])
 
     def _best_paths(self, scores: list[np.ndarray]) -> list[np.ndarray]:
         lengths = np.array([len(s) for s in scores])

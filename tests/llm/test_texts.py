@@ -2,6 +2,8 @@
 
 import random
 import re
+import time
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ import corpus_pipeline
 from lexitally.llm import page_text, personal_data
 from lexitally.llm.additive_model import AdditiveModel
 from lexitally.llm.quality import score_quality, train_quality_model
+from lexitally.llm.tagger import SpanTagger
 
 STORY = "The house at the end of the road was old, and it had a garden that nobody looked after for many years."
 #: Made up for the test: a page with everything that stands around an article.
@@ -36,6 +39,31 @@ def test_blocks_without_containers_follow_their_neighbours():
     assert page_text.main_text(f"{links}<p>menu</p>{links}<p>{STORY}</p><p>Yes.</p><p>{STORY}</p>") == f"{STORY}\nYes.\n{STORY}"
 
 
+def test_code_names_and_other_languages_follow_their_neighbours():
+    code = "for (i = 0; i < n; i++) { total[i] += weight[i] * value[i]; emit(total[i]); } return total;"
+    names = "Abara Adeyemi, Ilse Brandt, Chidi Okafor, Mirek Nowak, Sanna Virtanen, Tomas Novotny, Yuki Tanaka"
+    polish = "Dom na końcu drogi był stary i miał ogród, o który od wielu lat nikt już nie dbał, choć rosły tam jabłonie."
+    links = "<p>" + '<a href="/x">more stories of this kind to read</a> ' * 4 + "</p>"
+    page = f"{links}<pre>{code.replace('<', '&lt;')}</pre><p>{STORY}</p><p>{names}</p><p>{STORY}</p><p>{polish}</p><p>{polish}</p>"
+    assert page_text.main_text(page).split("\n")[-5:] == [STORY, names, STORY, polish, polish]
+    assert code in page_text.main_text(page.replace(links, ""))
+
+
+@pytest.mark.parametrize("name", ["share-price", "comment-free", "has-sidebar", "advert2020"])
+def test_names_that_only_begin_like_a_mark_hide_nothing(name):
+    assert page_text.main_text(f'<p>{STORY}</p><div class="{name}">{STORY} 2</div>') == f"{STORY}\n{STORY} 2"
+    for mark in ("share-buttons", "site-footer", "post sidebar"):
+        assert page_text.main_text(f'<p>{STORY}</p><div class="{mark}">{STORY} 2</div>') == STORY
+
+
+@pytest.mark.parametrize("part", ["<script ", "<div>", '<div class="ad">', "<p", '<a href="', "<!--", "</p></b>", "<title>", "<div></p>"])
+def test_a_megabyte_of_broken_markup_takes_seconds(part):
+    begun = time.process_time()
+    page_text.main_text(part * (1_000_000 // len(part)))
+    page_text.main_text(part * (1_000_000 // len(part)) + ">end")
+    assert time.process_time() - begun < 30
+
+
 def test_pages_in_other_languages_keep_their_text():
     story = "Dom na końcu drogi był stary i miał ogród, o który od wielu lat nikt już nie dbał, choć rosły tam jabłonie."
     links = '<p><a href="/x">Więcej takich opowiadań znajdziesz na tej stronie, jeśli tylko chcesz je czytać.</a></p>'
@@ -110,8 +138,8 @@ def test_personal_data_is_found_and_replaced(spark):
     texts = [f"{'mail to ' * 9}é{draw.randint(10, 99)} me{k}@mail.example or call +1 555 0100 {k:03} from 10.0.{k}.1 now" for k in range(90)]
     docs = spark.createDataFrame(list(enumerate([*texts, None, "", "nothing here"])), "doc_id bigint, text string")
     tagger = personal_data.train_tagger(docs)
-    found = personal_data.find_personal_data(docs, tagger)
-    rows = found.withColumn("hidden", personal_data.redacted(F.col("text"), F.col("spans"))).orderBy("doc_id").collect()
+    found = personal_data.find_personal_data(docs, tagger, redacted="hidden")
+    rows = found.orderBy("doc_id").collect()
     assert re.fullmatch(r"(mail to )+é\d\d <EMAIL> or call <PHONE> from <IP> now", rows[0].hidden)
     assert [(r.hidden, r.spans) for r in rows[90:]] == [(None, []), ("", []), ("nothing here", [])]
     tagged = tagger.tag([personal_data.classes_of(t) for t in texts[:20]])
@@ -136,8 +164,8 @@ def test_personal_data_side_by_side_is_found_and_replaced(spark):
         "+1 (843) 555-7672 170.106.47.218": "<PHONE> <IP>",
     }
     docs = spark.createDataFrame([(k, around(row)) for k, row in enumerate(rows)], "doc_id bigint, text string")
-    found = personal_data.find_personal_data(docs, tagger).orderBy("doc_id")
-    hidden = [r[0] for r in found.select(personal_data.redacted(F.col("text"), F.col("spans"))).collect()]
+    found = personal_data.find_personal_data(docs, tagger, redacted="text").orderBy("doc_id")
+    hidden = [r[0] for r in found.select("text").collect()]
     assert [" ".join(text.split()[14:-14]) for text in hidden] == list(rows.values())
 
 
@@ -149,3 +177,16 @@ def test_pipeline_stages_keep_clean_documents(spark, data_root):
         assert kept.columns == docs.columns, name
     packed = corpus_pipeline.run(spark, tables)
     assert 0 < packed.select("doc_id").distinct().count() <= docs.count()
+
+
+def test_personal_data_of_long_texts_takes_time_in_proportion():
+    # Made up for the test: a server log with an address in every line, and a long row of digits.
+    log = "".join(f"10.{k % 256}.7.{k // 256 % 256} GET /page/{k} mail me{k}@example.org\n" for k in range(3_000))
+    tagger = SpanTagger(len(personal_data.KINDS))
+    tracemalloc.start()
+    (found, digits) = personal_data.find_spans([log, "7" * 100_000], tagger)
+    hidden = personal_data.redact(log, found)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert hidden.count("<IP>") == hidden.count("<EMAIL>") == 3_000
+    assert most < 120 << 20
