@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.tokenizing import encoder_for
+from lexitally.llm.tokenizing import REMEMBERED_BYTES, encoder_for
 
 OPEN_BINS = 512
 PIECES_PER_TASK = 50_000
@@ -65,6 +65,7 @@ def cut_into_pieces(
     end_id: int,
     capacity: int = 2048,
     with_ids: bool = False,
+    remembered_bytes: int = REMEMBERED_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -73,11 +74,12 @@ def cut_into_pieces(
     ``(doc_id, piece, start, length, ids_crc32[, ids])``. Only the first piece
     of a cut document may be shorter than ``capacity``. A null text counts as
     empty and gives one piece with the end id alone; repeated rows and null
-    ids are kept as rows of their own.
+    ids are kept as rows of their own. ``remembered_bytes`` bounds what each
+    worker remembers of words already encoded: less memory costs time.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = encoder_for(tokenizer), np.uint32(end_id).tobytes()
+        encoder, end = encoder_for(tokenizer, remembered_bytes), np.uint32(end_id).tobytes()
         for batch in (whole.slice(k, TEXTS_AT_ONCE) for whole in batches for k in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             rows, pieces = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

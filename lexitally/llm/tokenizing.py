@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import islice
+from sys import getsizeof
 
 import regex
 from tokenizers import Tokenizer
@@ -28,9 +29,15 @@ SPACED_CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPAC
 #: How byte-level tokenizers split text when their file names no pattern of its own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Chunks and pieces that a worker gathers before it forgets those not used of late. At most twice
-#: as many are held, about 160 MB in all. Few pieces do: rare ones come back in their whole chunks.
-CHUNKS_REMEMBERED, PIECES_REMEMBERED = 350_000, 50_000
+#: Memory for the ids of chunks and pieces already seen that a worker uses before it forgets those
+#: not asked for of late; at most twice as much is held.
+REMEMBERED_BYTES = 72 << 20
+
+#: Longer chunks and pieces, such as sentences written without spaces, seldom come again and are not remembered.
+LONGEST_REMEMBERED = 100
+
+#: What an entry takes in a dictionary besides its key and value.
+ENTRY_BYTES = 64
 
 
 def read_spec(path: str) -> str:
@@ -40,24 +47,32 @@ def read_spec(path: str) -> str:
 
 
 class Remembered(dict):
-    """Values by key, worked out when first asked for; those in use outlast ``turn_over``."""
+    """Values by key, worked out when first asked for; those in use outlast ``turn_over``.
+
+    ``bytes_held`` is what the entries since the last ``turn_over`` take, keys and values included.
+    """
 
     def __init__(self, work_out: Callable):
         super().__init__()
         self._work_out = work_out
         self._older: dict = {}
+        self.bytes_held = 0
 
     def __missing__(self, key):
+        if len(key) > LONGEST_REMEMBERED:
+            return self._work_out(key)
         value = self._older.get(key)
         if value is None:
             value = self._work_out(key)
         self[key] = value
+        self.bytes_held += getsizeof(key) + getsizeof(value) + ENTRY_BYTES
         return value
 
     def turn_over(self) -> None:
         """Forget what was not asked for since the last time."""
         self._older = dict(self)
         self.clear()
+        self.bytes_held = 0
 
 
 class ChunkEncoder:
@@ -65,11 +80,14 @@ class ChunkEncoder:
 
     Equal to ``Tokenizer.encode(text, add_special_tokens=False).ids`` for
     byte-level BPE files, with truncation and padding off. ``merge`` turns one
-    pre-tokenized piece into ids (default: the library's model).
+    pre-tokenized piece into ids (default: the library's model). Ids of
+    chunks are remembered in about ``remembered_bytes``, at most twice that.
     """
 
-    def __init__(self, spec: str, merge: Callable[[str], list[int]] | None = None):
+    def __init__(self, spec: str, merge: Callable[[str], list[int]] | None = None, remembered_bytes: int = REMEMBERED_BYTES):
         described = json.loads(spec)
+        # Few pieces need room: rare ones come back in their whole chunks.
+        self._chunk_bytes, self._piece_bytes = remembered_bytes * 7 // 8, remembered_bytes // 8
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -113,17 +131,17 @@ class ChunkEncoder:
         if b"<|" in text and any(token in text for token in self._added):
             return self._encode_with_added(text)
         ids = b"".join(map(self._chunk_ids.__getitem__, self._chunks(text)))
-        if len(self._chunk_ids) > CHUNKS_REMEMBERED:
+        if self._chunk_ids.bytes_held > self._chunk_bytes:
             self._chunk_ids.turn_over()
-        if len(self._piece_ids) > PIECES_REMEMBERED:
+        if self._piece_ids.bytes_held > self._piece_bytes:
             self._piece_ids.turn_over()
         return ids
 
 
 @lru_cache(maxsize=2)
-def encoder_for(spec: str) -> ChunkEncoder:
+def encoder_for(spec: str, remembered_bytes: int = REMEMBERED_BYTES) -> ChunkEncoder:
     """The worker's encoder for this tokenizer, kept between tasks."""
-    return ChunkEncoder(spec)
+    return ChunkEncoder(spec, remembered_bytes=remembered_bytes)
 
 
 def groups_of(items, size: int) -> Iterator[list]:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 from array import array
 
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lexitally.llm import bpe, packing, rans, token_files, tokenizing
+from lexitally.llm import bpe, packing, rans, token_files
 from lexitally.llm.tokenizing import ChunkEncoder, read_spec
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -45,15 +46,24 @@ def test_ids_and_decoding_equal_the_library(name):
 
 
 @pytest.mark.parametrize("name", FILES)
-def test_forgetting_chunks_changes_no_ids(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "CHUNKS_REMEMBERED", 5)
-    monkeypatch.setattr(tokenizing, "PIECES_REMEMBERED", 3)
-    library, chunks = Tokenizer.from_str(spec(name)), ChunkEncoder(spec(name))
+def test_forgetting_chunks_changes_no_ids(name):
+    library, chunks = Tokenizer.from_str(spec(name)), ChunkEncoder(spec(name), remembered_bytes=2000)
     for text in odd_texts(300):
         ids = library.encode(text, add_special_tokens=False).ids
         assert chunks.encode(text.encode()) == array("I", ids).tobytes()
 
 
+def test_text_without_spaces_stays_within_the_memory_allowed():
+    letters = [chr(0x4E00 + k) for k in range(3000)]
+    draw, encoder = random.Random(1), ChunkEncoder(spec(FILES[0]), remembered_bytes=1 << 17)
+    tracemalloc.start()
+    for _ in range(300):  # 30 sentences of up to 60 characters each
+        encoder.encode(" ".join("".join(draw.choices(letters, k=draw.randint(5, 60))) for _ in range(30)).encode())
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 1 << 19
+
+
 @pytest.mark.parametrize("n", [0, 1, 1023, 1024, 1025, 300_000])
 def test_coded_blocks_decode_from_any_checkpoint(n):
     ids = np.minimum(np.random.default_rng(n).geometric(0.01, n), 49_000).astype("<u4")
