@@ -22,6 +22,9 @@ from lexitally.sources.tables import table_path
 #: Documents whose likelihood of good quality is lower are rejected.
 LEAST_QUALITY = 0.3
 
+#: What a worker remembers of words already encoded. Workers of the earlier stages still hold memory then.
+TOKENIZER_MEMORY = 16 << 20
+
 
 def _with_text(docs: DataFrame, text) -> DataFrame:
     """Replace the text, and the length that goes with it."""
@@ -49,15 +52,15 @@ def new_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Replace e-mail, IP, card and phone numbers by marks such as ``<EMAIL>``."""
-    found = personal_data.find_personal_data(docs, personal_data.train_tagger(docs), name="personal data")
-    hidden = personal_data.redacted(F.col("text"), F.col("personal data"))
-    return _with_text(found, hidden).select(docs.columns)
+    tagger = personal_data.train_tagger(docs)
+    found = personal_data.find_personal_data(docs, tagger, name="personal data", redacted="text")
+    return _with_text(found, F.col("text")).select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of at most 2048 tokens."""
     tokenizer = read_spec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return packing.pack_documents(docs, tokenizer, end_id=0, with_ids=True)
+    return packing.pack_documents(docs, tokenizer, end_id=0, with_ids=True, remembered_bytes=TOKENIZER_MEMORY)
 
 
 STAGES = [
