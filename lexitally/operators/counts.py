@@ -163,17 +163,23 @@ def tally_within_rows(
     return exploded.select(*names, "_run.word", "_run.cnt")
 
 
-def distinct_row_tokens(
-    df: DataFrame, text_col: str, keep: Sequence[str] = (), letters: str = DEFAULT_LETTERS
-) -> DataFrame:
-    """The kept tokens of the distinct rows of ``df``: ``(keep..., word)``.
+def distinct_row_words(df: DataFrame, text_col: str, words: Column) -> DataFrame:
+    """The distinct rows of ``df`` with ``words``, an array made of the text, as ``_words`` in its place.
 
     Rows are compared by a SHA-256 of the text and all other columns, so the
-    shuffle carries the kept words but not the text.
+    shuffle carries the words but not the text.
     """
     others = [c for c in df.columns if c != text_col]
-    rows = df.select(*others, F.sha2(text_col, 256).alias("_text"), kept_token_array(text_col, letters).alias("_words"))
-    return rows.dropDuplicates([*others, "_text"]).select(*keep, F.explode("_words").alias("word"))
+    rows = df.select(*others, F.sha2(text_col, 256).alias("_text"), words.alias("_words"))
+    return rows.dropDuplicates([*others, "_text"]).drop("_text")
+
+
+def distinct_row_tokens(
+    df: DataFrame, text_col: str, keep: Sequence[str] = (), letters: str = DEFAULT_LETTERS
+) -> DataFrame:
+    """The kept tokens of the distinct rows of ``df``: ``(keep..., word)``."""
+    rows = distinct_row_words(df, text_col, kept_token_array(text_col, letters))
+    return rows.select(*keep, F.explode("_words").alias("word"))
 
 
 def distinct_row_counts(df: DataFrame, text_col: str, letters: str = DEFAULT_LETTERS) -> DataFrame:

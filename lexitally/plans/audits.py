@@ -26,6 +26,35 @@ STORED_COUNT_DIFFERENCES_SQL = (
 )
 
 
+RESCAN_LIST_SQL = (
+    "WITH listed AS (SELECT file_id, path FROM text_files WHERE NOT regexp_matches(path, '(^|/)[_.][^/]*$') "
+    "QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY listed_at DESC, path) = 1), "
+    "scanned AS (SELECT file_id, count(*) AS lines, count(*) FILTER (readable = 0) AS unreadable FROM "
+    "(SELECT file_id, line_no, count(line) AS readable FROM text_lines GROUP BY file_id, line_no) GROUP BY file_id) "
+    "SELECT file_id, path, coalesce(lines, 0) AS lines, coalesce(unreadable, 0) AS unreadable "
+    "FROM listed FULL JOIN scanned USING (file_id) WHERE lines IS NULL OR unreadable > 0"
+)
+
+
+def rescan_list(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files to scan again: ``(file_id, path, lines, unreadable)``.
+
+    Those that were never scanned (0 lines), and those with a line that is
+    null in every scan. Files whose names start with ``_`` or ``.`` are not
+    scanned and not listed. ``path`` is the latest listed one. The lines are
+    first reduced to whether each was read, so a large file is no large group.
+    """
+    name = F.regexp_extract("path", "[^/]*$", 0)
+    files = load_table(spark, root, "text_files", ["file_id", "path", "listed_at"]).where(~F.substring(name, 1, 1).isin("_", "."))
+    latest = F.min(F.struct((-F.unix_micros("listed_at")).alias("age"), "path"))["path"].alias("path")
+    scanned = load_table(spark, root, "text_lines", ["file_id", "line_no", "line"]).groupBy("file_id", "line_no")
+    scanned = scanned.agg(F.count("line").alias("readable")).groupBy("file_id")
+    scanned = scanned.agg(F.count("*").alias("lines"), F.count_if(F.col("readable") == 0).alias("unreadable"))
+    both = files.groupBy("file_id").agg(latest).join(scanned, "file_id", "full")
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("lines", "unreadable")]
+    return both.where("lines is null or unreadable > 0").select("file_id", "path", *numbers)
+
+
 def stored_count_differences(spark: SparkSession, root: str) -> DataFrame:
     """Where the stored count batches differ from a recount of the lines: ``(shard, word, stored, recounted)``.
 

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from lexitally.functions.text import DEFAULT_LETTERS
 from lexitally.operators.batches import word_totals
-from lexitally.operators.tokens import assign_bucket, kept_tokens
+from lexitally.operators.tokens import assign_bucket, kept_tokens, tokenize
+from lexitally.plans import duckdb_sql as q
 from lexitally.sources.tables import fresh_folder
 from lexitally.sources.totals import read_totals
+from lexitally.streaming.frequent import frequent_words, read_summary, run_frequent_words
 from lexitally.streaming.running import current_totals, run_running_totals
 from lexitally.streaming.totals import (
     kept_word_partial,
@@ -64,6 +66,37 @@ def streamed_record_source_counts(spark: SparkSession, root: str, work: str | No
     return current_totals(spark, f"{work}/changes", keys, "source string, word string, cnt bigint")
 
 
+HOURLY_COUNTS_SQL = (
+    "WITH records AS (SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', created_at)) AS h, timezone('UTC', received_at) AS r, text "
+    "FROM text_records), "
+    f"kept AS ({q.kept('(SELECT h, coalesce(r > h + INTERVAL 25 HOUR, false) AS is_late, text FROM records)', 'text', 'h', 'is_late')}) "
+    "SELECT h AS hour, word, count(*) FILTER (NOT is_late) AS on_time, count(*) FILTER (is_late) AS late FROM kept GROUP BY h, word"
+)
+
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def streamed_hourly_counts(spark: SparkSession, root: str, work: str | None = None, late_hours: int = 24) -> DataFrame:
+    """Kept words per UTC hour of writing while records arrive: ``(hour, word, on_time, late)``.
+
+    Words of records received more than ``late_hours`` after the end of their
+    hour are counted apart. Late ones are never dropped, so the stream has no
+    watermark; its state grows with the hours and words seen. Records without
+    a time of writing form the group with a null hour, all on time.
+    """
+    work = work or fresh_folder(spark, "hourly-stream")
+    written, received = F.unix_micros("created_at"), F.unix_micros("received_at")
+    hour = written - F.pmod(written, F.lit(_MICROS_PER_HOUR))
+    late = F.coalesce(received > hour + (late_hours + 1) * _MICROS_PER_HOUR, F.lit(False))
+    records = stream_table(spark, root, "text_records")
+    tokens = kept_tokens(records, "text", keep=[F.timestamp_micros(hour).alias("hour"), late.alias("is_late")])
+    keys = ["hour", "is_late", "word"]
+    run_running_totals(tokens, keys, f"{work}/changes", f"{work}/checkpoint").awaitTermination()
+    totals = current_totals(spark, f"{work}/changes", keys, "hour timestamp, is_late boolean, word string, cnt bigint")
+    sides = [F.sum(F.when(F.col("is_late") == flag, F.col("cnt")).otherwise(0)).alias(name) for name, flag in (("on_time", False), ("late", True))]
+    return totals.groupBy("hour", "word").agg(*sides)
+
+
 def streamed_batch_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Word totals over ``count_batches`` read as a stream: ``(word, cnt)``.
 
@@ -83,6 +116,19 @@ def streamed_batch_totals(spark: SparkSession, root: str, work: str | None = Non
     return word_totals(stored)
 
 
+def streamed_frequent_words(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Words that make up about a thousandth or more of ``text_lines``, read as a stream: ``(word, cnt)``.
+
+    All words with a share of at least 0.1 percent are there and none below
+    0.09. Counts are short by less than 3 percent. State has a fixed size.
+    """
+    work = work or fresh_folder(spark, "frequent-words")
+    words = tokenize(stream_table(spark, root, "text_lines"), "line")
+    query = run_frequent_words(words, f"{work}/summaries", f"{work}/checkpoint")
+    query.awaitTermination()
+    return frequent_words(read_summary(spark, f"{work}/summaries"), 0.00095)
+
+
 def inbox_totals(
     spark: SparkSession,
     folder: str,

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import columns_of_sql, duck, rows_of, rows_of_sql
-from lexitally.plans import audits, batches, corpus, lines, outputs, records, streams
+from lexitally.plans import audits, batches, corpus, insights, lines, outputs, records, streams
 
 CASES = [
     (lines.line_initial_counts, lines.LINE_INITIAL_COUNTS_SQL),
@@ -43,6 +43,11 @@ CASES = [
     (streams.streamed_line_counts, lines.LINE_INITIAL_COUNTS_SQL),
     (streams.streamed_record_source_counts, records.RECORD_SOURCE_COUNTS_SQL),
     (streams.streamed_batch_totals, batches.BATCH_WORD_TOTALS_ONLY_SQL),
+    (streams.streamed_hourly_counts, streams.HOURLY_COUNTS_SQL),
+    (audits.rescan_list, audits.RESCAN_LIST_SQL),
+    (insights.phrase_places, insights.PHRASE_PLACES_SQL),
+    (insights.distinct_words_by_period, insights.DISTINCT_WORDS_SQL),
+    (insights.misspelt_words, insights.MISSPELLINGS_SQL),
     (audits.stored_count_differences, audits.STORED_COUNT_DIFFERENCES_SQL),
     (records.record_word_weights, records.RECORD_WORD_WEIGHTS_SQL),
     (outputs.merged_line_and_record_outputs, outputs.MERGED_OUTPUT_COUNTS_SQL),
@@ -61,6 +66,26 @@ def test_query_matches_sql(spark, data_root, scale, query, sql):
     assert rows_of(result) == rows_of_sql(con, sql)
 
 
+SCORED = [
+    (insights.ranked_documents, insights.RANKED_DOCUMENTS_SQL),
+    (insights.word_pairs, insights.WORD_PAIRS_SQL),
+    (insights.word_jumps, insights.WORD_JUMPS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", SCORED, ids=[q.__name__ for q, _ in SCORED])
+def test_scored_query_matches_sql(spark, data_root, scale, query, sql):
+    """Rows are equal; scores, the last column, are sums of doubles and equal to 9 digits."""
+    tables = f"{data_root}/{scale}"
+    con = duck(tables)
+    result = query(spark, tables)
+    assert result.columns == columns_of_sql(con, sql)
+    found, expected = rows_of(result), rows_of_sql(con, sql)
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    assert [row[-1] for row in found] == pytest.approx([row[-1] for row in expected], rel=1e-9)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_distinct_estimate_within_five_percent(spark, data_root, scale):
     tables = f"{data_root}/{scale}"
