@@ -18,14 +18,12 @@ def neighbours(words: DataFrame, words_col: str, keep: list[str]) -> DataFrame:
 def write_phrase_index(docs: DataFrame, text_col: str, id_col: str, path: str) -> None:
     """Store every word of every text with its position and the word after it.
 
-    Rows are ranged by both words, so that a search reads the parts of the
-    files that hold its words, and equal values beside each other compress
-    well. A frequent pair spreads over several files, since the id and the
-    position are part of the range.
+    Each task sorts the words of its own texts into files of their own, so
+    nothing is shuffled, equal values beside each other compress well, and a
+    search skips the parts of the files that can't hold its words.
     """
     words = neighbours(docs.select(id_col, token_array(text_col).alias("_words")), "_words", [id_col])
-    order = ["word", "next_word", id_col, "pos"]
-    words.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    words.sortWithinPartitions("word", "next_word", id_col, "pos").write.parquet(path)
 
 
 def find_phrases(spark: SparkSession, path: str, phrases: DataFrame, id_col: str) -> DataFrame:
@@ -57,11 +55,13 @@ def rank_documents(docs: DataFrame, searches: DataFrame, text_col: str, id_col:
     texts = docs.select(id_col, token_array(text_col).alias("_words")).where(F.size("_words") > 0)
     total = texts.agg(F.count("*").alias("n"), F.avg(F.size("_words")).alias("mean")).first()
     wanted = searches.select(search_id, F.explode(F.array_distinct(token_array(text_col))).alias("word")).distinct()
-    words = texts.select(id_col, F.size("_words").alias("len"), F.explode("_words").alias("word"))
-    # All words of a document meet in one task, where its scores are added up later.
-    used = words.join(wanted.select("word").distinct(), "word", "left_semi").repartition(id_col)
-    used = used.groupBy(id_col, "len", "word").agg(F.count("*").alias("tf"))
-    spread = used.groupBy("word").agg(F.count("*").alias("df"))
+    searched = wanted.select("word").distinct()
+    spread = texts.select(F.explode(F.array_distinct("_words")).alias("word")).join(searched, "word", "left_semi")
+    spread = spread.groupBy("word").agg(F.count("*").alias("df"))
+    # Whole texts are spread by id: all their words, and later their scores, then meet where they are.
+    whole = docs.select(id_col, text_col).repartition(id_col).select(id_col, token_array(text_col).alias("_words"))
+    used = whole.select(id_col, F.size("_words").alias("len"), F.explode("_words").alias("word"))
+    used = used.join(searched, "word", "left_semi").groupBy(id_col, "len", "word").agg(F.count("*").alias("tf"))
     rarity = F.log(1 + (total["n"] - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weights = wanted.join(spread, "word").select(search_id, "word", rarity.alias("rarity"))
     length = 0.25 + 0.75 * F.col("len") / F.lit(total["mean"] or 1.0)
