@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexitally.functions.text import token_array
+from lexitally.sources.tables import fresh_folder
 
 
 def neighbours(words: DataFrame, words_col: str, keep: list[str]) -> DataFrame:
@@ -63,7 +64,10 @@ def rank_documents(docs: DataFrame, searches: DataFrame, text_col: str, id_col:
     used = whole.select(id_col, F.size("_words").alias("len"), F.explode("_words").alias("word"))
     used = used.join(searched, "word", "left_semi").groupBy(id_col, "len", "word").agg(F.count("*").alias("tf"))
     rarity = F.log(1 + (total["n"] - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weights = wanted.join(spread, "word").select(search_id, "word", rarity.alias("rarity"))
+    path = fresh_folder(docs.sparkSession, "search-words")
+    wanted.join(spread, "word").select(search_id, "word", rarity.alias("rarity")).write.parquet(path)
+    # Read back, its size is known: Spark sends it to the texts if it is small, which then stay where they are.
+    weights = docs.sparkSession.read.parquet(path)
     length = 0.25 + 0.75 * F.col("len") / F.lit(total["mean"] or 1.0)
     part = F.col("rarity") * F.col("tf") * 2.2 / (F.col("tf") + 1.2 * length)
     scored = used.join(weights, "word").groupBy(search_id, id_col).agg(F.sum(part).alias("score"))
