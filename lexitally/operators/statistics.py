@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexitally.operators.search import neighbours
+from lexitally.sources.tables import fresh_folder
 
 
 def log_likelihood(*cells: tuple[Column, Column]) -> Column:
@@ -19,11 +20,13 @@ def log_likelihood(*cells: tuple[Column, Column]) -> Column:
 def associated_pairs(words: DataFrame, words_col: str, least_score: float) -> DataFrame:
     """Neighbouring words that stand together more often than chance: ``(left_word, right_word, cnt, score)``.
 
-    ``words_col`` holds an array of words per row. Pairs are counted first, so
-    the joins see one row per distinct pair.
+    ``words_col`` holds an array of words per row. Pairs are counted and
+    written once, so the sums and joins read one row per distinct pair.
     """
-    pairs = neighbours(words, words_col, []).where("next_word is not null")
-    pairs = pairs.groupBy(F.col("word").alias("left_word"), F.col("next_word").alias("right_word")).agg(F.count("*").alias("cnt"))
+    counted, path = neighbours(words, words_col, []).where("next_word is not null"), fresh_folder(words.sparkSession, "word-pairs")
+    counted = counted.groupBy(F.col("word").alias("left_word"), F.col("next_word").alias("right_word"))
+    counted.agg(F.count("*").alias("cnt")).write.parquet(path)
+    pairs = words.sparkSession.read.parquet(path)
     left = pairs.groupBy("left_word").agg(F.sum("cnt").alias("r"))
     right = pairs.groupBy("right_word").agg(F.sum("cnt").alias("c"))
     total = pairs.select(F.coalesce(F.sum("cnt"), F.lit(0))).scalar().cast("double")
