@@ -7,19 +7,19 @@
 3. Within families, links are decided on the full shingle sets.
 4. Linked texts are joined into components by alternating stars.
 
-Large buckets and families are spread over cells: their members are dealt into
-blocks, and each pair of blocks meets in one task of bounded size. A cell
+Large buckets and families are spread over cells of bounded size. A cell
 returns no pairs but, for each member, the smallest id it is connected to,
-which keeps every connection.
+which keeps every connection. Texts that are already connected need not meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexitally.llm.components import connected_components
@@ -28,7 +28,10 @@ from lexitally.llm.words import BASE, Words, mixed, runs
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 25, 5
-MEMBERS_PER_BLOCK = 512
+
+#: Members of a group are compared in blocks of this many bytes. One weighs its bytes, and at least
+#: ``LEAST_WEIGHT``, so a block has about 512 members at most.
+BLOCK_WEIGHT, LEAST_WEIGHT = 8 << 20, 16 << 10
 MINIMA_AT_ONCE = 4096
 
 #: Full sets are compared where the share of equal minima is at most this much below the wanted
@@ -102,15 +105,42 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([some.column("family"), some.column("doc_id"), shingles], ["family", "doc_id", "shingles"])
 
 
-def _in_cells(members: DataFrame, key: str) -> DataFrame:
-    """Deal each group's members into cells in which every two of them meet; single members are left out."""
-    sizes = members.groupBy(key).agg(F.count("doc_id").alias("n")).where("n > 1")
-    sizes = sizes.select(key, F.ceil(F.col("n") / MEMBERS_PER_BLOCK).alias("n_blocks"))
-    dealt = members.join(sizes, key).withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1))
-    met = dealt.withColumn("other", other)
-    cell = F.xxhash64(key, F.least("block", "other"), F.greatest("block", "other"))
-    return met.select(cell.alias("cell"), *members.columns)
+def _connected(members: DataFrame, key: str, weight: Column, held: DataFrame, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(node, component)`` over the links between members of the same group.
+
+    ``held`` has what ``link`` compares, by ``doc_id``. Each group is dealt into
+    blocks by ``weight``. First every block meets the group's first one, which
+    connects most of a group of variants in proportion to its size. Then only
+    the members outside a group's largest component meet the whole group.
+    """
+    groups = members.groupBy(key).agg(F.count("doc_id").alias("n"), F.sum(weight).alias("weight")).where("n > 1")
+    groups = stored(groups.select(key, F.ceil(F.col("weight") / BLOCK_WEIGHT).alias("n_blocks")), "groups")
+    block = F.pmod(F.xxhash64("doc_id"), "n_blocks")
+
+    dealt = members.join(groups, key).select(key, "doc_id", "n_blocks", block.alias("block"))
+    last = F.col("n_blocks") - 1
+    met = F.when(F.col("block") == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array("block"))
+    cells = dealt.select(key, "doc_id", F.explode(met).alias("met")).select(F.xxhash64(key, "met").alias("cell"), "doc_id")
+    found = connected_components(link(cells.join(held, "doc_id")))
+
+    large = groups.where("n_blocks > 2")
+    if large.isEmpty():
+        return found
+    dealt = members.withColumn("weight", weight).join(large, key).withColumn("block", block)
+    dealt = dealt.join(found, F.col("doc_id") == F.col("node"), "left").withColumn("part", F.coalesce("component", "doc_id"))
+    parts = dealt.groupBy(key, "part").agg(F.count("doc_id").alias("n"), F.sum("weight").alias("weight"))
+    largest = parts.groupBy(key).agg(F.max(F.struct("n", "part", "weight")).alias("main"), F.sum("weight").alias("all"))
+    apart = F.ceil((F.col("all") - F.col("main.weight")) / BLOCK_WEIGHT)
+    largest = stored(largest.select(key, F.col("main.part").alias("main"), apart.alias("n_apart")).where("n_apart > 0"), "groups")
+    if largest.isEmpty():
+        return found
+    dealt = dealt.join(largest, key)
+    every = dealt.withColumn("apart", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_apart") - 1)))
+    others = dealt.where("part != main").withColumn("apart", F.pmod(F.xxhash64("doc_id", F.lit(1)), "n_apart"))
+    others = others.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n_blocks") - 1)))
+    cells = every.select(key, "apart", "block", "doc_id").union(others.select(key, "apart", "block", "doc_id"))
+    cells = cells.select(F.xxhash64(key, "apart", "block").alias("cell"), "doc_id")
+    return connected_components(link(cells.join(held, "doc_id")).union(found.select("node", "component")))
 
 
 def _linked(cells: DataFrame, payload: str, alike: Callable[[list[bytes]], np.ndarray]) -> DataFrame:
@@ -206,8 +236,9 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, id_col: str =
 
     ``(doc_id, n_shingles, component_id, kept)`` for every row: ``component_id``
     is the smallest id reachable over links, and the row that has it is kept.
-    Texts without words are linked with nothing. Ids should be unique; a row
-    with a null id has a null ``component_id`` and is kept.
+    Texts without words are linked with nothing. Rows repeated as they are get
+    equal results; an id should not stand for different texts. A row with a null
+    id has a null ``component_id`` and is kept.
     """
     if percent < 80:
         raise ValueError("the bands are laid out for a similarity of 80 percent or more")
@@ -218,12 +249,16 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, id_col: str =
     distinct = signed.join(sets.select("doc_id"), "doc_id", "left_semi")
 
     buckets = distinct.select("doc_id", F.explode("bands").alias("band"))
-    cells = _in_cells(buckets, "band").join(distinct.select("doc_id", "signature"), "doc_id")
-    families = connected_components(_linked(cells, "signature", _alike_signatures(percent)))
+    signatures = distinct.select("doc_id", "signature")
+    alike = partial(_linked, payload="signature", alike=_alike_signatures(percent))
+    families = _connected(buckets, "band", F.lit(LEAST_WEIGHT), signatures, alike)
 
     members = texts.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id")
     shingled = stored(members.mapInArrow(_sets, "family bigint, doc_id bigint, shingles binary"), "families")
-    linked = connected_components(_linked(_in_cells(shingled, "family"), "shingles", _alike_sets(percent)))
+    members = shingled.select("family", "doc_id", F.length("shingles").alias("size"))
+    alike = partial(_linked, payload="shingles", alike=_alike_sets(percent))
+    weight = F.greatest("size", F.lit(LEAST_WEIGHT))
+    linked = _connected(members, "family", weight, shingled.select("doc_id", "shingles"), alike)
 
     grouped = sets.join(linked, F.col("doc_id") == F.col("node"), "left")
     grouped = grouped.select("set_key", F.coalesce("component", "doc_id").alias("component_id"))

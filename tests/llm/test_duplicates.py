@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from lexitally.llm import fingerprints
+from lexitally.llm import fingerprints, near_duplicates
 from lexitally.llm.components import connected_components
 from lexitally.llm.near_duplicates import near_duplicate_components
 from lexitally.llm.repeats import remove_repeats
@@ -72,6 +72,23 @@ def test_near_duplicates_form_exact_components(spark):
     assert near_duplicate_components(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_large_groups_lose_no_link_when_their_blocks_are_small(spark, monkeypatch):
+    monkeypatch.setattr("lexitally.llm.near_duplicates.BLOCK_WEIGHT", 3 * near_duplicates.LEAST_WEIGHT)
+    common = passage(150)
+    families = [common[:110] + passage(40) for _ in range(3)] + [passage(90)]
+    texts = [" ".join(edited(DRAW.choice(families), DRAW.randrange(5))) for _ in range(120)]
+    sets = [shingles(t) for t in texts]
+    component = list(range(len(texts)))
+    linked = [(a, b) for a, one in enumerate(sets) for b, other in enumerate(sets) if 100 * len(one & other) >= 80 * len(one | other)]
+    for _ in texts:
+        for a, b in linked:
+            component[a] = component[b] = min(component[a], component[b])
+    found = near_duplicate_components(frame(spark, texts + texts[:5]), percent=80).orderBy("doc_id").collect()
+    assert [r.component_id for r in found] == component + component[:5]
+    repeated = near_duplicate_components(frame(spark, texts[:9]).union(frame(spark, texts[:9])), percent=80)
+    assert repeated.count() == 18 and repeated.distinct().count() == 9
+
+
 def test_components_of_paths_stars_and_odd_links(spark):
     links = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 130)] + [(5, 5), (None, 3), (200, 199), (199, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
