@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexitally.llm.tokenizing import ChunkEncoder
+from lexitally.llm.tokenizing import CHARACTER_OF, ChunkEncoder
 
 SCANNED = 128
 NO_MERGE = 1 << 40
@@ -102,9 +102,8 @@ class Codec:
         return b"".join(tokens).decode("utf-8", "replace").encode() if self._joins_bytes else b" ".join(tokens)
 
 
-#: Byte-level files write bytes that don't print as the characters from U+0100 on, in byte order.
-_PRINTED = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-_BYTE_OF = {256 + k: byte for k, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
+#: The byte that each character of a byte-level file stands for, where they differ.
+_BYTE_OF = {character: byte for byte, character in CHARACTER_OF.items()}
 
 
 @lru_cache(maxsize=2)

@@ -29,9 +29,19 @@ SPACED_CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPAC
 #: How byte-level tokenizers split text when their file names no pattern of its own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: A pattern with this alternative keeps any run of letters in one piece.
+LETTER_RUN = re.compile(r"\| ?\[?\\p\{L\}\]?\+\|")
+
+#: Up to here, characters that show are in composed form already, whatever follows them (the Latin alphabets).
+LAST_COMPOSED = "\u024f"
+
+#: Byte-level files write bytes that don't print as the characters from U+0100 on, in byte order.
+_PRINTED = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+CHARACTER_OF = {byte: 256 + k for k, byte in enumerate(b for b in range(256) if b not in _PRINTED)}
+
 #: Memory for the ids of chunks and pieces already seen that a worker uses before it forgets those
 #: not asked for of late; at most twice as much is held.
-REMEMBERED_BYTES = 72 << 20
+REMEMBERED_BYTES = 128 << 20
 
 #: Longer chunks and pieces, such as sentences written without spaces, seldom come again and are not remembered.
 LONGEST_REMEMBERED = 100
@@ -98,6 +108,7 @@ class ChunkEncoder:
         self._lowers = described.get("normalizer") is not None
         pattern = BYTE_LEVEL_PATTERN if self._keeps_spaces else split["pretokenizers"][0]["pattern"]["Regex"]
         self._pattern = regex.compile(pattern)
+        self._keeps_letters = LETTER_RUN.search(pattern) is not None
         self._chunk_ids = Remembered(self._encode if self._keeps_spaces else lambda chunk: self._encode(chunk.decode()))
         self._piece_ids = Remembered(lambda piece: array("I", self._merge(piece.replace(" ", "Ġ"))).tobytes())
 
@@ -106,13 +117,17 @@ class ChunkEncoder:
 
     def _pieces(self, text: str) -> list[str]:
         """The text's pre-tokenized pieces, each byte written as one printable character."""
-        if text.isascii() and text.isprintable():  # such characters stand for themselves; most text takes this way
-            return self._pattern.findall(text.lower() if self._lowers else text)
-        normal = self._tokenizer.normalizer.normalize_str(text) if self._lowers else text
-        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        if not text.isprintable() or not (text.isascii() or max(text) <= LAST_COMPOSED):
+            normal = self._tokenizer.normalizer.normalize_str(text) if self._lowers else text
+            return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        text = text.lower() if self._lowers else text  # most text takes this way
+        word = text[1:] if self._keeps_spaces and text[0] == " " else text
+        pieces = [text] if self._keeps_letters and word.isalpha() else self._pattern.findall(text)
+        return pieces if text.isascii() else [p.encode().decode("latin-1").translate(CHARACTER_OF) for p in pieces]
 
     def _encode(self, text: str) -> bytes:
-        return b"".join(map(self._piece_ids.__getitem__, self._pieces(text)))
+        pieces = self._pieces(text)
+        return self._piece_ids[pieces[0]] if len(pieces) == 1 else b"".join(map(self._piece_ids.__getitem__, pieces))
 
     def _encode_with_added(self, text: bytes) -> bytes:
         """A text that spells out an added token: the token stands for itself, between texts of their own."""
