@@ -46,8 +46,8 @@ REMEMBERED_BYTES = 128 << 20
 #: Longer chunks and pieces, such as sentences written without spaces, seldom come again and are not remembered.
 LONGEST_REMEMBERED = 100
 
-#: What an entry takes in a dictionary besides its key and value.
-ENTRY_BYTES = 64
+#: What an entry takes in a dictionary besides its key and the ids themselves.
+ENTRY_BYTES = 97
 
 
 def read_spec(path: str) -> str:
@@ -75,7 +75,7 @@ class Remembered(dict):
         if value is None:
             value = self._work_out(key)
         self[key] = value
-        self.bytes_held += getsizeof(key) + getsizeof(value) + ENTRY_BYTES
+        self.bytes_held += getsizeof(key) + len(value) + ENTRY_BYTES
         return value
 
     def turn_over(self) -> None:
@@ -101,7 +101,8 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = merge or (lambda piece: [token.id for token in self._tokenizer.model.tokenize(piece)])
+        tokenize = self._tokenizer.model.tokenize
+        self._merge = merge or (lambda piece: [token.id for token in tokenize(piece)])
         self._added = {token["content"].encode(): token["id"] for token in described.get("added_tokens", [])}
         split = described["pre_tokenizer"]
         self._keeps_spaces = split["type"] == "ByteLevel"
