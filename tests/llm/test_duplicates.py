@@ -156,3 +156,18 @@ def test_nearest_vectors_with_null_and_repeated_ids(spark, monkeypatch):
         scores = [(-int(np.dot(v, w)), j) for i, v in rows if i == query for j, w in rows if j not in (None, query)]
         expected = [(rank, j, -score) for rank, (score, j) in enumerate(sorted(scores)[:5], 1)]
         assert sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query) == expected
+
+
+def test_nearest_vectors_meet_in_bounded_groups_without_a_broadcast(spark, monkeypatch):
+    sizes = {"CANDIDATES_PER_BLOCK": 8, "QUERIES_PER_BLOCK": 2, "CANDIDATE_BLOCKS_PER_GROUP": 3, "QUERY_BLOCKS_PER_GROUP": 2, "LEAST_GROUPS": 2}
+    for name, size in sizes.items():
+        monkeypatch.setattr(f"lexitally.llm.top_vectors.{name}", size)
+    vectors = np.random.default_rng(8).integers(-900, 900, (90, 4))
+    rows = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = nearest_vectors(scaled_vectors(rows, scale=1), F.col("vec_id") % 9 == 0, k=4)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = []
+    for q in range(0, 90, 9):
+        best = sorted((-int(vectors[q] @ v), k) for k, v in enumerate(vectors) if k != q)[:4]
+        expected += [(q, rank, k, -score) for rank, (score, k) in enumerate(best, 1)]
+    assert [tuple(r) for r in found.orderBy("query_id", "rank").collect()] == expected
