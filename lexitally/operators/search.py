@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lexitally.functions.text import token_array
 from lexitally.sources.tables import fresh_folder
 
+#: About so many words are ranked at a time by a task, which keeps its memory bounded however many texts there are.
+WORDS_PER_TASK = 500_000
+
 
 def neighbours(words: DataFrame, words_col: str, keep: list[str]) -> DataFrame:
     """``(keep..., pos, word, next_word)`` for each entry of an array column; the last one's neighbour is null."""
@@ -60,7 +63,8 @@ def rank_documents(docs: DataFrame, searches: DataFrame, text_col: str, id_col:
     spread = texts.select(F.explode(F.array_distinct("_words")).alias("word")).join(searched, "word", "left_semi")
     spread = spread.groupBy("word").agg(F.count("*").alias("df"))
     # Whole texts are spread by id: all their words, and later their scores, then meet where they are.
-    whole = docs.select(id_col, text_col).repartition(id_col).select(id_col, token_array(text_col).alias("_words"))
+    parts = max(1, -(-int(total["n"] * (total["mean"] or 0)) // WORDS_PER_TASK))
+    whole = docs.select(id_col, text_col).repartition(parts, id_col).select(id_col, token_array(text_col).alias("_words"))
     used = whole.select(id_col, F.size("_words").alias("len"), F.explode("_words").alias("word"))
     used = used.join(searched, "word", "left_semi").groupBy(id_col, "len", "word").agg(F.count("*").alias("tf"))
     rarity = F.log(1 + (total["n"] - F.col("df") + 0.5) / (F.col("df") + 0.5))

@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 from lexitally.functions.text import token_array
-from lexitally.operators.search import find_phrases, write_phrase_index
+from lexitally.operators.search import find_phrases, rank_documents, write_phrase_index
 from lexitally.operators.tokens import tokenize
 from lexitally.streaming.frequent import added, frequent_words, read_summary, run_frequent_words
 from lexitally.streaming.totals import stream_table
@@ -26,6 +26,18 @@ def test_phrases_of_one_to_four_words(spark, scratch):
     assert sorted(map(tuple, find_phrases(spark, f"{scratch}/index", wanted, "id").collect())) == sorted(expected)
 
 
+def test_texts_are_ranked_in_parts_of_bounded_size(spark, monkeypatch):
+    texts = [(k, " ".join(["cat"] * (k % 5 + 1) + ["dog"] * (5 - k % 5))) for k in range(60)]
+    docs, searches = spark.createDataFrame(texts, "id long, text string"), spark.createDataFrame([(1, "cat")], "item int, text string")
+    whole = rank_documents(docs, searches, "text", "id", "item", k=3)
+    monkeypatch.setattr("lexitally.operators.search.WORDS_PER_TASK", 10)
+    parts = rank_documents(docs, searches, "text", "id", "item", k=3)
+    assert "hashpartitioning(id" in (plan := parts._jdf.queryExecution().executedPlan().toString())
+    assert ", 36)" in plan  # 60 texts of 6 words
+    assert [(r.pos, r.id) for r in parts.orderBy("pos").collect()] == [(1, 4), (2, 9), (3, 14)]
+    assert sorted(parts.collect()) == sorted(whole.collect())
+
+
 def test_frequent_words_of_a_stream_across_restarts(spark, scratch):
     draw, seen = random.Random(3), Counter()
     for _ in range(3):
