@@ -85,6 +85,20 @@ class Remembered(dict):
         self.bytes_held = 0
 
 
+def _key_of(chunk: str) -> str:
+    """A word behind a space goes by the word alone, any other chunk by a space and itself."""
+    return chunk[1:] if chunk[0] == " " and not chunk.isspace() else " " + chunk
+
+
+def _spaced_chunks(text: str) -> list[str]:
+    """Keys of a text's chunks in order; a line's first word may come with the line end before it."""
+    if " ".join(text.split()) != text.replace("\n", " "):
+        return [_key_of(chunk) for chunk in SPACED_CHUNK.findall(text)]
+    words = text.replace("\n", " \n").split(" ")  # no other white space, and never two in a row
+    words[0] = " " + words[0]
+    return words
+
+
 class ChunkEncoder:
     """Encodes texts given as UTF-8 bytes to little-endian unsigned 32-bit ids.
 
@@ -110,11 +124,11 @@ class ChunkEncoder:
         pattern = BYTE_LEVEL_PATTERN if self._keeps_spaces else split["pretokenizers"][0]["pattern"]["Regex"]
         self._pattern = regex.compile(pattern)
         self._keeps_letters = LETTER_RUN.search(pattern) is not None
-        self._chunk_ids = Remembered(self._encode if self._keeps_spaces else lambda chunk: self._encode(chunk.decode()))
+        self._chunk_ids = Remembered(self._encode_spaced if self._keeps_spaces else lambda chunk: self._encode(chunk.decode()))
         self._piece_ids = Remembered(lambda piece: array("I", self._merge(piece.replace(" ", "Ġ"))).tobytes())
 
     def _chunks(self, text: bytes) -> list:
-        return SPACED_CHUNK.findall(text.decode()) if self._keeps_spaces else text.split()
+        return _spaced_chunks(text.decode()) if self._keeps_spaces else text.split()
 
     def _pieces(self, text: str) -> list[str]:
         """The text's pre-tokenized pieces, each byte written as one printable character."""
@@ -130,6 +144,21 @@ class ChunkEncoder:
         pieces = self._pieces(text)
         return self._piece_ids[pieces[0]] if len(pieces) == 1 else b"".join(map(self._piece_ids.__getitem__, pieces))
 
+    def _encode_spaced(self, key: str) -> bytes:
+        """The ids of a chunk by its key (see ``_spaced_chunks``), for files whose pieces keep their space.
+
+        In ASCII text such pieces are chunks too, so a word with a mark behind
+        it takes the ids remembered for the word alone.
+        """
+        if key.isascii() and key.isalpha():
+            return array("I", self._merge("Ġ" + key)).tobytes()
+        if key[0] == "\n":
+            return self._chunk_ids[" \n"] + self._chunk_ids[" " + key[1:]]
+        chunk = key[1:] if key[0] == " " else " " + key
+        if chunk.isascii() and chunk.isprintable() and len(pieces := self._pattern.findall(chunk)) > 1:
+            return b"".join([self._chunk_ids[_key_of(piece)] for piece in pieces])
+        return self._encode(chunk)
+
     def _encode_with_added(self, text: bytes) -> bytes:
         """A text that spells out an added token: the token stands for itself, between texts of their own."""
         pattern = b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))

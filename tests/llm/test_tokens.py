@@ -53,6 +53,26 @@ def test_forgetting_chunks_changes_no_ids(name):
         assert chunks.encode(text.encode()) == array("I", ids).tobytes()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_lines_of_words_equal_the_library(name):
+    library, chunks = Tokenizer.from_str(spec(name)), ChunkEncoder(spec(name))
+    words = ["The", "cat's", "(sat)", "été,", "\x00", "12.5", "''s", "漢字", "--", "x"]
+    draw = random.Random(5)
+    for _ in range(300):
+        text = "\n".join(" ".join(draw.choices(words, k=draw.randint(1, 6))) for _ in range(draw.randint(1, 4)))
+        assert chunks.encode(text.encode()) == array("I", library.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def test_a_word_with_a_mark_behind_it_is_not_merged_again():
+    merged = []
+    encoder = ChunkEncoder(spec("byte_bpe_50k.json"), lambda piece: merged.append(piece) or [0], remembered_bytes=1 << 17)
+    words = ["".join(random.Random(k).choices("abcdefgh", k=9)) for k in range(200)]
+    for mark in ["", ".", ","]:
+        for word in words:
+            encoder.encode(f"x {word}{mark}".encode())
+    assert all(merged.count(f"Ġ{word}") == 1 for word in words)
+
+
 def test_text_without_spaces_stays_within_the_memory_allowed():
     letters = [chr(0x4E00 + k) for k in range(3000)]
     draw, encoder = random.Random(1), ChunkEncoder(spec(FILES[0]), remembered_bytes=1 << 17)
