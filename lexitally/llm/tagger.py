@@ -56,8 +56,8 @@ class SpanTagger:
         same = (tag[:, None] + 1) // 2 == (tag + 1) // 2
         self._barred = np.where(inside & ~same, np.float32(-1e4), np.float32(0))
 
-    def _run(self, side: str, x: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states of one direction for class rows ``x`` (batch by time), and what training needs."""
+    def _run(self, side: str, x: np.ndarray, training: bool) -> tuple[np.ndarray, list]:
+        """Hidden states of one direction for class rows ``x`` (batch by time), and what training needs, if asked."""
         w, u = self.weights[f"x{side}"], self.weights[f"h{side}"]
         h = c = np.zeros((len(x), HIDDEN), np.float32)
         states, steps = np.empty((*x.shape, HIDDEN), np.float32), []
@@ -71,17 +71,18 @@ class SpanTagger:
             squashed = np.tanh(c)
             h = o * squashed
             states[:, t] = h
-            steps.append((t, i, f, o, g, squashed, *before))
+            if training:
+                steps.append((t, i, f, o, g, squashed, *before))
         return states, steps
 
-    def _emissions(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
-        runs = {side: self._run(side, x) for side in "fb"}
+    def _emissions(self, x: np.ndarray, training: bool = False) -> tuple[np.ndarray, np.ndarray, dict]:
+        runs = {side: self._run(side, x, training) for side in "fb"}
         states = np.concatenate([runs["f"][0], runs["b"][0]], axis=2)
         return states @ self.weights["out"] + self.weights["bias"], states, runs
 
     def _gradients(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean CRF loss of a batch."""
-        scores, states, runs = self._emissions(x)
+        scores, states, runs = self._emissions(x, training=True)
         moves = self.weights["moves"] + self._barred
         n, length, tags = scores.shape
         ahead, behind = scores.copy(), np.zeros_like(scores)
