@@ -5,10 +5,11 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from lexitally.llm import fingerprints, near_duplicates
+from lexitally.llm import components, fingerprints, near_duplicates
 from lexitally.llm.components import connected_components
 from lexitally.llm.near_duplicates import near_duplicate_components
 from lexitally.llm.repeats import remove_repeats
+from lexitally.llm.scratch import stored
 from lexitally.llm.top_vectors import nearest_vectors, scaled_vectors
 
 DRAW = random.Random(9)
@@ -96,6 +97,18 @@ def test_components_of_paths_stars_and_odd_links(spark):
     assert found == expected
 
 
+def test_components_write_no_round_that_changes_nothing_and_few_files(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(stored(df, name)) or written[-1])
+    star = [(k, 0) for k in range(1, 50)]
+    for links, rounds in ((star, 0), (star + [(7, 3)], 1)):
+        written.clear()
+        found = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+        assert sorted(map(tuple, found.collect())) == [(k, 0) for k in range(50)]
+        assert len(written) == 1 + rounds
+    assert len(written[-1].inputFiles()) <= spark.sparkContext.defaultParallelism
+
+
 def test_fingerprints_estimate_resemblance_and_merge(spark):
     base = passage(900)
     texts = [" ".join(base), " ".join(base[:450] + passage(450)), None, "", " ".join(base), "three short words"]
