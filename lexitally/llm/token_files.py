@@ -60,9 +60,9 @@ def write_token_files(
         end = b"" if end_id is None else np.uint32(end_id).tobytes()
         doc_ids, held, tokens, segment = [], [], 0, 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                 doc_ids.append(doc_id)
-                held.append(encoder.encode(text.as_py()) + end)
+                held.append(ids + end)
                 tokens += len(held[-1]) // 4
                 if tokens >= SEGMENT_TOKENS:
                     yield _segment(part, segment, doc_ids, held)

@@ -16,6 +16,9 @@ from functools import lru_cache
 from itertools import islice
 from sys import getsizeof
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -46,6 +49,9 @@ REMEMBERED_BYTES = 128 << 20
 #: Longer chunks and pieces, such as sentences written without spaces, seldom come again and are not remembered.
 LONGEST_REMEMBERED = 100
 
+#: Texts are encoded together up to this many bytes (a longer one alone).
+TOGETHER_BYTES = 8 << 20
+
 #: What an entry takes in a dictionary besides its key and the ids themselves.
 ENTRY_BYTES = 97
 
@@ -124,7 +130,7 @@ class ChunkEncoder:
         pattern = BYTE_LEVEL_PATTERN if self._keeps_spaces else split["pretokenizers"][0]["pattern"]["Regex"]
         self._pattern = regex.compile(pattern)
         self._keeps_letters = LETTER_RUN.search(pattern) is not None
-        self._chunk_ids = Remembered(self._encode_spaced if self._keeps_spaces else lambda chunk: self._encode(chunk.decode()))
+        self._chunk_ids = Remembered(self._encode_spaced if self._keeps_spaces else self._encode_word)
         self._piece_ids = Remembered(lambda piece: array("I", self._merge(piece.replace(" ", "Ġ"))).tobytes())
 
     def _chunks(self, text: bytes) -> list:
@@ -144,6 +150,16 @@ class ChunkEncoder:
         pieces = self._pieces(text)
         return self._piece_ids[pieces[0]] if len(pieces) == 1 else b"".join(map(self._piece_ids.__getitem__, pieces))
 
+    def _encode_word(self, chunk: bytes) -> bytes:
+        """The ids of a chunk, for files whose pieces have no spaces; ASCII pieces are looked up as chunks too."""
+        if chunk.isascii() and (text := chunk.decode()).isprintable():
+            text = text.lower() if self._lowers else text
+            if self._keeps_letters and text.isalpha():
+                return array("I", self._merge(text)).tobytes()
+            if len(pieces := self._pattern.findall(text)) > 1:
+                return b"".join([self._chunk_ids[piece.encode()] for piece in pieces])
+        return self._encode(chunk.decode())
+
     def _encode_spaced(self, key: str) -> bytes:
         """The ids of a chunk by its key (see ``_spaced_chunks``), for files whose pieces keep their space.
 
@@ -176,11 +192,47 @@ class ChunkEncoder:
         if b"<|" in text and any(token in text for token in self._added):
             return self._encode_with_added(text)
         ids = b"".join(map(self._chunk_ids.__getitem__, self._chunks(text)))
+        self._forget()
+        return ids
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text of a binary column. A word that several texts have is looked up once for all of them."""
+        if self._keeps_spaces:
+            yield from (self.encode(text.as_py()) for text in texts)
+            return
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(texts):
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + TOGETHER_BYTES, "right")))
+            yield from self._encode_together(texts.slice(start, end - start))
+            start = end
+
+    def _encode_together(self, texts: pa.Array) -> Iterator[bytes]:
+        texts = pc.fill_null(texts, b"").cast(pa.string())
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary
+        if self._lowers:  # others are composed first, which depends on their case
+            distinct = pc.if_else(pc.string_is_ascii(distinct), pc.ascii_lower(distinct), distinct)
+        ids = list(map(self._chunk_ids.__getitem__, distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)))
+        self._forget()
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        of_word = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        found = of_word.take(words.indices)
+        places = found.offsets.to_numpy()[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        found = found.values.to_numpy()
+        added = [pc.match_substring(texts, token.decode()).to_numpy(zero_copy_only=False) for token in self._added]
+        added = np.any([np.zeros(len(texts), bool), *added], axis=0)
+        for k, (first, last) in enumerate(zip(places[:-1].tolist(), places[1:].tolist())):
+            yield self._encode_with_added(texts[k].as_py().encode()) if added[k] else found[first:last].tobytes()
+
+    def _forget(self) -> None:
+        """Keep what is remembered within its bounds."""
         if self._chunk_ids.bytes_held > self._chunk_bytes:
             self._chunk_ids.turn_over()
         if self._piece_ids.bytes_held > self._piece_bytes:
             self._piece_ids.turn_over()
-        return ids
 
 
 @lru_cache(maxsize=2)

@@ -7,11 +7,12 @@ import zlib
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lexitally.llm import bpe, packing, rans, token_files
+from lexitally.llm import bpe, packing, rans, token_files, tokenizing
 from lexitally.llm.tokenizing import ChunkEncoder, read_spec
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
@@ -144,3 +145,29 @@ def test_bins_are_nearly_full():
         used[number] = offset + length
     assert max(used.values()) <= 2048
     assert len(used) <= 1.01 * sum(used.values()) / 2048
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_texts_encoded_together_equal_the_library(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "TOGETHER_BYTES", 700)
+    library, chunks = Tokenizer.from_str(spec(name)), ChunkEncoder(spec(name), remembered_bytes=20_000)
+    texts = [None, "", "H\u0331 h\u0331 E\u0301", "The the THE the, " * 100, *odd_texts(1500), None]
+    column = pa.array(["left out", *(text and text.encode() for text in texts)], pa.binary())[1:]
+    expected = [array("I", library.encode(text or "", add_special_tokens=False).ids).tobytes() for text in texts]
+    assert list(chunks.encode_all(column)) == expected
+    assert list(chunks.encode_all(column[:0])) == []
+
+
+def test_a_word_of_many_texts_is_looked_up_once():
+    class Counted(tokenizing.Remembered):
+        looked_up = 0
+
+        def __getitem__(self, key):
+            self.looked_up += 1
+            return super().__getitem__(key)
+
+    chunks = ChunkEncoder(spec("word_bpe_49k.json"))
+    chunks._chunk_ids = Counted(chunks._encode_word)
+    column = pa.array([b"the cat and the hat"] * 1000)
+    assert len(set(chunks.encode_all(column))) == 1
+    assert chunks._chunk_ids.looked_up == 4
